@@ -54,3 +54,43 @@ class TableStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store, ...)."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_partitions(spark: SparkSession, table_path: str, column: str) -> list[str]:
+    """Values of ``column`` whose partition folder under ``table_path`` finished its commit."""
+    fs, p = _filesystem(spark, table_path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                values.append(name[len(prefix):])
+    return sorted(values)
+
+
+def mark_committed(spark: SparkSession, table_path: str, column: str) -> None:
+    """Give every partition folder of a table written in one job its own commit marker."""
+    fs, p = _filesystem(spark, table_path)
+    if not fs.exists(p):
+        return
+    prefix = f"{column}="
+    for status in fs.listStatus(p):
+        if status.isDirectory() and status.getPath().getName().startswith(prefix):
+            marker = status.getPath().suffix("/_SUCCESS")
+            if not fs.exists(marker):
+                fs.create(marker, False).close()
