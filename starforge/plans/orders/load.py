@@ -194,6 +194,13 @@ class OrderWarehouse:
             f"{self.path(self.TABLES['dim'])}/batch_month={last.isoformat()}")
         return version.select(*DIM_COLUMNS)
 
+    def with_batches(self, step: str) -> DataFrame:
+        """A published table with its ``batch_month`` partition column."""
+        df = self._read(self.TABLES[step])
+        if df is None:
+            raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
+        return df.where(F.col("batch_month").isin(sorted(self._done[step])))
+
     def _published(self, step: str) -> DataFrame:
         df = self._read(self.TABLES[step])
         if df is None:
@@ -319,12 +326,3 @@ def run_incremental_load(spark: SparkSession, source_dir: str, root: str | None
     return wh, wh.run(feed)
 
 
-_LOADED: dict[tuple[str, str], OrderWarehouse] = {}
-
-
-def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
-    """The order warehouse loaded from ``source_dir`` once per session, for the reports."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _LOADED:
-        _LOADED[key], _ = run_incremental_load(spark, source_dir)
-    return _LOADED[key]

@@ -94,3 +94,9 @@ def mark_committed(spark: SparkSession, table_path: str, column: str) -> None:
             marker = status.getPath().suffix("/_SUCCESS")
             if not fs.exists(marker):
                 fs.create(marker, False).close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
