@@ -26,7 +26,7 @@ from starforge.functions import gross_amount, net_amount
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.scd2 import scd2_apply, scd2_stage
 from starforge.plans.orders.load import DIM_COLUMNS, DIM_SCHEMA, TRACKED
-from starforge.sources import ORDER_COLUMNS, feed_schema
+from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, feed_schema
 from starforge.sources.tables import committed_partitions, is_file
 
 
@@ -79,8 +79,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 # ---------------------------------------------------------------- orders upsert
 
 ORDER_TABLE_COLUMNS = (*ORDER_COLUMNS, "source_file", "landed_at")
-ORDER_TABLE_SCHEMA = ", ".join(f.simpleString().replace(":", " ", 1)
-                               for f in feed_schema("order_feed").fields)
+ORDER_TABLE_SCHEMA = FEED_SCHEMAS["order_feed"]
 
 
 def latest_order_versions(rows: DataFrame) -> DataFrame:
