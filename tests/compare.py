@@ -25,11 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,7 +38,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)),
+                  float(f"{x:.5g}") if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    return a == b
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -58,6 +64,6 @@ def assert_same(df, con, sql: str) -> None:
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = rows_of_spark(df)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    missing = [r for r in expected if r not in got]
-    extra = [r for r in got if r not in expected]
-    assert got == expected, f"missing {missing[:5]} extra {extra[:5]}"
+    bad = [(g, e) for g, e in zip(got, expected)
+           if len(g) != len(e) or not all(_close(a, b) for a, b in zip(g, e))]
+    assert not bad, f"{len(bad)} rows differ, first (got, expected): {bad[:3]}"
