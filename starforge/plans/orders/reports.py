@@ -264,8 +264,12 @@ def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
 
 
 def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Take every landed batch through bronze, silver, dimension and fact; one row per batch."""
-    _, reports = run_incremental_load(spark, source_dir)
+    """Take every landed batch through bronze, silver, dimension and fact; one row per batch.
+
+    The loaded tables become the ones the session's order reports read.
+    """
+    wh, reports = run_incremental_load(spark, source_dir)
+    _LOADED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = wh
     return report_frame(spark, reports)
 
 

@@ -312,8 +312,12 @@ def run_warehouse_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the whole warehouse; one row per written table with its row count."""
-    _, results = refresh_warehouse(spark, source_dir)
+    """Rebuild the whole warehouse; one row per written table with its row count.
+
+    The refreshed warehouse becomes the one the session's reports read.
+    """
+    store, results = refresh_warehouse(spark, source_dir)
+    _BUILT[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = store
     return results_frame(spark, results)
 
 
