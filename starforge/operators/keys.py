@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
@@ -46,3 +46,26 @@ def assign_dense_keys(df: DataFrame, order: Sequence[Column], name: str,
     keyed = positioned.join(F.broadcast(starts_df), "__part")
     return keyed.select((F.col("__start") + F.col("__pos") + F.lit(1)).cast("long").alias(name),
                         *[F.col(f"`{c}`") for c in ranged.columns])
+
+
+# Row sets up to this size are numbered in one sorted partition.
+SMALL_NUMBERING_LIMIT = 1_000_000
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str, offset: int = 0,
+                small_limit: int = SMALL_NUMBERING_LIMIT, checkpoint_first: bool = True) -> DataFrame:
+    """``assign_dense_keys`` that skips the range checkpoint for small inputs.
+
+    ``df`` is written to a reliable checkpoint (unless ``checkpoint_first`` is
+    false because its lineage is already cheap) and counted.  At most
+    ``small_limit`` rows are numbered by one window sort, which is bounded by
+    that limit; larger inputs use the distributed numbering.
+    """
+    if checkpoint_first:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if df.count() > small_limit:
+        return assign_dense_keys(df, order, name, offset)
+    w = Window.orderBy(*order)
+    return df.select((F.row_number().over(w) + F.lit(offset)).cast("long").alias(name),
+                     *[F.col(f"`{c}`") for c in df.columns])

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions import utc_instant
 from starforge.operators.dedup import latest_per_key
-from starforge.operators.keys import assign_dense_keys
+from starforge.operators.keys import number_rows
+from starforge.session import checkpoint_root
 
 OPEN_END = date(3000, 1, 1)
 
@@ -57,7 +58,9 @@ def scd2_apply(dim: DataFrame, staged: DataFrame, key: str, tracked: Sequence[st
              else (F.col(t) != F.col(f"__s_{t}")) for t in tracked]
     changed = F.coalesce(diffs[0] if len(diffs) == 1 else _any(diffs), F.lit(False))
     both = F.col("__cur").isNotNull() & F.col("__stg").isNotNull()
-    classified = joined.withColumn("__expire", both & changed)
+    # Written once, so the staging and the join are not recomputed for each use below.
+    checkpoint_root(dim.sparkSession)
+    classified = joined.withColumn("__expire", both & changed).checkpoint(eager=True)
 
     dim_cols = list(dim.columns)
     old_rows = classified.where(F.col("__cur").isNotNull()).select(
@@ -72,7 +75,7 @@ def scd2_apply(dim: DataFrame, staged: DataFrame, key: str, tracked: Sequence[st
     if max_key is None:
         max_key = dim.agg(F.max(surrogate)).first()[0] or 0
     order = [F.col(key).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in tracked]
-    keyed = assign_dense_keys(inserts, order, surrogate, offset=int(max_key))
+    keyed = number_rows(inserts, order, surrogate, offset=int(max_key), checkpoint_first=False)
     new_rows = keyed.select(
         *[F.col(c) if c in (surrogate, key, *tracked) else
           (F.lit("Y").alias(c) if c == "is_current" else

@@ -9,6 +9,8 @@ per-partition top-k followed by a merge of k rows per partition.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from starforge.functions import parse_grouped_number, ratio
 from starforge.session import new_run_folder
 from starforge.sources import TableStore, read_feed
 
+log = logging.getLogger("starforge")
+
 EMISSIONS_TEXT = "ghg_emissions_mtons_co2e"
 
 
@@ -165,7 +169,8 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_emissions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "emissions"), prefix="emissions")
     store.ensure_databases(["silver"])
-    table, _, _ = ingest_emissions(spark, source_dir, store)
+    table, rows, failures = ingest_emissions(spark, source_dir, store)
+    log.info("emissions: %d rows loaded, %d values failed to parse", rows, failures)
     return table
 
 

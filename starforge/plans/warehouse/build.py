@@ -27,7 +27,7 @@ from starforge.functions import (COUNTRY_SYNONYMS, GENDER_CODES, GENDER_SYNONYMS
                                  utc_instant)
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import left_join_dimension
-from starforge.operators.keys import assign_dense_keys
+from starforge.operators.keys import number_rows
 from starforge.operators.ordering import total_order
 from starforge.operators.versions import derive_end_dates
 from starforge.session import new_run_folder
@@ -155,7 +155,7 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame,
         F.col("BDATE").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
     order = total_order(rows, [F.col("customer_id").asc_nulls_first()], exclude=("customer_id",))
-    return assign_dense_keys(rows, order, "customer_key")
+    return number_rows(rows, order, "customer_key")
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     order = total_order(rows, [F.col("start_date").asc_nulls_first(),
                                F.col("product_number").asc_nulls_first()],
                         exclude=("start_date", "product_number"))
-    return assign_dense_keys(rows, order, "product_key")
+    return number_rows(rows, order, "product_key")
 
 
 def bind_sales_keys(sales: DataFrame, dim_products: DataFrame,
