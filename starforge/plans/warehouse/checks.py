@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.quality import (check_duplicates, check_primary_key, check_untrimmed,
+from starforge.operators.quality import (check_primary_key, check_untrimmed,
                                          rule_counts, value_domain)
 from starforge.plans.warehouse.build import bind_sales_keys, built_warehouse, cleanse_sales
 from starforge.sources import read_feed
