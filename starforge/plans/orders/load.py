@@ -156,13 +156,14 @@ class OrderWarehouse:
         return dict(obs.get)
 
     def _partitions(self, step: str, after: date | None, upto: date) -> DataFrame | None:
-        df = self._read(self.TABLES[step])
-        if df is None:
+        """Committed partitions in ``(after, upto]``, read by path (no listing of the whole table)."""
+        months = sorted(m for m in self._done[step]
+                        if m <= upto and (after is None or m > after))
+        if not months:
             return None
-        cond = F.col("batch_month") <= F.lit(upto)
-        if after is not None:
-            cond = cond & (F.col("batch_month") > F.lit(after))
-        return df.where(cond).drop("batch_month")
+        base = self.path(self.TABLES[step])
+        paths = [f"{base}/batch_month={m.isoformat()}" for m in months]
+        return self.spark.read.option("basePath", base).parquet(*paths).drop("batch_month")
 
     def mark(self, step: str) -> date | None:
         """The step's table's latest order date (read once, then carried forward)."""
