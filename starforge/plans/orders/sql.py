@@ -10,7 +10,8 @@ the tests check them against a step-by-step replay instead.
 
 LOADED = """
 WITH feed AS (
-  SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS batch_month FROM order_feed),
+  SELECT *, CAST(date_trunc('month', landed_at AT TIME ZONE 'UTC') AS DATE) AS batch_month
+  FROM order_feed),
 clock AS (
   SELECT batch_month, max(landed_at) AS now, max(OrderDate) AS max_date FROM feed GROUP BY 1),
 marks AS (
@@ -82,7 +83,7 @@ LANDING_FILE_AUDIT_SQL = """
 SELECT source_file, max(landed_at) AS landed_at, count(*) AS row_count,
        count(DISTINCT OrderId) AS distinct_orders,
        count(*) FILTER (WHERE OrderDate IS NULL) AS null_dates,
-       count(*) FILTER (WHERE OrderDate < CAST(landed_at AS DATE) - 1) AS late_rows,
+       count(*) FILTER (WHERE OrderDate < CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - 1) AS late_rows,
        min(OrderDate) AS min_order_date, max(OrderDate) AS max_order_date
 FROM order_feed GROUP BY source_file"""
 
