@@ -100,3 +100,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
     fs, p = _filesystem(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def create_marker(spark: SparkSession, folder: str) -> None:
+    """Write a commit marker into ``folder`` if it exists and has none."""
+    fs, p = _filesystem(spark, folder)
+    marker = p.suffix("/_SUCCESS")
+    if fs.exists(p) and not fs.exists(marker):
+        fs.create(marker, False).close()
+
+
+def plain_partitions(spark: SparkSession, table_path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a partition folder under ``table_path``."""
+    fs, p = _filesystem(spark, table_path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))

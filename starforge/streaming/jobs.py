@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.session import new_run_folder
 from starforge.sources.feeds import feed_path
-from starforge.streaming.orders import (DAILY_SCHEMA, ORDER_TABLE_SCHEMA, VersionedTable,
-                                        maintain_product_dimension, order_feed_stream,
-                                        upsert_orders, write_daily_net_sales)
+from starforge.streaming.orders import (DAILY_SCHEMA, VersionedTable, maintain_product_dimension,
+                                        order_feed_stream, orders_table, upsert_orders,
+                                        write_daily_net_sales)
 from starforge.plans.orders.load import DIM_SCHEMA
 
 
@@ -22,7 +22,7 @@ def run_order_feed_upsert_stream(spark: SparkSession, source_dir: str) -> DataFr
     q = upsert_orders(order_feed_stream(spark, _landing(source_dir)), f"{root}/orders",
                       f"{root}/orders_quarantine", f"{root}/_checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/orders", ORDER_TABLE_SCHEMA).read()
+    return orders_table(spark, f"{root}/orders").read()
 
 
 def run_streaming_daily_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:

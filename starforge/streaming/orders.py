@@ -4,13 +4,14 @@ Landing files are read as a file stream with the feed's declared schema;
 the checkpoint records which files were processed, so each file is read
 once and a restarted stream resumes without loss or double counting.
 
-Sinks are Parquet tables kept as numbered versions, one per micro-batch
-(``version=<epoch id>``).  ``foreachBatch`` computes the next version from
-the latest version written by an *earlier* epoch and the micro-batch, and
-overwrites its own version folder; a micro-batch replayed after a failure
-therefore produces exactly the same version.  Readers take the newest
-committed version.  Each micro-batch rewrites its sink, which suits sinks
-sized like a dimension or an aggregate; see the notes on the order table.
+Sinks are Parquet tables kept as numbered versions (``version=<epoch id>``).
+``foreachBatch`` computes the next version from the latest version written
+by an *earlier* epoch and the micro-batch, and overwrites its own version
+folder; a micro-batch replayed after a failure therefore produces exactly
+the same version.  Readers take the newest committed version.  The orders
+table is hashed into buckets and a micro-batch rewrites only the buckets it
+touches; the day totals and the product dimension, sized like an aggregate
+and a dimension, are rewritten whole.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from starforge.operators.dedup import latest_per_key
 from starforge.operators.scd2 import scd2_apply, scd2_stage
 from starforge.plans.orders.load import DIM_COLUMNS, DIM_SCHEMA, TRACKED
 from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, feed_schema
-from starforge.sources.tables import committed_partitions, is_file
+from starforge.sources.tables import committed_partitions, create_marker, is_file, plain_partitions
 
 
 def order_feed_stream(spark: SparkSession, landing_path: str,
@@ -89,18 +90,74 @@ def latest_order_versions(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["OrderId"], order)
 
 
+class BucketedVersions:
+    """A table keyed by one column, hashed into buckets, each bucket kept as numbered versions.
+
+    A write replaces only the buckets its rows fall into (as version
+    ``version`` of each), so the cost of a micro-batch follows the rows it
+    carries rather than the size of the table.  Readers take, per bucket, the
+    newest committed version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _latest(self, before: int | None, only: set[int] | None) -> list[str]:
+        paths = []
+        for b in plain_partitions(self.spark, self.path, "bucket"):
+            if only is not None and int(b) not in only:
+                continue
+            versions = [int(v) for v in committed_partitions(self.spark, f"{self.path}/bucket={b}", "version")
+                        if before is None or int(v) < before]
+            if versions:
+                paths.append(f"{self.path}/bucket={b}/version={max(versions)}")
+        return paths
+
+    def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
+        paths = self._latest(before, only)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.option("basePath", self.path).parquet(*paths)
+                .drop("bucket", "version"))
+
+    def write(self, df: DataFrame, version: int, touched: list[int]) -> None:
+        (df.withColumn("bucket", self.bucket_of()).withColumn("version", F.lit(version))
+         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("bucket", "version").parquet(self.path))
+        for b in touched:
+            create_marker(self.spark, f"{self.path}/bucket={b}/version={version}")
+
+
+def orders_table(spark: SparkSession, path: str, buckets: int = 32) -> BucketedVersions:
+    return BucketedVersions(spark, path, ORDER_TABLE_SCHEMA, "OrderId", buckets)
+
+
 def upsert_orders(stream: DataFrame, table_path: str, quarantine_path: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into an orders table keyed by order id; quarantine NULL ids."""
+                  checkpoint: str, available_now: bool = True, buckets: int = 32) -> StreamingQuery:
+    """Merge each micro-batch into an orders table keyed by order id; quarantine NULL ids.
+
+    Only the buckets holding the micro-batch's order ids are rewritten.
+    """
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path, ORDER_TABLE_SCHEMA)
+    table = orders_table(spark, table_path, buckets)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         batch = batch.select(*ORDER_TABLE_COLUMNS)
         (batch.where(F.col("OrderId").isNull()).write.mode("overwrite")
          .parquet(f"{quarantine_path.rstrip('/')}/version={epoch}"))
         incoming = batch.where(F.col("OrderId").isNotNull())
-        table.write(latest_order_versions(table.read(before=epoch).unionByName(incoming)), epoch)
+        touched = sorted(r[0] for r in incoming.select(table.bucket_of()).distinct().collect())
+        if not touched:
+            return
+        base = table.read(before=epoch, only=set(touched))
+        table.write(latest_order_versions(base.unionByName(incoming)), epoch, touched)
 
     return _run(stream, merge, checkpoint, available_now=available_now)
 
@@ -178,6 +235,6 @@ def maintain_product_dimension(stream: DataFrame, table_path: str, checkpoint: s
     return _run(stream, merge, checkpoint, available_now=available_now)
 
 
-__all__ = ["VersionedTable", "daily_net_sales_stream", "latest_order_versions",
+__all__ = ["BucketedVersions", "VersionedTable", "orders_table", "daily_net_sales_stream", "latest_order_versions",
            "maintain_product_dimension", "order_feed_stream", "upsert_orders",
            "write_daily_net_sales"]

@@ -7,8 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starforge.sources import ORDER_COLUMNS
-from starforge.streaming.orders import (DAILY_SCHEMA, ORDER_TABLE_SCHEMA, VersionedTable,
-                                        order_feed_stream, upsert_orders, write_daily_net_sales)
+from starforge.streaming.orders import (DAILY_SCHEMA, VersionedTable, order_feed_stream,
+                                        orders_table, upsert_orders, write_daily_net_sales)
 
 
 def _landing_file(spark, folder, name, rows, landed):
@@ -45,7 +45,7 @@ def test_restarted_streams_resume(spark):
     run_both()
     run_both()  # nothing new: no change
 
-    table = {r["OrderId"]: r for r in VersionedTable(spark, orders, ORDER_TABLE_SCHEMA).read().collect()}
+    table = {r["OrderId"]: r for r in orders_table(spark, orders).read().collect()}
     assert sorted(table) == [1, 2, 3]
     assert table[2]["Quantity"] == 7 and table[2]["source_file"] == "f2"
     assert len(table[1]) == len(ORDER_COLUMNS) + 2
