@@ -87,10 +87,12 @@ def remove_separator(c: Column | str, sep: str = "-") -> Column:
 
 
 def parse_int_date(c: Column | str) -> Column:
-    """An integer yyyyMMdd as a DATE; 0, NULL, not 8 digits or impossible dates give NULL."""
-    s = _col(c).cast("string")
-    return F.when((F.length(s) == 8) & s.rlike("^[0-9]{8}$"),
-                  F.try_to_date(s, "yyyyMMdd"))
+    """An integer yyyyMMdd as a DATE; 0, NULL, not 8 digits or impossible dates give NULL.
+
+    For an integer, "exactly 8 digits" is the range 10000000-99999999.
+    """
+    c = _col(c)
+    return F.when(c.between(10_000_000, 99_999_999), F.try_to_date(c.cast("string"), "yyyyMMdd"))
 
 
 def null_after(c: Column | str, today: date) -> Column:
