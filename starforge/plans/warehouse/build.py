@@ -217,12 +217,12 @@ class LoadResult:
 
 
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
-                fmt: str = "parquet") -> list[LoadResult]:
+                fmt: str = "parquet", csv_null_value: str | None = None) -> list[LoadResult]:
     """Write the six feeds, typed and otherwise untouched, to bronze tables."""
     store.ensure_databases(["bronze"])
     results = []
     for feed in WAREHOUSE_FEEDS:
-        rows = store.replace(read_feed(spark, source_dir, feed, fmt), "bronze", feed)
+        rows = store.replace(read_feed(spark, source_dir, feed, fmt, csv_null_value), "bronze", feed)
         results.append(LoadResult("bronze", feed, rows))
     return results
 

@@ -64,24 +64,32 @@ def cast_positional(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_raw(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read a header CSV with every column as text, bound to ``names`` by position."""
+def read_csv_raw(spark: SparkSession, path: str, names: list[str],
+                 null_value: str | None = None) -> DataFrame:
+    """Read a header CSV with every column as text, bound to ``names`` by position.
+
+    Spaces around values are kept.  By default an empty field is NULL; a feed
+    that marks NULLs explicitly (``null_value``) keeps empty strings.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (spark.read.option("header", True).option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(schema).csv(path))
+    reader = (spark.read.option("header", True).option("enforceSchema", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value).option("emptyValue", "")
+    return reader.schema(schema).csv(path)
 
 
 def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
+              csv_null_value: str | None = None) -> DataFrame:
     """Read feed ``name`` from ``source_dir`` with its declared schema."""
     schema = feed_schema(name)
     path = feed_path(source_dir, name, fmt)
     if fmt == "csv":
-        raw = read_csv_raw(spark, path, schema.fieldNames())
+        raw = read_csv_raw(spark, path, schema.fieldNames(), csv_null_value)
     elif fmt == "parquet":
         raw = spark.read.parquet(path)
     else:
