@@ -51,6 +51,11 @@ def facts_for_product_key(fact: DataFrame, key_text: str) -> DataFrame:
     return fact.where(F.col("Product_SK") == F.trim(F.lit(key_text)).try_cast("bigint"))
 
 
+def trace_products(dim: DataFrame, product_ids: list[str]) -> DataFrame:
+    """Every version of the listed products, oldest first, to trace their history."""
+    return dim.where(F.col("ProductId").isin(product_ids)).orderBy("ProductId", "Product_SK")
+
+
 def product_versions_by_attribute(dim: DataFrame, category: str, subcategory: str) -> DataFrame:
     """Every version, current or expired, with the given category or the given subcategory."""
     return dim.where((F.col("Category") == category) | (F.col("SubCategory") == subcategory))

@@ -79,6 +79,19 @@ def read_csv_raw(spark: SparkSession, path: str, names: list[str],
     return reader.schema(schema).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a header CSV whose types are inferred (an extra pass), or taken from ``schema``."""
+    reader = spark.read.option("header", True)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).csv(path)
+
+
+def sanitize_column_names(df: DataFrame) -> DataFrame:
+    """Replace spaces in column names with underscores (e.g. for tables that reject them)."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
 def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
