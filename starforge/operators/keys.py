@@ -64,7 +64,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, offset: int =
     if checkpoint_first:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
-    if df.count() > small_limit:
+    n = df.count()
+    if n == 0:
+        return df.select(F.lit(None).cast("long").alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    if n > small_limit:
         return assign_dense_keys(df, order, name, offset)
     w = Window.orderBy(*order)
     return df.select((F.row_number().over(w) + F.lit(offset)).cast("long").alias(name),

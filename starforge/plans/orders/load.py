@@ -43,7 +43,7 @@ from starforge.functions import gross_amount, net_amount, utc_date, utc_instant
 from starforge.operators.joins import BROADCAST_ROW_LIMIT
 from starforge.operators.scd2 import scd2_apply, scd2_stage
 from starforge.session import new_run_folder
-from starforge.sources import ORDER_COLUMNS, read_feed
+from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, read_feed
 from starforge.sources.tables import committed_partitions
 
 log = logging.getLogger("starforge")
@@ -56,6 +56,18 @@ FACT_COLUMNS = ("OrderId", "OrderDate", "PostalCode", "ShipMode", "Segment", "Co
                 "State", "Region", "CostPrice", "ListPrice", "Quantity", "DiscountPercent",
                 "Total_Sales", "Final_Price", "Product_SK")
 TRACKED = ("Category", "SubCategory")
+_ORDER_DDL = FEED_SCHEMAS["order_feed"].rsplit(", source_file", 1)[0]
+# Stored layouts, given to readers so that no schema has to be inferred from files.
+TABLE_SCHEMAS = {
+    "bronze": f"{_ORDER_DDL}, loaded_at TIMESTAMP",
+    "silver": f"{_ORDER_DDL}, loaded_at TIMESTAMP, Total_Sales DOUBLE, Final_Price DOUBLE, "
+              "processed_date TIMESTAMP",
+    "dim": f"{DIM_SCHEMA}, change STRING",
+    "fact": ("OrderId STRING, OrderDate DATE, PostalCode STRING, ShipMode STRING, Segment STRING, "
+             "Country STRING, City STRING, State STRING, Region STRING, CostPrice DOUBLE, "
+             "ListPrice DOUBLE, Quantity INT, DiscountPercent DOUBLE, Total_Sales DOUBLE, "
+             "Final_Price DOUBLE, Product_SK BIGINT"),
+}
 STEPS = ("bronze", "silver", "dim", "fact")
 
 
@@ -140,9 +152,10 @@ class OrderWarehouse:
         return max(self._done[step]) if self._done[step] else None
 
     def _read(self, table: str) -> DataFrame | None:
-        if not self._done.get(self._step_of(table)):
+        step = self._step_of(table)
+        if not self._done.get(step):
             return None
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(TABLE_SCHEMAS[step]).parquet(self.path(table))
 
     def _step_of(self, table: str) -> str:
         return next(step for step, t in self.TABLES.items() if t == table)
@@ -163,7 +176,8 @@ class OrderWarehouse:
             return None
         base = self.path(self.TABLES[step])
         paths = [f"{base}/batch_month={m.isoformat()}" for m in months]
-        return self.spark.read.option("basePath", base).parquet(*paths).drop("batch_month")
+        return (self.spark.read.schema(TABLE_SCHEMAS[step]).option("basePath", base)
+                .parquet(*paths).drop("batch_month"))
 
     def mark(self, step: str) -> date | None:
         """The step's table's latest order date (read once, then carried forward)."""
@@ -191,7 +205,7 @@ class OrderWarehouse:
         last = self.last_done("dim")
         if last is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
-        version = self.spark.read.parquet(
+        version = self.spark.read.schema(TABLE_SCHEMAS["dim"]).parquet(
             f"{self.path(self.TABLES['dim'])}/batch_month={last.isoformat()}")
         return version.select(*DIM_COLUMNS)
 
