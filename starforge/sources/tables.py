@@ -24,6 +24,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.register = register
+        self._schemas: dict = {}
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -44,16 +45,19 @@ class TableStore:
         path = self.path(layer, name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         rows = int(obs.get["rows"])
+        self._schemas[(layer, name)] = df.schema
         if self.register:
             table = f"`{self.database(layer)}`.`{name}`"
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.createTable(f"{self.database(layer)}.{name}", path=path,
-                                           source="parquet")
+                                           source="parquet", schema=df.schema)
         log.info("wrote %s.%s: %d rows", layer, name, rows)
         return rows
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        schema = self._schemas.get((layer, name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(layer, name))
 
 
 def _filesystem(spark: SparkSession, path: str):
