@@ -180,10 +180,20 @@ class OrderWarehouse:
                 .parquet(*paths).drop("batch_month"))
 
     def mark(self, step: str) -> date | None:
-        """The step's table's latest order date (read once, then carried forward)."""
+        """The step's table's latest order date (read once per run, then carried forward).
+
+        Every append is later than everything before it, so the maximum lies
+        in the newest partition that holds rows; partitions are read newest
+        first until one has a date.
+        """
         if step not in self._marks:
-            df = self._read(self.TABLES[step])
-            self._marks[step] = None if df is None else df.agg(F.max("OrderDate")).first()[0]
+            value = None
+            for month in sorted(self._done[step], reverse=True):
+                part = self._partitions(step, month - timedelta(days=1), month)
+                value = part.agg(F.max("OrderDate")).first()[0]
+                if value is not None:
+                    break
+            self._marks[step] = value
         return self._marks[step]
 
     def _advance_mark(self, step: str, written_max: date | None) -> None:
