@@ -63,26 +63,27 @@ def scd2_apply(dim: DataFrame, staged: DataFrame, key: str, tracked: Sequence[st
     classified = joined.withColumn("__expire", both & changed).checkpoint(eager=True)
 
     dim_cols = list(dim.columns)
+    expire = F.col("__expire")
+    expired_values = {"is_current": F.lit("N"), "end_date": F.lit(today)}
     old_rows = classified.where(F.col("__cur").isNotNull()).select(
-        *[(F.when(F.col("__expire"), F.lit("N")).otherwise(F.col(c)).alias(c) if c == "is_current"
-           else F.when(F.col("__expire"), F.lit(today)).otherwise(F.col(c)).alias(c) if c == "end_date"
-           else F.col(c)) for c in dim_cols],
-        F.when(F.col("__expire"), "expired").otherwise("kept").alias("change"))
+        *[F.when(expire, expired_values[c]).otherwise(F.col(c)).alias(c) if c in expired_values
+          else F.col(c) for c in dim_cols],
+        F.when(expire, "expired").otherwise("kept").alias("change"))
 
     inserts = classified.where(F.col("__stg").isNotNull()
-                               & (F.col("__cur").isNull() | F.col("__expire"))).select(
+                               & (F.col("__cur").isNull() | expire)).select(
         F.col("__s_key").alias(key), *[F.col(f"__s_{t}").alias(t) for t in tracked])
     if max_key is None:
         max_key = dim.agg(F.max(surrogate)).first()[0] or 0
     order = [F.col(key).asc_nulls_first()] + [F.col(t).asc_nulls_first() for t in tracked]
     keyed = number_rows(inserts, order, surrogate, offset=int(max_key), checkpoint_first=False)
+    new_values = {"is_current": F.lit("Y"), "processed_date": utc_instant(now),
+                  "start_date": F.lit(today), "end_date": F.lit(OPEN_END)}
+    passed = {surrogate, key, *tracked}
     new_rows = keyed.select(
-        *[F.col(c) if c in (surrogate, key, *tracked) else
-          (F.lit("Y").alias(c) if c == "is_current" else
-           utc_instant(now).alias(c) if c == "processed_date" else
-           F.lit(today).alias(c) if c == "start_date" else
-           F.lit(OPEN_END).alias(c) if c == "end_date" else
-           F.lit(None).cast(dim.schema[c].dataType).alias(c)) for c in dim_cols],
+        *[F.col(c) if c in passed
+          else new_values.get(c, F.lit(None)).cast(dim.schema[c].dataType).alias(c)
+          for c in dim_cols],
         F.lit("inserted").alias("change"))
     return history.select(*dim_cols, "change").unionByName(old_rows).unionByName(new_rows)
 
