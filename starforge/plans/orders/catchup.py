@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from starforge.functions import gross_amount, net_amount
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import bounded_broadcast
-from starforge.operators.keys import assign_dense_keys
+from starforge.operators.keys import number_rows
 from starforge.operators.scd2 import OPEN_END
 from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehouse, feed_batches,
                                          landing_month)
@@ -113,8 +113,8 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
         "ProductId", "Category", "SubCategory", F.col("batch_month").alias("start_m"),
         F.lit(None).cast("date").alias("end_m"))
     all_versions = versions.unionByName(null_versions)
-    keyed = assign_dense_keys(all_versions, [F.col("start_m").asc(), F.col("ProductId").asc_nulls_first()],
-                              "Product_SK")
+    keyed = number_rows(all_versions, [F.col("start_m").asc(), F.col("ProductId").asc_nulls_first()],
+                        "Product_SK")
     dim = keyed.select(
         "Product_SK", "ProductId", "Category", "SubCategory",
         F.when(F.col("end_m").isNull(), "Y").otherwise("N").alias("is_current"),

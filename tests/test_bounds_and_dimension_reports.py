@@ -103,3 +103,17 @@ def test_current_version_totals_against_replay(spark):
             assert r["difference"] == r["silver_total"] - r["gold_total"]
     bound = orders.run_orders_with_product_version(spark, SRC)
     assert bound.count() == sum(1 for r in fact if r["Product_SK"] is not None)
+
+
+def test_quantity_by_country_on_the_natural_key(spark):
+    from starforge.plans.warehouse import sql as ref
+    from starforge.plans.warehouse.build import built_warehouse
+    from tests.compare import assert_same
+
+    src = data_dir("sf0.001")
+    store = built_warehouse(spark, src)
+    df = sales.quantity_by_country(store.read("gold", "gold_fact_sales"),
+                                   store.read("gold", "dim_customers"), dim_key="customer_id")
+    sql = ref.QUANTITY_BY_COUNTRY_SQL.replace("f.customer_key = c.customer_key",
+                                              "f.customer_key = c.customer_id")
+    assert_same(df, duck(src), sql)
