@@ -72,6 +72,26 @@ def dimension_as_of(dim: DataFrame, day: date) -> DataFrame:
             .select("Product_SK", "ProductId", "Category", "SubCategory"))
 
 
+def dimension_version_changes(dim: DataFrame) -> DataFrame:
+    """Per batch month: product versions the type-2 dimension inserted and expired.
+
+    A version is inserted on its batch's clock date (``start_date``) and
+    expired on the clock date of the batch that replaced it (``end_date``),
+    so both fall in the batch's landing month.
+    """
+    inserted = (dim.groupBy(F.trunc("start_date", "month").alias("batch_month"))
+                .agg(F.count(F.lit(1)).alias("versions_inserted"),
+                     F.count_distinct("ProductId").alias("products_inserted")))
+    expired = (dim.where(F.col("is_current") == "N")
+               .groupBy(F.trunc("end_date", "month").alias("batch_month"))
+               .agg(F.count(F.lit(1)).alias("versions_expired")))
+    joined = inserted.join(expired, "batch_month", "full_outer")
+    return joined.select("batch_month",
+                         F.coalesce("versions_inserted", F.lit(0)).alias("versions_inserted"),
+                         F.coalesce("versions_expired", F.lit(0)).alias("versions_expired"),
+                         F.coalesce("products_inserted", F.lit(0)).alias("products_inserted"))
+
+
 def scd2_integrity_check(dim: DataFrame, open_end: date = OPEN_END) -> DataFrame:
     """Every violation of the type-2 invariants (rows with a NULL product id are exempt)."""
     rows = dim.where(F.col("ProductId").isNotNull())
@@ -326,6 +346,24 @@ def run_dimension_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimension_as_of(loaded_orders(spark, source_dir).dimension(), date(2024, 1, 1))
 
 
+def run_dimension_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dimension_version_changes(loaded_orders(spark, source_dir).dimension())
+
+
+def run_order_catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill all landed batches in one pass; one row per written table with its row count.
+
+    The loaded tables become the ones the session's order reports read.
+    """
+    wh = catch_up_load(spark, source_dir)
+    _LOADED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = wh
+    counts = [("bronze", "bronze_orders", wh.bronze().count()),
+              ("silver", "silver_orders", wh.silver().count()),
+              ("gold", "dim_product", wh.dimension().count()),
+              ("gold", "fact_sales", wh.fact().count())]
+    return spark.createDataFrame(counts, "layer STRING, table_name STRING, row_count BIGINT")
+
+
 def run_scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return scd2_integrity_check(loaded_orders(spark, source_dir).dimension())
 

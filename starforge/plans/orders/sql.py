@@ -116,3 +116,8 @@ STREAMING_DAILY_NET_SALES_SQL = """
 SELECT OrderDate, Region, count(*) AS row_count, sum(ListPrice * Quantity) AS gross_sales,
        sum(ListPrice * Quantity * (1 - DiscountPercent / 100)) AS net_sales
 FROM order_feed WHERE OrderDate IS NOT NULL GROUP BY 1, 2"""
+
+ORDER_CATCH_UP_LOAD_SQL = LOADED + """
+SELECT 'bronze' AS layer, 'bronze_orders' AS table_name, (SELECT count(*) FROM bronze) AS row_count
+UNION ALL SELECT 'silver', 'silver_orders', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold', 'fact_sales', (SELECT count(*) FROM silver)"""

@@ -117,3 +117,24 @@ def test_quantity_by_country_on_the_natural_key(spark):
     sql = ref.QUANTITY_BY_COUNTRY_SQL.replace("f.customer_key = c.customer_key",
                                               "f.customer_key = c.customer_id")
     assert_same(df, duck(src), sql)
+
+
+def test_dimension_changes_match_the_batch_report(spark):
+    src = data_dir("sf0.001")
+    run = {r["batch_month"]: r for r in orders.run_incremental_run(spark, src).collect()}
+    changes = {r["batch_month"]: r for r in orders.run_dimension_version_changes(spark, src).collect()}
+    for month, r in run.items():
+        c = changes.get(month)
+        assert (c["versions_inserted"] if c else 0) == r["dim_inserted"]
+        assert (c["versions_expired"] if c else 0) == r["dim_expired"]
+    assert set(changes) <= set(run)
+
+
+def test_catch_up_load_counts(spark):
+    src = data_dir("sf0.001")
+    counts = {r["table_name"]: r["row_count"] for r in orders.run_order_catch_up_load(spark, src).collect()}
+    con = duck(src)
+    from starforge.plans.orders import sql as orders_sql
+    expected = dict((t, n) for _, t, n in con.sql(orders_sql.ORDER_CATCH_UP_LOAD_SQL).fetchall())
+    assert {k: v for k, v in counts.items() if k in expected} == expected
+    assert counts["dim_product"] == orders.run_scd2_product_dimension(spark, src).count()
