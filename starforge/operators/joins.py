@@ -3,9 +3,11 @@
 A dimension is broadcast only after its row count has been checked against a
 limit, which keeps the large fact side from shuffling at all, so a hot key
 (one product on a tenth of all lines) never concentrates in one task.  Above
-the limit the join falls back to a shuffled join; fact rows whose key is NULL
-can never match, so they bypass the join instead of piling into the one
-shuffle partition that NULL hashes to.
+the limit the join falls back to a shuffled join on (key, salt): fact rows
+whose key is NULL can never match, so they get a salt from a hash of the row
+and spread over many shuffle partitions instead of piling into the one that
+NULL hashes to; every other row, and every dimension row, has salt 0.
+Adaptive execution splits what skew remains in matched keys.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Shuffle spread of fact rows with a NULL join key in a shuffled join.
+NULL_KEY_SALTS = 512
 
 
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
@@ -25,22 +29,43 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tu
     return (F.broadcast(df), True) if n <= row_limit else (df, False)
 
 
+def null_key_salt(df: DataFrame, key: str) -> Column:
+    """0 for rows with a key; for NULL keys a spread taken from a hash of the whole row."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return (F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
+            .otherwise(F.lit(0)).cast("long"))
+
+
+def matchable_salt(key: str) -> Column:
+    """The dimension side's salt: 0 for every row that can match.
+
+    Not a literal, so the optimizer keeps the salt as a join key instead of
+    folding it into a filter after the join.
+    """
+    return F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")
+
+
 def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        columns: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        columns: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT,
+                        known_rows: int | None = None) -> DataFrame:
     """Left-join ``columns`` of ``dim`` to ``fact`` on ``fact_key = dim_key``.
 
     Unmatched facts keep NULLs; a fact matching several dimension rows is
-    repeated once per match.
+    repeated once per match.  ``known_rows`` is the dimension's row count when
+    the caller already has it.
     """
     right = dim.select(F.col(dim_key).alias("__jk"), *[F.col(c) for c in columns])
-    right, small = bounded_broadcast(right, row_limit)
+    if known_rows is None:
+        right, small = bounded_broadcast(right, row_limit)
+    else:
+        small = known_rows <= row_limit
+        right = F.broadcast(right) if small else right
     if small:
         return (fact.join(right, fact[fact_key] == right["__jk"], "left").drop("__jk"))
-    matched = fact.where(F.col(fact_key).isNotNull())
-    joined = matched.join(right, matched[fact_key] == right["__jk"], "left").drop("__jk")
-    nulls = fact.where(F.col(fact_key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in columns])
-    return joined.unionByName(nulls)
+    salted = fact.withColumn("__salt", null_key_salt(fact, fact_key))
+    right = right.withColumn("__rsalt", matchable_salt("__jk"))
+    cond = (salted[fact_key] == right["__jk"]) & (salted["__salt"] == right["__rsalt"])
+    return salted.join(right, cond, "left").drop("__jk", "__salt", "__rsalt")
 
 
 def inner_join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,

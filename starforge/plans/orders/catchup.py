@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import gross_amount, net_amount
 from starforge.operators.dedup import latest_per_key
-from starforge.operators.joins import bounded_broadcast
+from starforge.operators.joins import bounded_broadcast, matchable_salt, null_key_salt
 from starforge.operators.keys import number_rows
 from starforge.operators.scd2 import OPEN_END
 from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehouse, feed_batches,
@@ -123,12 +123,18 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
         F.coalesce(F.element_at(day_map, F.col("end_m")), F.lit(OPEN_END)).alias("end_date"),
         "start_m", "end_m")
 
-    spans, _ = bounded_broadcast(dim.where(F.col("ProductId").isNotNull())
-                                 .select(F.col("ProductId").alias("__pid"), "Product_SK",
-                                         "start_m", "end_m"))
-    in_span = ((silver["ProductId"] == spans["__pid"]) & (spans["start_m"] <= silver["batch_month"])
-               & (spans["end_m"].isNull() | (silver["batch_month"] < spans["end_m"])))
-    fact = silver.join(spans, in_span, "left").select(
+    spans, small = bounded_broadcast(dim.where(F.col("ProductId").isNotNull())
+                                     .select(F.col("ProductId").alias("__pid"), "Product_SK",
+                                             "start_m", "end_m"))
+    # Above the broadcast limit, NULL product ids are salted so they spread over the shuffle.
+    silver_side = silver.withColumn("__salt", F.lit(0).cast("long") if small
+                                    else null_key_salt(silver, "ProductId"))
+    spans = spans.withColumn("__rsalt", matchable_salt("__pid"))
+    in_span = ((silver_side["ProductId"] == spans["__pid"])
+               & (silver_side["__salt"] == spans["__rsalt"])
+               & (spans["start_m"] <= silver_side["batch_month"])
+               & (spans["end_m"].isNull() | (silver_side["batch_month"] < spans["end_m"])))
+    fact = silver_side.join(spans, in_span, "left").select(
         F.col("OrderId").cast("string").alias("OrderId"), "OrderDate",
         F.col("PostalCode").cast("string").alias("PostalCode"),
         *[c for c in FACT_COLUMNS[3:-1]], "Product_SK", "batch_month")

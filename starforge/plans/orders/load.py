@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import gross_amount, net_amount, utc_date, utc_instant
-from starforge.operators.joins import BROADCAST_ROW_LIMIT
+from starforge.operators.joins import left_join_dimension
 from starforge.operators.scd2 import scd2_apply, scd2_stage
 from starforge.session import new_run_folder
 from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, read_feed
@@ -302,12 +302,10 @@ class OrderWarehouse:
         new = self._new_for_fact(batch)
         if new is None:
             return 0
-        current = (self.dimension().where(F.col("is_current") == "Y")
-                   .select(F.col("ProductId").alias("__pid"), "Product_SK"))
+        current = self.dimension().where(F.col("is_current") == "Y")
         _, current_rows = self._dimension_stats()
-        if current_rows <= BROADCAST_ROW_LIMIT:
-            current = F.broadcast(current)
-        bound = new.join(current, new["ProductId"] == current["__pid"], "left")
+        bound = left_join_dimension(new, current, "ProductId", "ProductId", ["Product_SK"],
+                                    known_rows=current_rows)
         out = bound.select(
             F.col("OrderId").cast("string").alias("OrderId"), "OrderDate",
             F.col("PostalCode").cast("string").alias("PostalCode"),

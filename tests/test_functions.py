@@ -125,3 +125,16 @@ def test_top_share_example(spark):
     assert share == pytest.approx(75 / 78 * 100)
     few = emissions_top_share(parse_emissions(raw.limit(4))).first()[0]
     assert few == pytest.approx(100.0)
+
+
+def test_shuffled_dimension_join_equals_broadcast(spark):
+    from starforge.operators.joins import left_join_dimension
+
+    fact = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (2, "c"), (9, "d")],
+                                 "k int, v string")
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (None, "none")],
+                                "id int, name string")
+    small = left_join_dimension(fact, dim, "k", "id", ["name"])
+    large = left_join_dimension(fact, dim, "k", "id", ["name"], row_limit=0)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+    assert large.count() == 6 and large.where("k IS NULL AND name IS NULL").count() == 2
