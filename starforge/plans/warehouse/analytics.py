@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.warehouse.build import built_warehouse
-from starforge.plans.warehouse.reports import _with_customers, monthly_sales_by_country
+from starforge.plans.warehouse.reports import join_customers, monthly_sales_by_country
 
 
 def customer_features(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per buying customer: total quantity, total sales and number of distinct orders."""
-    joined = _with_customers(fact.select("customer_key", "order_number", "quantity", "sales_amount"),
+    joined = join_customers(fact.select("customer_key", "order_number", "quantity", "sales_amount"),
                              dim_customers, ["customer_id"])
     return joined.groupBy("customer_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),

@@ -38,15 +38,16 @@ def top_products(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataF
                           F.col("product_name").asc_nulls_first()).limit(k)
 
 
-def _with_customers(fact: DataFrame, dim_customers: DataFrame, columns: list[str],
-                    fact_key: str = "customer_key", dim_key: str = "customer_key") -> DataFrame:
+def join_customers(fact: DataFrame, dim_customers: DataFrame, columns: list[str],
+                   fact_key: str = "customer_key", dim_key: str = "customer_key") -> DataFrame:
+    """Inner join of facts to customer ``columns`` (orphan facts drop out)."""
     dim = dim_customers.select(F.col(dim_key).alias("__ck"), *columns)
     return inner_join_dimension(fact, dim, fact[fact_key] == dim["__ck"]).drop("__ck")
 
 
 def sales_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Per country as stored: distinct buyers, quantity, sales and number of order lines."""
-    joined = _with_customers(fact.select("customer_key", "order_number", "quantity",
+    joined = join_customers(fact.select("customer_key", "order_number", "quantity",
                                          "sales_amount"),
                              dim_customers, ["customer_id", "country"])
     return joined.groupBy("country").agg(
@@ -64,7 +65,7 @@ def quantity_by_country(fact: DataFrame, dim_customers: DataFrame,
     ``dim_key="customer_id"`` to reproduce the dashboard's original join of a
     surrogate key to the natural id.
     """
-    joined = _with_customers(fact.select("customer_key", "quantity"), dim_customers,
+    joined = join_customers(fact.select("customer_key", "quantity"), dim_customers,
                              ["country"], dim_key=dim_key)
     return (joined.groupBy("country").agg(F.sum("quantity").cast("long").alias("total_quantity"))
             .orderBy(F.col("total_quantity").desc_nulls_last()))
@@ -75,7 +76,7 @@ def customer_tiers(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
     Tiers: above 40 is Tier-1, 20 to 40 inclusive is Tier-2, below 20 is Tier-3.
     """
-    joined = _with_customers(fact.select("customer_key", "quantity"), dim_customers,
+    joined = join_customers(fact.select("customer_key", "quantity"), dim_customers,
                              ["customer_number"])
     totals = joined.groupBy("customer_number").agg(F.sum("quantity").cast("long").alias("total_qty"))
     q = F.col("total_qty")
@@ -122,7 +123,7 @@ def sales_metric_by_day(fact: DataFrame) -> DataFrame:
 
 def monthly_sales_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Orders, lines, quantity and sales per month and customer country."""
-    joined = _with_customers(fact.where(F.col("order_date").isNotNull())
+    joined = join_customers(fact.where(F.col("order_date").isNotNull())
                              .select("customer_key", "order_date", "order_number", "quantity",
                                      "sales_amount"),
                              dim_customers, ["country"])
@@ -135,7 +136,7 @@ def monthly_sales_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataF
 
 def customer_lifetime_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """First and last order, orders, lines, quantity and sales per customer id."""
-    joined = _with_customers(fact.where(F.col("customer_key").isNotNull())
+    joined = join_customers(fact.where(F.col("customer_key").isNotNull())
                              .select("customer_key", "order_date", "order_number", "quantity",
                                      "sales_amount"),
                              dim_customers, ["customer_id"])
@@ -211,7 +212,7 @@ def customer_demographic_mix(dim_customers: DataFrame, as_of) -> DataFrame:
 
 def sales_yoy_growth_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Yearly sales per country with the previous year's sales and the growth rate."""
-    joined = _with_customers(fact.where(F.col("order_date").isNotNull())
+    joined = join_customers(fact.where(F.col("order_date").isNotNull())
                              .select("customer_key", "order_date", "sales_amount"),
                              dim_customers, ["country"])
     yearly = joined.groupBy("country", F.year("order_date").alias("order_year")).agg(
@@ -258,7 +259,7 @@ def approx_sales_kpis(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_distinct_customers_by_country(fact: DataFrame, dim_customers: DataFrame,
                                          rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buyers and exact order lines per country."""
-    joined = _with_customers(fact.select("customer_key", "order_number"), dim_customers,
+    joined = join_customers(fact.select("customer_key", "order_number"), dim_customers,
                              ["customer_id", "country"])
     return joined.groupBy("country").agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),

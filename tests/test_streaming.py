@@ -55,3 +55,38 @@ def test_restarted_streams_resume(spark):
     assert totals[(d1, "R")]["gross_sales"] == 10.0 + 10.0 + 1.0 + 35.0
     assert totals[(d2, "R")]["row_count"] == 1
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_monthly_landing_files_stream_like_the_batch_load(spark):
+    from starforge.plans.orders.catchup import catch_up_load
+    from starforge.plans.orders.load import DIM_COLUMNS, feed_batches, landing_month
+    from starforge.plans.orders import sql as orders_sql
+    from starforge.sources import read_feed
+    from starforge.streaming.orders import maintain_product_dimension
+    from tests.compare import assert_same, duck
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.001")
+    feed = read_feed(spark, src, "order_feed")
+    base = tempfile.mkdtemp(prefix="stream-months-")
+    landing = os.path.join(base, "landing")
+    for b in feed_batches(feed):  # one landed file per month, written oldest first
+        (feed.where(landing_month("landed_at") == F.lit(b.month)).coalesce(1)
+         .write.parquet(os.path.join(landing, b.month.isoformat())))
+    files = landing + "/*/*.parquet"
+
+    orders, daily, dim = (os.path.join(base, n) for n in ("orders", "daily", "dim"))
+    upsert_orders(order_feed_stream(spark, files, 1), orders, os.path.join(base, "q"),
+                  os.path.join(base, "ck1")).awaitTermination()
+    write_daily_net_sales(order_feed_stream(spark, files, 1), daily,
+                          os.path.join(base, "ck2")).awaitTermination()
+    maintain_product_dimension(order_feed_stream(spark, files, 1), dim,
+                               os.path.join(base, "ck3")).awaitTermination()
+
+    con = duck(src)
+    assert_same(orders_table(spark, orders).read(), con, orders_sql.ORDER_FEED_UPSERT_STREAM_SQL)
+    assert_same(VersionedTable(spark, daily, DAILY_SCHEMA).read(), con,
+                orders_sql.STREAMING_DAILY_NET_SALES_SQL)
+    streamed = VersionedTable(spark, dim, "x INT").read().select(*DIM_COLUMNS)
+    batch = catch_up_load(spark, src).dimension()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
