@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -216,15 +217,26 @@ class LoadResult:
     row_count: int
 
 
+# Independent tables of one layer are written by concurrent Spark jobs.
+LAYER_PARALLELISM = 6
+
+
+def _write_all(store: TableStore, layer: str, builds: dict) -> list[LoadResult]:
+    """Write each ``name -> DataFrame factory`` of a layer; results in the given order."""
+    def write(name):
+        return LoadResult(layer, name, store.replace(builds[name](), layer, name))
+
+    with ThreadPoolExecutor(max_workers=LAYER_PARALLELISM) as pool:
+        return list(pool.map(write, builds))
+
+
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
                 fmt: str = "parquet", csv_null_value: str | None = None) -> list[LoadResult]:
     """Write the six feeds, typed and otherwise untouched, to bronze tables."""
     store.ensure_databases(["bronze"])
-    results = []
-    for feed in WAREHOUSE_FEEDS:
-        rows = store.replace(read_feed(spark, source_dir, feed, fmt, csv_null_value), "bronze", feed)
-        results.append(LoadResult("bronze", feed, rows))
-    return results
+    return _write_all(store, "bronze", {
+        feed: (lambda feed=feed: read_feed(spark, source_dir, feed, fmt, csv_null_value))
+        for feed in WAREHOUSE_FEEDS})
 
 
 def load_silver(store: TableStore, run_time: datetime = DEFAULT_RUN_TIME) -> list[LoadResult]:
@@ -238,26 +250,25 @@ def load_silver(store: TableStore, run_time: datetime = DEFAULT_RUN_TIME) -> lis
         "silver_locations": (cleanse_locations, "erp_loc_a101"),
         "silver_categories": (cleanse_categories, "erp_px_cat_g1v2"),
     }
-    results = []
-    for name in SILVER_TABLES:
-        build, feed = builds[name]
-        rows = store.replace(build(store.read("bronze", feed), run_time), "silver", name)
-        results.append(LoadResult("silver", name, rows))
-    return results
+    return _write_all(store, "silver", {
+        name: (lambda name=name: builds[name][0](store.read("bronze", builds[name][1]), run_time))
+        for name in SILVER_TABLES})
 
 
 def load_gold(store: TableStore) -> list[LoadResult]:
     """Build the dimensions from the written silver tables, then the fact from the dimensions."""
     store.ensure_databases(["gold"])
+
     def silver(name: str) -> DataFrame:
         return store.read("silver", name)
 
-    results = []
-    dim_c = build_dim_customers(silver("silver_customers"), silver("silver_demographics"),
-                                silver("silver_locations"))
-    results.append(LoadResult("gold", "dim_customers", store.replace(dim_c, "gold", "dim_customers")))
-    dim_p = build_dim_products(silver("silver_products"), silver("silver_categories"))
-    results.append(LoadResult("gold", "dim_products", store.replace(dim_p, "gold", "dim_products")))
+    results = _write_all(store, "gold", {
+        "dim_customers": lambda: build_dim_customers(silver("silver_customers"),
+                                                     silver("silver_demographics"),
+                                                     silver("silver_locations")),
+        "dim_products": lambda: build_dim_products(silver("silver_products"),
+                                                   silver("silver_categories")),
+    })
     fact = build_fact_sales(silver("silver_sales"), store.read("gold", "dim_products"),
                             store.read("gold", "dim_customers"))
     results.append(LoadResult("gold", "gold_fact_sales",
