@@ -33,6 +33,7 @@ leave part of that partition, which the rerun of the step replaces.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -68,7 +69,6 @@ TABLE_SCHEMAS = {
              "ListPrice DOUBLE, Quantity INT, DiscountPercent DOUBLE, Total_Sales DOUBLE, "
              "Final_Price DOUBLE, Product_SK BIGINT"),
 }
-STEPS = ("bronze", "silver", "dim", "fact")
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ class OrderWarehouse:
         return next(step for step, t in self.TABLES.items() if t == table)
 
     def _write_partition(self, df: DataFrame, step: str, month: date, counters: dict) -> dict:
-        obs = Observation(f"{step}-{month}")
+        obs = Observation(f"{step}-{month}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, *[c.alias(n) for n, c in counters.items()])
         target = f"{self.path(self.TABLES[step])}/batch_month={month.isoformat()}"
         observed.write.mode("overwrite").parquet(target)

@@ -10,6 +10,7 @@ no second scan is needed for the load log.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class TableStore:
 
     def replace(self, df: DataFrame, layer: str, name: str) -> int:
         """Overwrite table ``layer.name`` with ``df``; return the rows written."""
-        obs = Observation(f"{layer}.{name}")
+        obs = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:8]}")
         path = self.path(layer, name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         rows = int(obs.get["rows"])
