@@ -33,6 +33,7 @@ leave part of that partition, which the rerun of the step replaces.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
@@ -140,20 +141,27 @@ class OrderWarehouse:
                       for step, table in self.TABLES.items()}
         self._marks: dict[str, date | None] = {}
         self._dim_stats: tuple[int, int] | None = None
+        self._lock = threading.Lock()
 
     # ---- storage
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def done(self, step: str, month: date) -> bool:
-        return month in self._done[step]
+        with self._lock:
+            return month in self._done[step]
 
     def last_done(self, step: str) -> date | None:
-        return max(self._done[step]) if self._done[step] else None
+        with self._lock:
+            return max(self._done[step]) if self._done[step] else None
+
+    def done_months(self, step: str) -> list[date]:
+        with self._lock:
+            return sorted(self._done[step])
 
     def _read(self, table: str) -> DataFrame | None:
         step = self._step_of(table)
-        if not self._done.get(step):
+        if not self.done_months(step):
             return None
         return self.spark.read.schema(TABLE_SCHEMAS[step]).parquet(self.path(table))
 
@@ -165,13 +173,13 @@ class OrderWarehouse:
         observed = df.observe(obs, *[c.alias(n) for n, c in counters.items()])
         target = f"{self.path(self.TABLES[step])}/batch_month={month.isoformat()}"
         observed.write.mode("overwrite").parquet(target)
-        self._done[step].add(month)
+        with self._lock:
+            self._done[step].add(month)
         return dict(obs.get)
 
     def _partitions(self, step: str, after: date | None, upto: date) -> DataFrame | None:
         """Committed partitions in ``(after, upto]``, read by path (no listing of the whole table)."""
-        months = sorted(m for m in self._done[step]
-                        if m <= upto and (after is None or m > after))
+        months = [m for m in self.done_months(step) if m <= upto and (after is None or m > after)]
         if not months:
             return None
         base = self.path(self.TABLES[step])
@@ -188,7 +196,7 @@ class OrderWarehouse:
         """
         if step not in self._marks:
             value = None
-            for month in sorted(self._done[step], reverse=True):
+            for month in reversed(self.done_months(step)):
                 part = self._partitions(step, month - timedelta(days=1), month)
                 value = part.agg(F.max("OrderDate")).first()[0]
                 if value is not None:
@@ -224,13 +232,13 @@ class OrderWarehouse:
         df = self._read(self.TABLES[step])
         if df is None:
             raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
-        return df.where(F.col("batch_month").isin(sorted(self._done[step])))
+        return df.where(F.col("batch_month").isin(self.done_months(step)))
 
     def _published(self, step: str) -> DataFrame:
         df = self._read(self.TABLES[step])
         if df is None:
             raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
-        return df.where(F.col("batch_month").isin(sorted(self._done[step]))).drop("batch_month")
+        return df.where(F.col("batch_month").isin(self.done_months(step))).drop("batch_month")
 
     def _dimension_stats(self) -> tuple[int, int]:
         """(largest surrogate key, number of current rows) of the latest dimension version."""
@@ -327,8 +335,68 @@ class OrderWarehouse:
                  report.dim_inserted, report.fact_rows)
         return report
 
-    def run(self, feed: DataFrame, batches: list[Batch] | None = None) -> list[BatchReport]:
-        return [self.run_batch(feed, b) for b in (batches if batches is not None else feed_batches(feed))]
+    def run(self, feed: DataFrame, batches: list[Batch] | None = None,
+            pipelined: bool = True) -> list[BatchReport]:
+        """Load ``batches`` (default: every landed month), oldest first.
+
+        With ``pipelined`` the layers overlap: bronze may load later months
+        while silver, the dimension and the fact work on earlier ones.  Every
+        layer still takes the batches in order and every batch still goes
+        through bronze, silver, dimension and fact in that order, each step
+        reading only its own mark and its predecessor's committed partitions,
+        so the tables are the same as when batches run one after another.
+        """
+        batches = batches if batches is not None else feed_batches(feed)
+        if not pipelined:
+            return [self.run_batch(feed, b) for b in batches]
+        reports = [BatchReport(b.month) for b in batches]
+
+        def bronze(i, b):
+            reports[i].bronze_rows = self.load_bronze(feed, b)
+
+        def silver(i, b):
+            reports[i].silver_rows = self.load_silver(b)
+
+        def gold(i, b):
+            reports[i].dim_expired, reports[i].dim_inserted = self.load_dimension(b)
+            reports[i].fact_rows = self.load_fact(b)
+            r = reports[i]
+            log.info("batch %s: bronze +%d, silver +%d, dim -%d/+%d, fact +%d", b.month,
+                     r.bronze_rows, r.silver_rows, r.dim_expired, r.dim_inserted, r.fact_rows)
+
+        _run_pipeline([bronze, silver, gold], batches)
+        return reports
+
+
+def _run_pipeline(stages, items) -> None:
+    """Run ``stage(i, item)`` for every stage and item; a stage takes item i after the
+    previous stage finished item i, and each stage takes the items in order."""
+    finished = [[threading.Event() for _ in items] for _ in stages]
+    failure: list[BaseException] = []
+
+    def worker(k, stage):
+        for i, item in enumerate(items):
+            if k > 0:
+                finished[k - 1][i].wait()
+            if failure:
+                break
+            try:
+                stage(i, item)
+            except BaseException as exc:
+                failure.append(exc)
+            finally:
+                finished[k][i].set()
+        for event in finished[k]:
+            event.set()
+
+    threads = [threading.Thread(target=worker, args=(k, stage), daemon=True)
+               for k, stage in enumerate(stages)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if failure:
+        raise failure[0]
 
 
 REPORT_SCHEMA = ("batch_month DATE, bronze_rows BIGINT, silver_rows BIGINT, dim_expired BIGINT, "

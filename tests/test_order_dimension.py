@@ -123,3 +123,28 @@ def test_stopped_run_resumes_to_same_tables(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     again = resumed.run(feed, batches)
     assert all(r.bronze_rows == r.silver_rows == r.fact_rows == r.dim_inserted == 0 for r in again)
+
+
+def test_pipeline_keeps_order_and_stops_on_failure():
+    from starforge.plans.orders.load import _run_pipeline
+
+    seen = []
+
+    def first(i, item):
+        seen.append(("a", item))
+
+    def second(i, item):
+        assert ("a", item) in seen
+        seen.append(("b", item))
+
+    _run_pipeline([first, second], [1, 2, 3])
+    assert [x for x in seen if x[0] == "b"] == [("b", 1), ("b", 2), ("b", 3)]
+
+    def failing(i, item):
+        if item == 2:
+            raise RuntimeError("stop")
+
+    done = []
+    with pytest.raises(RuntimeError):
+        _run_pipeline([failing, lambda i, item: done.append(item)], [1, 2, 3])
+    assert done == [1]
