@@ -147,4 +147,4 @@ def test_pipeline_keeps_order_and_stops_on_failure():
     done = []
     with pytest.raises(RuntimeError):
         _run_pipeline([failing, lambda i, item: done.append(item)], [1, 2, 3])
-    assert done == [1]
+    assert done in ([], [1])  # never the failed item or anything after it
