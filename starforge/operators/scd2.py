@@ -33,8 +33,17 @@ OPEN_END = date(3000, 1, 1)
 
 
 def scd2_stage(batch: DataFrame, key: str, tracked: Sequence[str],
-               order: Sequence) -> DataFrame:
-    """One (key, tracked attributes) row per key of the batch: its first row under ``order``."""
+               order: Sequence, on_conflict: str = "latest") -> DataFrame:
+    """The (key, tracked attributes) rows a batch stages.
+
+    ``latest`` keeps one row per key, its first row under ``order``;
+    ``keep_all`` keeps every distinct combination, so a key staged with two
+    attribute sets inserts two current versions.
+    """
+    if on_conflict == "keep_all":
+        return batch.select(key, *tracked).distinct()
+    if on_conflict != "latest":
+        raise ValueError(f"unknown on_conflict {on_conflict!r}")
     return latest_per_key(batch, [key], order).select(key, *tracked)
 
 
