@@ -167,6 +167,7 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_emissions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The county table with parsed population and emissions."""
     store = TableStore(spark, new_run_folder(spark, "emissions"), prefix="emissions")
     store.ensure_databases(["silver"])
     table, rows, failures = ingest_emissions(spark, source_dir, store)
@@ -175,48 +176,60 @@ def run_emissions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_emissions_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates with the raw emissions text."""
     return emissions_by_location(read_feed(spark, source_dir, "emissions_data"))
 
 
 def run_emissions_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emissions per inhabitant per county row."""
     return emissions_per_person(_parsed(spark, source_dir))
 
 
 def run_emissions_per_person_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emissions per inhabitant per county row."""
     return emissions_per_person_top(_parsed(spark, source_dir), 10)
 
 
 def run_emissions_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total emissions per state; the ten largest."""
     return emissions_by_state(_parsed(spark, source_dir))
 
 
 def run_emissions_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total emissions per state; the ten largest."""
     return emissions_top_states(_parsed(spark, source_dir), 10)
 
 
 def run_emissions_top_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of all emissions from the ten largest states."""
     return emissions_top_share(_parsed(spark, source_dir), 10)
 
 
 def run_emissions_top_counties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest county rows; re-summed by name."""
     return emissions_top_counties(_parsed(spark, source_dir), 10)
 
 
 def run_emissions_county_bar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest county rows; re-summed by name."""
     return emissions_county_bar(_parsed(spark, source_dir), 10)
 
 
 def run_emissions_state_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-state totals and emissions per inhabitant."""
     return emissions_state_per_capita(_parsed(spark, source_dir))
 
 
 def run_emissions_concentration_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative share by state rank."""
     return emissions_concentration_curve(_parsed(spark, source_dir))
 
 
 def run_emissions_grid_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, emissions and population per one-degree cell."""
     return emissions_grid_cells(_parsed(spark, source_dir))
 
 
 def run_emissions_population_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-log least squares fit of emissions on population."""
     return emissions_population_regression(_parsed(spark, source_dir))

@@ -299,26 +299,32 @@ def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_incremental_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded tables."""
     return loaded_orders(spark, source_dir).bronze()
 
 
 def run_incremental_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded tables."""
     return loaded_orders(spark, source_dir).silver()
 
 
 def run_scd2_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 product dimension."""
     return loaded_orders(spark, source_dir).dimension()
 
 
 def run_incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded tables."""
     return loaded_orders(spark, source_dir).fact()
 
 
 def run_current_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every product."""
     return current_product_snapshot(loaded_orders(spark, source_dir).dimension())
 
 
 def run_product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of products that changed, numbered."""
     return product_version_history(loaded_orders(spark, source_dir).dimension())
 
 
@@ -327,6 +333,7 @@ SPOT_CHECK_PRODUCT = "ELE-PH-99000001"
 
 
 def run_facts_for_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts bound to a surrogate key given as text."""
     wh = loaded_orders(spark, source_dir)
     first = (wh.dimension().where(F.col("ProductId") == SPOT_CHECK_PRODUCT)
              .agg(F.min("Product_SK")).first()[0])
@@ -334,19 +341,23 @@ def run_facts_for_product_key(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_product_versions_by_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions with a given category or subcategory."""
     return product_versions_by_attribute(loaded_orders(spark, source_dir).dimension(),
                                          "Outdoor", "Audio")
 
 
 def run_latest_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five newest versions."""
     return latest_dimension_rows(loaded_orders(spark, source_dir).dimension())
 
 
 def run_dimension_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's version valid on a date."""
     return dimension_as_of(loaded_orders(spark, source_dir).dimension(), date(2024, 1, 1))
 
 
 def run_dimension_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions inserted and expired per batch month."""
     return dimension_version_changes(loaded_orders(spark, source_dir).dimension())
 
 
@@ -365,69 +376,84 @@ def run_order_catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the type-2 invariants."""
     return scd2_integrity_check(loaded_orders(spark, source_dir).dimension())
 
 
 def run_fact_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain checks on the fact's order id."""
     return fact_duplicate_orders(loaded_orders(spark, source_dir).fact())
 
 
 def run_fact_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain checks on the fact's order id."""
     return fact_key_profile(loaded_orders(spark, source_dir).fact())
 
 
 def run_category_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per category over current versions."""
     wh = loaded_orders(spark, source_dir)
     return category_net_sales(wh.fact(), wh.dimension())
 
 
 def run_category_list_price_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per category over current versions."""
     wh = loaded_orders(spark, source_dir)
     return category_list_price_gold(wh.fact(), wh.dimension())
 
 
 def run_category_list_price_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The list price control total from silver."""
     return category_list_price_silver(loaded_orders(spark, source_dir).silver())
 
 
 def run_layer_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold and silver totals side by side with the gap."""
     wh = loaded_orders(spark, source_dir)
     return layer_totals_reconciliation(category_list_price_gold(wh.fact(), wh.dimension()),
                                        category_list_price_silver(wh.silver()))
 
 
 def run_orders_with_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bound fact with its product version."""
     wh = loaded_orders(spark, source_dir)
     return orders_with_product_version(wh.fact(), wh.dimension())
 
 
 def run_daily_net_sales_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales per day with a trailing seven-day total."""
     return daily_net_sales_rolling(loaded_orders(spark, source_dir).silver())
 
 
 def run_region_segment_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, gross and net value, mean discount per region, segment, year."""
     return region_segment_net_sales(loaded_orders(spark, source_dir).silver())
 
 
 def run_top_cities_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five cities with the highest net sales per region."""
     return top_cities_per_region(loaded_orders(spark, source_dir).silver())
 
 
 def run_discount_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume and value given away per discount band."""
     return discount_band_summary(loaded_orders(spark, source_dir).silver())
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of net value per segment."""
     return approx_order_value_quantiles(loaded_orders(spark, source_dir).silver())
 
 
 def run_orders_skipped_by_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows the strict date mark never loads, with the mark."""
     wh = loaded_orders(spark, source_dir)
     return orders_skipped_by_mark(read_feed(spark, source_dir, "order_feed"),
                                   wh.with_batches("bronze"))
 
 
 def run_landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, late rows, date range and repeats per landing file."""
     return landing_file_audit(read_feed(spark, source_dir, "order_feed"))
 
 

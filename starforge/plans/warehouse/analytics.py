@@ -82,12 +82,14 @@ def monthly_sales_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def run_customer_segment_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means segments of buyers on quantity, sales and orders."""
     store = built_warehouse(spark, source_dir)
     return customer_segment_clusters(store.read("gold", "gold_fact_sales"),
                                      store.read("gold", "dim_customers"))
 
 
 def run_monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next three months of sales per country from a trend line."""
     store = built_warehouse(spark, source_dir)
     return monthly_sales_forecast(monthly_sales_by_country(store.read("gold", "gold_fact_sales"),
                                                            store.read("gold", "dim_customers")))

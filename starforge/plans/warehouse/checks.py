@@ -78,30 +78,37 @@ def product_number_conflicts(dim_products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runnable jobs
 
 def run_customer_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer ids that repeat or are NULL."""
     return customer_key_violations(read_feed(spark, source_dir, "crm_cust_info"))
 
 
 def run_untrimmed_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw names with leading or trailing spaces."""
     return untrimmed_names(read_feed(spark, source_dir, "crm_cust_info"))
 
 
 def run_customer_code_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gender and marital status pairs after cleansing."""
     return customer_code_domain(built_warehouse(spark, source_dir).read("silver", "silver_customers"))
 
 
 def run_orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines without a product, a customer, or both."""
     store = built_warehouse(spark, source_dir)
     return orphan_sales_lines(store.read("silver", "silver_sales"),
                               store.read("gold", "dim_products"), store.read("gold", "dim_customers"))
 
 
 def run_sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines each sales cleansing rule changed or could not fix."""
     return sales_repair_audit(read_feed(spark, source_dir, "crm_sales_details"))
 
 
 def run_dim_customer_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers repeated in the dimension by repeated ERP ids."""
     return dim_customer_fanout(built_warehouse(spark, source_dir).read("gold", "dim_customers"))
 
 
 def run_product_number_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers current more than once, with their category ids."""
     return product_number_conflicts(built_warehouse(spark, source_dir).read("gold", "dim_products"))

@@ -286,90 +286,108 @@ def _gold(spark: SparkSession, source_dir: str):
 
 
 def run_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, total sales, total quantity."""
     fact, _ = _gold(spark, source_dir)
     return sales_kpis(fact)
 
 
 def run_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten product names with the highest sales."""
     fact, store = _gold(spark, source_dir)
     return top_products(fact, store.read("gold", "dim_products"))
 
 
 def run_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers, quantity, sales and order lines per country."""
     fact, store = _gold(spark, source_dir)
     return sales_by_country(fact, store.read("gold", "dim_customers"))
 
 
 def run_quantity_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity per country, largest first."""
     fact, store = _gold(spark, source_dir)
     return quantity_by_country(fact, store.read("gold", "dim_customers"))
 
 
 def run_customer_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers with total quantity and tier (above 40, 20 to 40, below 20)."""
     fact, store = _gold(spark, source_dir)
     return customer_tiers(fact, store.read("gold", "dim_customers"))
 
 
 def run_yearly_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity per order year."""
     fact, _ = _gold(spark, source_dir)
     return yearly_quantity(fact)
 
 
 def run_sales_metric_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, sales and quantity per order date."""
     fact, _ = _gold(spark, source_dir)
     return sales_metric_by_day(fact)
 
 
 def run_monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, quantity and sales per month and country."""
     fact, store = _gold(spark, source_dir)
     return monthly_sales_by_country(fact, store.read("gold", "dim_customers"))
 
 
 def run_customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First/last order, orders, lines, quantity, sales per customer."""
     fact, store = _gold(spark, source_dir)
     return customer_lifetime_summary(fact, store.read("gold", "dim_customers"))
 
 
 def run_shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, average and longest lead days, late and early shipments per year."""
     _, store = _gold(spark, source_dir)
     return shipping_lead_times(store.read("silver", "silver_sales"))
 
 
 def run_category_sales_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, quantity, sales, distinct products per category, subcategory, line."""
     fact, store = _gold(spark, source_dir)
     return category_sales_by_line(fact, store.read("gold", "dim_products"))
 
 
 def run_product_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost at current product cost, margin and margin percent."""
     fact, store = _gold(spark, source_dir)
     return product_margin_by_category(fact, store.read("gold", "dim_products"))
 
 
 def run_customer_demographic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per age band and resolved gender."""
     from starforge.plans.warehouse.build import DEFAULT_RUN_TIME
     _, store = _gold(spark, source_dir)
     return customer_demographic_mix(store.read("gold", "dim_customers"), DEFAULT_RUN_TIME.date())
 
 
 def run_sales_yoy_growth_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per country with the previous year and growth."""
     fact, store = _gold(spark, source_dir)
     return sales_yoy_growth_by_country(fact, store.read("gold", "dim_customers"))
 
 
 def run_daily_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days more than three standard deviations from the trailing 28 days."""
     fact, _ = _gold(spark, source_dir)
     return daily_sales_anomalies(sales_metric_by_day(fact))
 
 
 def run_approx_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The counters with a HyperLogLog distinct order count."""
     fact, _ = _gold(spark, source_dir)
     return approx_sales_kpis(fact)
 
 
 def run_approx_distinct_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate buyers and exact order lines per country."""
     fact, store = _gold(spark, source_dir)
     return approx_distinct_customers_by_country(fact, store.read("gold", "dim_customers"))
 
 
 def run_approx_top_products_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers on at least 1% of sales lines."""
     return heavy_hitter_products(read_feed(spark, source_dir, "crm_sales_details"))
