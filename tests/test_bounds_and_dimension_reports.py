@@ -138,3 +138,11 @@ def test_catch_up_load_counts(spark):
     expected = dict((t, n) for _, t, n in con.sql(orders_sql.ORDER_CATCH_UP_LOAD_SQL).fetchall())
     assert {k: v for k, v in counts.items() if k in expected} == expected
     assert counts["dim_product"] == orders.run_scd2_product_dimension(spark, src).count()
+
+
+def test_skipped_rows_complete_the_feed(spark):
+    src = data_dir("sf0.001")
+    feed_rows = duck(src).sql("SELECT count(*) FROM order_feed").fetchall()[0][0]
+    bronze = orders.run_incremental_bronze(spark, src).count()
+    skipped = orders.run_orders_skipped_by_mark(spark, src).count()
+    assert feed_rows == bronze + skipped
