@@ -24,6 +24,7 @@ from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehou
                                          landing_month, report_frame, run_incremental_load)
 from starforge.session import new_run_folder
 from starforge.sources import TableStore, read_feed
+from starforge.sources.tables import path_exists
 
 log = logging.getLogger("starforge")
 
@@ -283,7 +284,7 @@ def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
     one (the test suite checks this) in a handful of jobs.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _LOADED:
+    if key not in _LOADED or not path_exists(spark, _LOADED[key].path("fact_sales")):
         _LOADED[key] = catch_up_load(spark, source_dir)
     return _LOADED[key]
 

@@ -33,6 +33,7 @@ from starforge.operators.ordering import total_order
 from starforge.operators.versions import derive_end_dates
 from starforge.session import new_run_folder
 from starforge.sources import WAREHOUSE_FEEDS, TableStore, read_feed
+from starforge.sources.tables import path_exists
 
 log = logging.getLogger("starforge")
 
@@ -309,7 +310,7 @@ _BUILT: dict[tuple[str, str], TableStore] = {}
 def built_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
     """The warehouse refreshed from ``source_dir`` once per session, for the reports."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _BUILT:
+    if key not in _BUILT or not path_exists(spark, _BUILT[key].path("gold", "gold_fact_sales")):
         _BUILT[key], _ = refresh_warehouse(spark, source_dir)
     return _BUILT[key]
 
