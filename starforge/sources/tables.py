@@ -10,6 +10,7 @@ no second scan is needed for the load log.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("starforge")
 
+_CATALOG_LOCK = threading.Lock()
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "warehouse",
@@ -36,9 +39,10 @@ class TableStore:
     def ensure_databases(self, layers) -> None:
         if not self.register:
             return
-        for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                           f"LOCATION '{self.root}/{layer}'")
+        with _CATALOG_LOCK:
+            for layer in layers:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                               f"LOCATION '{self.root}/{layer}'")
 
     def replace(self, df: DataFrame, layer: str, name: str) -> int:
         """Overwrite table ``layer.name`` with ``df``; return the rows written."""
@@ -49,9 +53,11 @@ class TableStore:
         self._schemas[(layer, name)] = df.schema
         if self.register:
             table = f"`{self.database(layer)}`.`{name}`"
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(f"{self.database(layer)}.{name}", path=path,
-                                           source="parquet", schema=df.schema)
+            # Re-pointing a name is two catalog calls; concurrent loads must not interleave them.
+            with _CATALOG_LOCK:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.catalog.createTable(f"{self.database(layer)}.{name}", path=path,
+                                               source="parquet", schema=df.schema)
         log.info("wrote %s.%s: %d rows", layer, name, rows)
         return rows
 
