@@ -10,8 +10,9 @@ per-partition top-k followed by a merge of k rows per partition.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_grouped_number, ratio
@@ -149,15 +150,18 @@ def emissions_population_regression(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_emissions(spark: SparkSession, source_dir: str, store: TableStore) -> tuple[DataFrame, int, int]:
-    """Write the typed emissions table; return it with its row count and unparsable values."""
+    """Write the typed emissions table; return it, its row count and the rows that failed to parse.
+
+    A row fails when a population or emissions text is present but unreadable;
+    the count is taken while the table is written.
+    """
     parsed = parse_emissions(read_feed(spark, source_dir, "emissions_data"))
-    rows = store.replace(parsed, "silver", "emissions")
-    table = store.read("silver", "emissions")
-    failures = table.agg(
-        F.count(F.when(F.col("population").isNotNull() & F.col("population_value").isNull(), 1)),
-        F.count(F.when(F.col(EMISSIONS_TEXT).isNotNull() & F.col("emissions_value").isNull(), 1)),
-    ).first()
-    return table, rows, int(failures[0]) + int(failures[1])
+    failed = ((F.col("population").isNotNull() & F.col("population_value").isNull())
+              | (F.col(EMISSIONS_TEXT).isNotNull() & F.col("emissions_value").isNull()))
+    obs = Observation(f"emissions-parse-{uuid.uuid4().hex[:8]}")
+    rows = store.replace(parsed.observe(obs, F.count(F.when(failed, 1)).alias("failed")),
+                         "silver", "emissions")
+    return store.read("silver", "emissions"), rows, int(obs.get["failed"])
 
 
 # ---------------------------------------------------------------- runnable jobs
@@ -171,7 +175,7 @@ def run_emissions_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "emissions"), prefix="emissions")
     store.ensure_databases(["silver"])
     table, rows, failures = ingest_emissions(spark, source_dir, store)
-    log.info("emissions: %d rows loaded, %d values failed to parse", rows, failures)
+    log.info("emissions: %d rows loaded, %d rows with numbers that failed to parse", rows, failures)
     return table
 
 

@@ -138,3 +138,21 @@ def test_shuffled_dimension_join_equals_broadcast(spark):
     large = left_join_dimension(fact, dim, "k", "id", ["name"], row_limit=0)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
     assert large.count() == 6 and large.where("k IS NULL AND name IS NULL").count() == 2
+
+
+def test_emissions_ingest_counts_unreadable_rows(spark, tmp_path):
+    from starforge.plans.emissions.reports import ingest_emissions
+    from starforge.sources import TableStore
+
+    # Made-up county rows: one clean, one with an unreadable population, one with NULLs.
+    rows = [("A, X", "XX", "1,000", 1.0, 2.0, "2,500.5"), ("B, X", "XX", "n/a", None, None, "7"),
+            ("C, X", "XX", None, None, None, None)]
+    src = tmp_path / "src"
+    spark.createDataFrame(rows, "county_state_name string, state_abbr string, population string, "
+                                "latitude double, longitude double, ghg_emissions_mtons_co2e string"
+                          ).write.parquet(str(src / "emissions_data.parquet"))
+    store = TableStore(spark, str(tmp_path / "out"), register=False)
+    table, n, failed = ingest_emissions(spark, str(src), store)
+    assert (n, failed) == (3, 1)
+    assert sorted((r["population_value"], r["emissions_value"]) for r in table.collect()
+                  if r["population_value"] is not None) == [(1000.0, 2500.5)]
