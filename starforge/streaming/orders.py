@@ -54,9 +54,13 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._versions: set[int] | None = None
 
     def versions(self) -> list[int]:
-        return sorted(int(v) for v in committed_partitions(self.spark, self.path, "version"))
+        """Committed versions: listed once, then kept up to date by ``write``."""
+        if self._versions is None:
+            self._versions = {int(v) for v in committed_partitions(self.spark, self.path, "version")}
+        return sorted(self._versions)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version (older than ``before`` when given)."""
@@ -67,6 +71,8 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        self.versions()
+        self._versions.add(version)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -105,17 +111,26 @@ class BucketedVersions:
         self.schema = schema
         self.key = key
         self.buckets = buckets
+        self._committed: dict[int, set[int]] | None = None
+
+    def _bucket_versions(self) -> dict[int, set[int]]:
+        """Committed versions per bucket: listed once, then kept up to date by ``write``."""
+        if self._committed is None:
+            self._committed = {
+                int(b): {int(v) for v in committed_partitions(self.spark, f"{self.path}/bucket={b}",
+                                                              "version")}
+                for b in plain_partitions(self.spark, self.path, "bucket")}
+        return self._committed
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _latest(self, before: int | None, only: set[int] | None) -> list[str]:
         paths = []
-        for b in plain_partitions(self.spark, self.path, "bucket"):
-            if only is not None and int(b) not in only:
+        for b, committed in sorted(self._bucket_versions().items()):
+            if only is not None and b not in only:
                 continue
-            versions = [int(v) for v in committed_partitions(self.spark, f"{self.path}/bucket={b}", "version")
-                        if before is None or int(v) < before]
+            versions = [v for v in committed if before is None or v < before]
             if versions:
                 paths.append(f"{self.path}/bucket={b}/version={max(versions)}")
         return paths
@@ -131,8 +146,10 @@ class BucketedVersions:
         (df.withColumn("bucket", self.bucket_of()).withColumn("version", F.lit(version))
          .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("bucket", "version").parquet(self.path))
+        committed = self._bucket_versions()
         for b in touched:
             create_marker(self.spark, f"{self.path}/bucket={b}/version={version}")
+            committed.setdefault(b, set()).add(version)
 
 
 def orders_table(spark: SparkSession, path: str, buckets: int = 32) -> BucketedVersions:
