@@ -62,7 +62,8 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
     now_map, day_map = _batch_clock(batches)
     rows = feed.withColumn("batch_month", landing_month("landed_at"))
 
-    # Mark in force per batch: the running maximum of earlier batches' order dates.
+    # Mark in force per batch: the running maximum of earlier batches' order dates.  The
+    # window runs over one row per landing month, and the marks are broadcast back.
     per_batch = rows.groupBy("batch_month").agg(F.max("OrderDate").alias("__max"))
     earlier = Window.orderBy("batch_month").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("batch_month", F.max("__max").over(earlier).alias("__mark"))
@@ -88,6 +89,8 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
          F.col("Category").asc_nulls_first(), F.col("SubCategory").asc_nulls_first()])
 
     # Fold each product's staged sequence into its versions (start batch and attributes).
+    # A sequence has at most one element per batch, so no group grows with the sales volume;
+    # the fold runs JVM-side through ``aggregate``.
     sequences = (staged.where(F.col("ProductId").isNotNull())
                  .groupBy("ProductId")
                  .agg(F.array_sort(F.collect_list(F.struct(
