@@ -53,7 +53,9 @@ def main(argv: list[str] | None = None) -> None:
         from starforge.plans.orders.catchup import catch_up_load
         from starforge.plans.orders.load import run_incremental_load
         if args.catch_up:
-            catch_up_load(spark, args.source, args.root, fmt=args.format)
+            wh = catch_up_load(spark, args.source, args.root, fmt=args.format)
+            for name in ("bronze", "silver", "dimension", "fact"):
+                print(f"{name}\t{getattr(wh, name)().count()}")
         else:
             _, reports = run_incremental_load(spark, args.source, args.root, fmt=args.format)
             for r in reports:
