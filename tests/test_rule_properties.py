@@ -47,3 +47,17 @@ def test_rules_match_plain_python(spark, rows):
         assert r["amount"] == amount_rule(r["a"], r["q"], r["p"]), r
         assert r["price"] == price_rule(r["a"], r["q"], r["p"]), r
         assert r["date"] == date_rule(r["d"]), r
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.integers(0, 10**9), st.floats(0, 1e7, allow_nan=False).map(lambda x: round(x, 2))),
+                min_size=1, max_size=40),
+       st.sampled_from(["", " ", "  "]))
+def test_grouped_numbers_parse_back(spark, values, pad):
+    from starforge.functions import parse_grouped_number
+
+    texts = [(f"{pad}{v:,}{pad}",) for v in values] + [("n/a",), ("",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(texts, "t string")
+           .select(parse_grouped_number("t")).collect()]
+    assert got[:len(values)] == [float(v) for v in values]
+    assert got[len(values):] == [None, None, None]
