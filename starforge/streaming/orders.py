@@ -32,19 +32,33 @@ from starforge.sources.tables import committed_partitions, create_marker, is_fil
 
 
 def order_feed_stream(spark: SparkSession, landing_path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """The order feed's landing files as a stream, oldest files first.
 
-    ``landing_path`` is the landing folder, or a single landed file.
+    ``landing_path`` is the landing folder, a glob, or a single landed file.
+    Parquet landings carry ``source_file`` and ``landed_at``; header CSV
+    landings hold only the order columns, so those two come from the file's
+    path and modification time.
     """
-    reader = spark.readStream.schema(feed_schema("order_feed"))
+    if fmt == "csv":
+        business = FEED_SCHEMAS["order_feed"].rsplit(", source_file", 1)[0]
+        reader = spark.readStream.schema(business).option("header", True)
+    elif fmt == "parquet":
+        reader = spark.readStream.schema(feed_schema("order_feed"))
+    else:
+        raise ValueError(f"unsupported landing format {fmt!r}")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, landing_path):
         # A file stream lists a folder or a glob; a one-file glob reads just that file.
         parent, name = landing_path.rstrip("/").rsplit("/", 1)
         landing_path = f"{parent}/{{{name}}}"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_path)
+    if fmt == "parquet":
+        return reader.parquet(landing_path)
+    rows = reader.csv(landing_path)
+    return rows.select(*[F.col(c) for c in ORDER_COLUMNS],
+                       F.col("_metadata.file_path").alias("source_file"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
 class VersionedTable:

@@ -90,3 +90,24 @@ def test_monthly_landing_files_stream_like_the_batch_load(spark):
     streamed = VersionedTable(spark, dim, "x INT").read().select(*DIM_COLUMNS)
     batch = catch_up_load(spark, src).dimension()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_csv_landing_files_take_name_and_time_from_the_file(spark):
+    base = tempfile.mkdtemp(prefix="stream-csv-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    header = ",".join(ORDER_COLUMNS)
+    # Made-up order lines for the test.
+    for name, order_id, qty in (("orders_20240101_000.csv", 1, 2), ("orders_20240102_000.csv", 1, 5)):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(header + "\n")
+            f.write(f"{order_id},2024-01-01,Std,C,US,X,S,10001,R,c,s,P1,1.5,2.5,{qty},10\n")
+        stamp = 1_704_100_000 + (0 if "0101" in name else 86_400)
+        os.utime(os.path.join(landing, name), (stamp, stamp))
+    orders = os.path.join(base, "orders")
+    upsert_orders(order_feed_stream(spark, landing, 1, fmt="csv"), orders, os.path.join(base, "q"),
+                  os.path.join(base, "ck")).awaitTermination()
+    rows = orders_table(spark, orders).read().collect()
+    assert len(rows) == 1
+    assert rows[0]["Quantity"] == 5 and rows[0]["source_file"].endswith("orders_20240102_000.csv")
+    assert rows[0]["landed_at"] is not None and rows[0]["PostalCode"] == 10001
