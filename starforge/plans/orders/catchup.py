@@ -39,7 +39,8 @@ from starforge.operators.scd2 import OPEN_END
 from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehouse, feed_batches,
                                          landing_month)
 from starforge.session import new_run_folder
-from starforge.sources import ORDER_COLUMNS, read_feed
+from starforge.sources import ORDER_COLUMNS
+from starforge.sources.feeds import read_order_landings
 from starforge.sources.tables import mark_committed
 
 _VERSION = "struct<m:date,c:string,s:string>"
@@ -149,7 +150,7 @@ def catch_up_load(spark: SparkSession, source_dir: str, root: str | None = None,
                   fmt: str = "parquet") -> OrderWarehouse:
     """Write the four incremental tables for every landed batch in one pass."""
     root = (root or new_run_folder(spark, "orders")).rstrip("/")
-    tables = catch_up_tables(read_feed(spark, source_dir, "order_feed", fmt))
+    tables = catch_up_tables(read_order_landings(spark, source_dir, fmt))
     for step in ("bronze", "silver", "fact"):
         path = f"{root}/{OrderWarehouse.TABLES[step]}"
         tables[step].write.mode("overwrite").partitionBy("batch_month").parquet(path)

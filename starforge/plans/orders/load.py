@@ -45,7 +45,8 @@ from starforge.functions import gross_amount, net_amount, utc_date, utc_instant
 from starforge.operators.joins import left_join_dimension
 from starforge.operators.scd2 import scd2_apply, scd2_stage
 from starforge.session import new_run_folder
-from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, read_feed
+from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS
+from starforge.sources.feeds import read_order_landings
 from starforge.sources.tables import committed_partitions
 
 log = logging.getLogger("starforge")
@@ -413,7 +414,7 @@ def run_incremental_load(spark: SparkSession, source_dir: str, root: str | None
                          fmt: str = "parquet") -> tuple[OrderWarehouse, list[BatchReport]]:
     """Take every landed batch of the order feed through the four layers."""
     wh = OrderWarehouse(spark, root or new_run_folder(spark, "orders"))
-    feed = read_feed(spark, source_dir, "order_feed", fmt)
+    feed = read_order_landings(spark, source_dir, fmt)
     return wh, wh.run(feed)
 
 

@@ -108,3 +108,21 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parqu
     else:
         raise ValueError(f"unsupported feed format {fmt!r}")
     return cast_positional(raw, schema)
+
+
+def read_order_landings(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The order feed with its landing columns.
+
+    A Parquet feed carries ``source_file`` and ``landed_at``.  Header CSV
+    landing files (``<source_dir>/order_feed.csv``, a file or a folder) hold
+    only the order columns, bound by position; the landing columns then come
+    from each file's path and modification time.
+    """
+    if fmt != "csv":
+        return read_feed(spark, source_dir, "order_feed", fmt)
+    schema = feed_schema("order_feed")
+    business = T.StructType(schema.fields[:len(ORDER_COLUMNS)])
+    raw = read_csv_raw(spark, feed_path(source_dir, "order_feed", "csv"), business.fieldNames())
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in business.fields],
+                      F.col("_metadata.file_path").alias("source_file"),
+                      F.col("_metadata.file_modification_time").alias("landed_at"))

@@ -1,5 +1,6 @@
 """Bronze loads from header CSV files equal loads from Parquet (an exact round trip)."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -40,3 +41,33 @@ def test_unreadable_csv_values_become_null(spark):
                   key=lambda r: r["cst_key"])
     assert rows[0]["cst_id"] is None and rows[0]["cst_create_date"] is None
     assert rows[1]["cst_id"] == 7 and rows[1]["cst_firstname"] == " Ann "
+
+
+def test_csv_landing_files_load_by_arrival_month(spark):
+    from starforge.plans.orders.catchup import catch_up_load
+    from starforge.plans.orders.load import run_incremental_load
+    from starforge.sources import ORDER_COLUMNS
+
+    src = tempfile.mkdtemp(prefix="csv-landing-")
+    landing = os.path.join(src, "order_feed.csv")
+    os.makedirs(landing)
+    header = ",".join(ORDER_COLUMNS)
+    # Made-up order lines: two files landing in January, one in February with a late row.
+    files = [("orders_20240110_000.csv", "2024-01-09", 1, "2024-01-10"),
+             ("orders_20240120_000.csv", "2024-01-19", 2, "2024-01-20"),
+             ("orders_20240205_000.csv", "2024-01-15", 3, "2024-02-05")]
+    for name, order_date, order_id, landed in files:
+        path = os.path.join(landing, name)
+        with open(path, "w") as f:
+            f.write(header + "\n")
+            f.write(f"{order_id},{order_date},Std,C,US,X,S,10001,R,c,s,P1,1.5,2.5,1,10\n")
+        stamp = dt.datetime.fromisoformat(landed).replace(tzinfo=dt.timezone.utc).timestamp() + 3600
+        os.utime(path, (stamp, stamp))
+    wh, reports = run_incremental_load(spark, src, fmt="csv")
+    assert [(r.batch_month, r.bronze_rows) for r in reports] == \
+        [(dt.date(2024, 1, 1), 2), (dt.date(2024, 2, 1), 0)]
+    bronze = wh.bronze().collect()
+    assert sorted(r["OrderId"] for r in bronze) == [1, 2]
+    assert all(r["loaded_at"] is not None for r in bronze)
+    caught_up = catch_up_load(spark, src, fmt="csv")
+    assert caught_up.fact().count() == wh.fact().count() == 2
