@@ -9,9 +9,10 @@ aggregated with map-side combines.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import round_half_up, utc_date
@@ -459,12 +460,17 @@ def run_landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_order_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine invalid feed rows with their reason into a table and return that table."""
+    """Quarantine invalid feed rows with their reason into a table and return that table.
+
+    The rows per reason are counted while the quarantine table is written.
+    """
     store = TableStore(spark, new_run_folder(spark, "quarantine"), prefix="orders")
     store.ensure_databases(["quarantine"])
-    store.replace(order_feed_violations(read_feed(spark, source_dir, "order_feed")),
-                  "quarantine", "order_feed")
-    table = store.read("quarantine", "order_feed")
-    for r in table.groupBy("reason").count().collect():
-        log.info("quarantined %d rows: %s", r["count"], r["reason"])
-    return table
+    violations = order_feed_violations(read_feed(spark, source_dir, "order_feed"))
+    obs = Observation(f"quarantine-{uuid.uuid4().hex[:8]}")
+    names = [name for name, _ in validation_rules()]
+    counted = violations.observe(obs, *[F.count(F.when(F.col("reason") == n, 1)).alias(n) for n in names])
+    store.replace(counted, "quarantine", "order_feed")
+    for name in names:
+        log.info("quarantined %d rows: %s", obs.get[name], name)
+    return store.read("quarantine", "order_feed")
