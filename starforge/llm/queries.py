@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_bpe, quality_rules, secret_scan, sharding
+from starforge.llm import (byte_bpe, jaccard_join, quality_rules, secret_scan, sharding,
+                           vector_neighbors)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -48,6 +49,16 @@ def run_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def run_embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's number of near-equal ones (cosine 0.9 or more) and its group."""
+    return vector_neighbors.near_groups(table(spark, source_dir, "embeddings"))
+
+
+def run_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of copies: sets of four-word shingles that share 85 % or more."""
+    return jaccard_join.similar_documents(table(spark, source_dir, "documents"), words=4, percent=85)
+
+
 def run_quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's measurements, its broken rules as bits, and the verdict of the policy."""
     judged = quality_rules.measure_texts(table(spark, source_dir, "documents").select("doc_id", "text"))
