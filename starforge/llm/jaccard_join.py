@@ -5,9 +5,10 @@ One minus the Jaccard similarity is a metric.  Almost all documents are at dista
 pivots only among documents that can be close at all:
 
 1. Two sets as similar as the threshold share a shingle among the rarest few of
-   each (their prefix), whatever order defines rarity.  The documents that share
-   such a shingle form a region around one of them, the pivot, and a document on the
-   border of several regions is copied into each.
+   each (their prefix), whatever order defines rarity, and k more if the prefixes are
+   k longer.  Documents that share too few with any others are done.  Those that share a
+   prefix shingle form a region around one of them, the pivot, and a document on
+   the border of several regions is copied into each.
 2. Within a region, further pivots are chosen until every document is within the
    threshold's distance of one, and belongs to the nearest.  By the triangle inequality,
    a document linked to a member of another pivot's region lies within twice
@@ -25,16 +26,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.arrow_groups import runs
 from starforge.llm.blocks import deal_block_pairs
 from starforge.llm.components import smallest_members
+from starforge.llm.membership import likely_members
 from starforge.llm.shingles import factors, mix, segment_sums, shingle_sets, text_slices
 from starforge.llm.staging import Staging
 
 SKETCH_BITS = 18
+# How far prefixes are looked at beyond the first shingle that similar sets must share.
+EXTRA_PERCENT = 5
 BLOCK_ROWS = 2048
 
 
@@ -45,20 +49,27 @@ def digests(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def prefixes(shingles: np.ndarray, edges: np.ndarray, frequency: np.ndarray,
-             percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of each set that two similar sets can't both miss, and their owners."""
+             percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each set: positions among all shingles, owners, and ranks in the set.
+
+    Each set gives its prefix and EXTRA_PERCENT of its size more.
+    """
     shift = np.uint64(64 - SKETCH_BITS)
     rarity = (frequency[shingles >> shift] << np.uint64(32)) | (shingles & np.uint64(0xFFFFFFFF))
-    chosen, owners = [], []
-    for owner, (start, stop) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
-        size = stop - start
-        if size:
-            length = size + (-percent * size) // 100 + 1
-            chosen.append(start + np.argsort(rarity[start:stop], kind="stable")[:length])
-            owners.append(np.full(length, owner))
-    if not chosen:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return shingles[np.concatenate(chosen)], np.concatenate(owners)
+    chosen = [np.empty(0, np.int64)]
+    sizes = np.diff(edges)
+    lengths = np.where(sizes > 0, np.minimum(sizes, prefix_length(sizes, percent)
+                                             + EXTRA_PERCENT * sizes // 100), 0)
+    for start, stop, length in zip(edges[:-1].tolist(), edges[1:].tolist(), lengths.tolist()):
+        chosen.append(start + np.argsort(rarity[start:stop], kind="stable")[:length])
+    owners = np.repeat(np.arange(len(sizes)), lengths)
+    ranks = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.concatenate(chosen), owners, ranks
+
+
+def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a set can lack in a similar one, and one more."""
+    return sizes - (percent * sizes + 99) // 100 + 1
 
 
 class Region:
@@ -165,21 +176,36 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for _, _, content, edges in text_slices(batch.column(0)):
                 shingles, ends = shingle_sets(content, edges, words)
-                chosen, owners = prefixes(shingles, ends, shipped.value, percent)
+                chosen, owners, ranks = prefixes(shingles, ends, shipped.value, percent)
+                sizes = np.diff(ends)[owners]
+                # A similar set may be smaller, and so may be the number of shingles shared with it.
+                least = EXTRA_PERCENT * percent * sizes // 10_000 + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chosen.view(np.int64)), pa.array(digests(shingles, ends)[owners])],
-                    ["shingle", "digest"])
-
-    posted = staging.write(texts.select("text").mapInArrow(post, "shingle long, digest long"), "posted")
-    shared = (posted.groupBy("shingle").agg(F.min("digest").alias("region"), F.max("digest").alias("last"))
-              .where("region <> last").select("shingle", "region"))
-    regions = staging.write(posted.join(shared, "shingle").select("region", "digest").distinct(), "regions")
+                    [pa.array(shingles[chosen].view(np.int64)), pa.array(digests(shingles, ends)[owners]),
+                     pa.array(np.where(ranks < prefix_length(sizes, percent), least, -least)
+                              .astype(np.int32))], ["shingle", "digest", "least"])
+
+    posted = staging.write(texts.select("text").mapInArrow(
+        post, "shingle long, digest long, least int"), "posted")
+    shared = staging.write(
+        posted.groupBy("shingle").agg(F.min("digest").alias("region"), F.max("digest").alias("last"))
+        .where("region <> last").select("shingle", "region"), "shared")
+    hits = staging.write(likely_members(posted, "shingle", shared).join(shared, "shingle").distinct(),
+                         "hits")
     staging.drop("posted")
+    close = (hits.groupBy("digest").agg(F.count("*").alias("hits"), F.max(F.abs("least")).alias("least"))
+             .where("hits >= least").select("digest"))
+    regions = hits.where("least > 0").join(close, "digest").select("region", "digest").distinct()
 
     documents = signed.where(F.col("digest").isNotNull())
-    first = documents.groupBy("digest").agg(F.min("id").alias("id"))
-    wanted = regions.join(first, "digest").select("region", "id")
-    held = deal_block_pairs(wanted, regions.groupBy("region").count(), ["region"], "id", block_rows)
+    first = documents.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+    # The nearest in size stand next to a document; if they differ too much, so do all others.
+    by_size = Window.partitionBy("region").orderBy("size", "id")
+    in_reach = ((100 * F.lag("size").over(by_size) >= percent * F.col("size"))
+                | (100 * F.col("size") >= percent * F.lead("size").over(by_size)))
+    wanted = staging.write(regions.join(first, "digest").withColumn("in_reach", in_reach)
+                           .where("in_reach").select("region", "id"), "wanted")
+    held = deal_block_pairs(wanted, wanted.groupBy("region").count(), ["region"], "id", block_rows)
     order = ["region", "low", "high"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +220,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(joined)), ids.take(pa.array(groups[joined]))], ["a", "b"])
 
-    links = (texts.join(held.select(*order, "id"), "id").select(*order, "id", "text")
+    links = (likely_members(texts, "id", wanted).join(held.select(*order, "id"), "id").select(*order, "id", "text")
              .repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long"))
     groups = smallest_members(links, staging)
     named = (first.join(groups, "id", "left")
