@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (byte_bpe, jaccard_join, quality_rules, secret_scan, sharding,
-                           vector_neighbors)
+from starforge.llm import (byte_bpe, jaccard_join, language_id, license_scan, packing, quality_rules,
+                           secret_scan, sharding, token_counts, vector_neighbors)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,6 +40,30 @@ def run_document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.lit(None).cast("int").alias("grown_shard"), "row_number")
 
 
+def run_packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, source_dir, "documents"))
+
+
+def run_page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's language from its text, markup, address and host; the model learns from documents."""
+    model = language_id.fit_languages(table(spark, source_dir, "documents"))
+    return language_id.identify_languages(
+        table(spark, source_dir, "pages"), model, "page_id", language_id.page_text(F.col("html")),
+        F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1),
+        F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([\w-]+)", 1))
+
+
+def run_license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.find_licenses(table(spark, source_dir, "documents"))
+
+
+def run_unigram_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words and tokens under a unigram vocabulary."""
+    return token_counts.unigram_token_counts(table(spark, source_dir, "documents"))
+
+
 def run_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and the bytes."""
     encoded = byte_bpe.encode_texts(table(spark, source_dir, "documents"))

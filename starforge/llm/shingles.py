@@ -32,7 +32,7 @@ def factors(count: int) -> np.ndarray:
     return mix(steps) | np.uint64(1)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, text edges) of consecutive slices; NULL is an empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -42,27 +42,41 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     content = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(edges, edges[start] + SLICE_BYTES, "right")) - 1
+        stop = int(np.searchsorted(edges, edges[start] + size, "right")) - 1
         stop = min(max(stop, start + 1), len(texts))
         yield start, stop, content[edges[start]:edges[stop]], edges[start:stop + 1] - edges[start]
         start = stop
 
 
-def word_hashes(content: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, and the number of words before each text edge."""
+def _openings(content: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes lie in words (one more place at the end), and where words start."""
     inside = np.zeros(len(content) + 1, bool)
     inside[:-1] = ~_SPACE[content]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     opens[edges[:-1]] = inside[edges[:-1]]
-    starts = np.flatnonzero(opens)
+    return inside, np.flatnonzero(opens)
+
+
+def word_starts(content: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and length in bytes of every word of a slice."""
+    inside, starts = _openings(content, edges)
+    letters = np.concatenate([[0], np.cumsum(inside)])
+    return starts, letters[np.append(starts[1:], len(content))] - letters[starts]
+
+
+def word_hashes(content: np.ndarray, edges: np.ndarray,
+                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, and the number of words before each text edge."""
+    inside, starts = _openings(content, edges)
     before = np.searchsorted(starts, edges)
     if not len(starts):
         return np.empty(0, np.uint64), before
     letters = np.flatnonzero(inside)
     first = np.searchsorted(letters, starts)
     place = np.arange(len(letters)) - np.repeat(first, np.diff([*first, len(letters)]))
-    weighted = (_LOWER[content[letters]] + np.uint64(1)) * factors(int(place.max()) + 1)[place]
+    values = _LOWER[content[letters]] if lower else content[letters].astype(np.uint64)
+    weighted = (values + np.uint64(1)) * factors(int(place.max()) + 1)[place]
     return mix(np.add.reduceat(weighted, first)), before
 
 
