@@ -9,8 +9,9 @@ The posterior of a language is proportional to the product of
   that by the share in the whole table.
 
 The shares are counted over all rows with grouped aggregations, from what the texts alone
-say.  A text that none of the models explains better than evenly spread bytes,
-or that has no letters, is of no language ("und").
+say.  "No language" ("und") competes as evenly spread bytes with a small prior, so a text
+is left without a language only if no model explains it and its declaration doesn't outweigh that.
+A text without letters says nothing, and the other evidence decides.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ DECLARED_RIGHT = 0.9
 # How many texts the prior one level up counts for.
 SMOOTHING = 20.0
 UNKNOWN = "und"
+UNKNOWN_PRIOR = 0.01
 
 
 def _cells(content: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -82,7 +84,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     for k, lang in enumerate(languages):
         own = counted[counted["lang"] == lang]
         table[own["cell"].to_numpy(), k] += own["count"].to_numpy()
-    return languages, np.log(table / table.sum(axis=0) * CELLS)
+    likelihoods = np.log(table / table.sum(axis=0) * CELLS)
+    likelihoods[_cells(np.full(3, 32, np.uint8), np.array([0, 3]))] = 0  # blanks between words
+    return languages, likelihoods
 
 
 def _blend(own: Column, total: Column, above: Column) -> Column:
@@ -153,7 +157,8 @@ def identify_languages(df: DataFrame, model: tuple[list[str], np.ndarray], id_co
         "evidence", F.transform(F.sequence(F.lit(0), F.lit(len(languages) - 1)), evidence))
     top = F.array_max("evidence")
     weight = F.aggregate("evidence", F.lit(0.0), lambda a, e: a + F.exp(e - F.array_max("evidence")))
-    decided = F.col("text_lang") != UNKNOWN
+    against = F.when(F.array_contains(names, F.col("declared")), 1 - DECLARED_RIGHT).otherwise(1.0)
+    decided = top >= F.log(UNKNOWN_PRIOR * against)
     return weighed.select(
         F.col("id").alias(id_col),
         F.when(decided, F.element_at(names, F.array_position("evidence", top).cast("int")))
