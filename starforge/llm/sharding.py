@@ -41,26 +41,33 @@ def feistel(number: Column, side: int, seed: int) -> Column:
 def walk_steps(spark: SparkSession, rows: int, side: int, seed: int) -> int:
     """The longest walk from a number outside 0 to rows-1 back inside.
 
-    Only the numbers from ``rows`` to side*side-1 are looked at, at most twice the side.
+    Only the numbers from ``rows`` to side*side-1 are looked at, at most twice the side.  One that
+    comes back to itself lies on a cycle that no row enters.
     """
+    def over(walk: Column) -> Column:
+        return (walk["at"] < rows) | ((walk["steps"] > 0) & (walk["at"] == F.col("id")))
+
     tries = 16
     while True:
         walked = F.aggregate(
             F.sequence(F.lit(1), F.lit(tries)),
             F.struct(F.col("id").alias("at"), F.lit(0).cast("long").alias("steps")),
-            lambda walk, _: F.when(walk["at"] < rows, walk).otherwise(
+            lambda walk, _: F.when(over(walk), walk).otherwise(
                 F.struct(feistel(walk["at"], side, seed).alias("at"),
                          (walk["steps"] + 1).alias("steps"))))
-        longest, inside = (spark.range(rows, side * side).select(walked.alias("walk"))
-                           .agg(F.max("walk.steps"), F.bool_and(F.col("walk.at") < rows)).first())
-        if inside is not False:
+        walks = spark.range(rows, side * side).select("id", walked.alias("walk"))
+        longest, ended = walks.agg(F.max(F.when(F.col("walk.at") < rows, F.col("walk.steps"))),
+                                   F.bool_and(over(F.col("walk")))).first()
+        if ended is not False:
             return int(longest or 0)
         tries *= 2
 
 
 def permuted(spark: SparkSession, number: Column, rows: int, seed: int) -> Column:
     """The position of row ``number`` (0 to rows-1) in the shuffle of ``rows`` rows."""
-    side = max(1, math.isqrt(max(rows, 1) - 1) + 1)
+    if not rows:
+        return number
+    side = math.isqrt(rows - 1) + 1
     steps = walk_steps(spark, rows, side, seed)
     first = feistel(number, side, seed)
     if not steps:
