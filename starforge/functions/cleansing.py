@@ -131,10 +131,14 @@ def net_amount(price: Column | str, qty: Column | str, discount_pct: Column | st
 
 
 def parse_grouped_number(c: Column | str) -> Column:
-    """Text with thousands separators as a DOUBLE; empty or unreadable text gives NULL."""
+    """Decimal text with thousands separators as a DOUBLE; any other text gives NULL.
+
+    A cast alone would also read names of special values, type suffixes and hexadecimal.
+    """
     cleaned = F.regexp_replace(F.replace(_col(c).cast("string"), F.lit(","), F.lit("")),
                                r"^\s+|\s+$", "")
-    return F.when(cleaned != "", cleaned.try_cast("double"))
+    return F.when(cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                  cleaned.try_cast("double"))
 
 
 def ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:

@@ -156,3 +156,10 @@ def test_emissions_ingest_counts_unreadable_rows(spark, tmp_path):
     assert (n, failed) == (3, 1)
     assert sorted((r["population_value"], r["emissions_value"]) for r in table.collect()
                   if r["population_value"] is not None) == [(1000.0, 2500.5)]
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["NaN", "Infinity", "12d", "7f", "0x1p3", "", None, "1,234.5", " -7 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [r[0] for r in df.select(parse_grouped_number("t")).collect()]
+    assert found == [None] * 7 + [1234.5, -7.0]
