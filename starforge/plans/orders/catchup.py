@@ -20,7 +20,7 @@ same four tables directly:
   batch: an equi-join on the product id plus the version's batch interval.
 
 The tables are written in the batch runner's layout (partitioned by
-``batch_month``, every partition committed), so scheduled loads continue
+batch clock, every partition committed), so scheduled loads continue
 from where the catch-up stopped.
 """
 
@@ -36,8 +36,8 @@ from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import bounded_broadcast, matchable_salt, null_key_salt
 from starforge.operators.keys import number_rows
 from starforge.operators.scd2 import OPEN_END
-from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehouse, feed_batches,
-                                         landing_month)
+from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, LOAD_COLUMN, OrderWarehouse,
+                                         feed_batches, landing_month)
 from starforge.session import new_run_folder
 from starforge.sources import ORDER_COLUMNS
 from starforge.sources.feeds import read_order_landings
@@ -49,7 +49,7 @@ _VERSION = "struct<m:date,c:string,s:string>"
 def _batch_clock(batches) -> tuple[F.Column, F.Column]:
     """Literal maps batch month -> clock (epoch micros) and -> clock date (UTC)."""
     now_map = F.create_map(*[x for b in batches
-                             for x in (F.lit(b.month), F.lit(int(b.now.timestamp() * 1_000_000)))])
+                             for x in (F.lit(b.month), F.lit(b.landed_until))])
     day_map = F.create_map(*[x for b in batches
                              for x in (F.lit(b.month), F.lit(b.now.astimezone(timezone.utc).date()))])
     return now_map, day_map
@@ -142,8 +142,12 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
         F.col("OrderId").cast("string").alias("OrderId"), "OrderDate",
         F.col("PostalCode").cast("string").alias("PostalCode"),
         *[c for c in FACT_COLUMNS[3:-1]], "Product_SK", "batch_month")
-    return {"bronze": bronze, "silver": silver, "dim": dim.select(*DIM_COLUMNS), "fact": fact,
-            "last_month": batches[-1].month}
+    def by_clock(table: DataFrame) -> DataFrame:
+        clock = F.element_at(now_map, F.col("batch_month"))
+        return table.withColumn(LOAD_COLUMN, clock).drop("batch_month")
+
+    return {"bronze": by_clock(bronze), "silver": by_clock(silver), "fact": by_clock(fact),
+            "dim": dim.select(*DIM_COLUMNS), "last_batch": batches[-1]}
 
 
 def catch_up_load(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -153,9 +157,8 @@ def catch_up_load(spark: SparkSession, source_dir: str, root: str | None = None,
     tables = catch_up_tables(read_order_landings(spark, source_dir, fmt))
     for step in ("bronze", "silver", "fact"):
         path = f"{root}/{OrderWarehouse.TABLES[step]}"
-        tables[step].write.mode("overwrite").partitionBy("batch_month").parquet(path)
-        mark_committed(spark, path, "batch_month")
-    last = tables["last_month"].isoformat()
+        tables[step].write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(path)
+        mark_committed(spark, path, LOAD_COLUMN)
     tables["dim"].write.mode("overwrite").parquet(
-        f"{root}/{OrderWarehouse.TABLES['dim']}/batch_month={last}")
+        f"{root}/{OrderWarehouse.TABLES['dim']}/{LOAD_COLUMN}={tables['last_batch'].landed_until}")
     return OrderWarehouse(spark, root)

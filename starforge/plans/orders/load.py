@@ -1,8 +1,9 @@
 """Incremental load of the order feed: bronze -> silver -> type-2 product dimension -> fact.
 
-The feed lands as files; the rows that landed in one UTC calendar month form
-a batch, processed oldest first with the batch's clock (its latest landing
-time).  Each layer appends only rows dated strictly after its own high-water
+The feed lands as files.  A run takes what has landed since the last one; the
+rows that landed in one UTC calendar month form a batch, processed oldest first
+with the batch's clock (its latest landing time), so a month that is still
+landing is loaded in as many batches as there are runs.  Each layer appends only rows dated strictly after its own high-water
 mark, the latest order date it already holds:
 
 * bronze keeps the feed's columns plus ``loaded_at``;
@@ -14,11 +15,12 @@ mark, the latest order date it already holds:
 The dimension and the fact select rows with the fact table's mark, and the
 fact is written last, so its mark moves last.
 
-Storage: every table is partitioned by ``batch_month``.  A step writes its
-batch's partition in one job, replacing any leftover of an interrupted
-attempt; the partition's commit marker records that the step finished.  A
-rerun skips finished steps, so replaying a finished batch changes nothing and
-a stopped run resumes where it stopped.
+Storage: every table is partitioned by ``landed_until``, the batch's clock in
+microseconds since 1970.  A step writes its batch's partition in one job,
+replacing any leftover of an interrupted attempt; the partition's commit marker
+records that the step took everything landed until then.  A rerun skips finished
+steps, so replaying a finished batch changes nothing and a stopped run resumes
+where it stopped.
 The dimension is stored as one complete version per batch (with a ``change``
 column saying what the batch did to each row); readers take the latest
 finished version.  Marks are read from the tables themselves once per run and
@@ -59,6 +61,8 @@ FACT_COLUMNS = ("OrderId", "OrderDate", "PostalCode", "ShipMode", "Segment", "Co
                 "State", "Region", "CostPrice", "ListPrice", "Quantity", "DiscountPercent",
                 "Total_Sales", "Final_Price", "Product_SK")
 TRACKED = ("Category", "SubCategory")
+LOAD_COLUMN = "landed_until"
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ORDER_DDL = FEED_SCHEMAS["order_feed"].rsplit(", source_file", 1)[0]
 # Stored layouts, given to readers so that no schema has to be inferred from files.
 TABLE_SCHEMAS = {
@@ -82,10 +86,15 @@ class Batch:
     def today(self) -> date:
         return self.now.astimezone(timezone.utc).date()
 
-    def bounds(self) -> tuple[datetime, datetime]:
-        start = datetime(self.month.year, self.month.month, 1, tzinfo=timezone.utc)
-        nxt = (start + timedelta(days=32)).replace(day=1)
-        return start, nxt
+    @property
+    def landed_until(self) -> int:
+        """The clock in microseconds since 1970, which names the batch's partitions."""
+        return (self.now - EPOCH) // timedelta(microseconds=1)
+
+
+def batch_until(landed_until: int) -> Batch:
+    now = EPOCH + timedelta(microseconds=landed_until)
+    return Batch(now.date().replace(day=1), now)
 
 
 def landing_month(landed_at) -> F.Column:
@@ -96,13 +105,21 @@ def feed_batches(feed: DataFrame) -> list[Batch]:
     """The feed's landing months, oldest first, each with its clock (one row per month)."""
     rows = (feed.groupBy(landing_month("landed_at").alias("m"))
             .agg(F.max(F.unix_micros("landed_at")).alias("now")).collect())
-    return sorted((Batch(r["m"], datetime.fromtimestamp(r["now"] / 1e6, tz=timezone.utc))
-                   for r in rows if r["m"] is not None), key=lambda b: b.month)
+    return sorted((batch_until(r["now"]) for r in rows if r["m"] is not None), key=lambda b: b.now)
+
 
+def landed_after(feed: DataFrame, landed_until: int | None) -> DataFrame:
+    """Rows that landed after an earlier load's clock; all rows if there was none."""
+    if landed_until is None:
+        return feed
+    return feed.where(F.col("landed_at") > utc_instant(batch_until(landed_until).now))
 
-def batch_rows(feed: DataFrame, batch: Batch) -> DataFrame:
-    start, end = batch.bounds()
-    return feed.where((F.col("landed_at") >= utc_instant(start)) & (F.col("landed_at") < utc_instant(end)))
+
+def batch_rows(feed: DataFrame, batch: Batch, loaded_until: int | None = None) -> DataFrame:
+    """The rows of the batch's month that landed by its clock and after the last load's."""
+    start = datetime(batch.month.year, batch.month.month, 1, tzinfo=timezone.utc)
+    return landed_after(feed, loaded_until).where(
+        (F.col("landed_at") >= utc_instant(start)) & (F.col("landed_at") <= utc_instant(batch.now)))
 
 
 def after_mark(df: DataFrame, mark: date | None) -> DataFrame:
@@ -125,8 +142,8 @@ class BatchReport:
 class OrderWarehouse:
     """The four incremental tables under one root.
 
-    A step for a batch is finished when its ``batch_month`` partition has a
-    commit marker; marks, the largest surrogate key and the dimension size are
+    A step for a batch is finished when it has a committed partition with the
+    batch's clock or a later one; marks, the largest surrogate key and the dimension size are
     read from the tables once per run and then carried forward from what each
     write observed.
     """
@@ -137,8 +154,8 @@ class OrderWarehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._done = {step: {date.fromisoformat(v) for v in
-                             committed_partitions(spark, self.path(table), "batch_month")}
+        self._done = {step: {int(v) for v in
+                             committed_partitions(spark, self.path(table), LOAD_COLUMN)}
                       for step, table in self.TABLES.items()}
         self._marks: dict[str, date | None] = {}
         self._dim_stats: tuple[int, int] | None = None
@@ -148,45 +165,45 @@ class OrderWarehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def done(self, step: str, month: date) -> bool:
-        with self._lock:
-            return month in self._done[step]
+    def done(self, step: str, batch: Batch) -> bool:
+        last = self.last_done(step)
+        return last is not None and batch.landed_until <= last
 
-    def last_done(self, step: str) -> date | None:
+    def last_done(self, step: str) -> int | None:
         with self._lock:
-            return max(self._done[step]) if self._done[step] else None
+            return max(self._done[step], default=None)
 
-    def done_months(self, step: str) -> list[date]:
+    def done_loads(self, step: str) -> list[int]:
         with self._lock:
             return sorted(self._done[step])
 
     def _read(self, table: str) -> DataFrame | None:
         step = self._step_of(table)
-        if not self.done_months(step):
+        if not self.done_loads(step):
             return None
         return self.spark.read.schema(TABLE_SCHEMAS[step]).parquet(self.path(table))
 
     def _step_of(self, table: str) -> str:
         return next(step for step, t in self.TABLES.items() if t == table)
 
-    def _write_partition(self, df: DataFrame, step: str, month: date, counters: dict) -> dict:
-        obs = Observation(f"{step}-{month}-{uuid.uuid4().hex[:8]}")
+    def _write_partition(self, df: DataFrame, step: str, batch: Batch, counters: dict) -> dict:
+        obs = Observation(f"{step}-{batch.month}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, *[c.alias(n) for n, c in counters.items()])
-        target = f"{self.path(self.TABLES[step])}/batch_month={month.isoformat()}"
+        target = f"{self.path(self.TABLES[step])}/{LOAD_COLUMN}={batch.landed_until}"
         observed.write.mode("overwrite").parquet(target)
         with self._lock:
-            self._done[step].add(month)
+            self._done[step].add(batch.landed_until)
         return dict(obs.get)
 
-    def _partitions(self, step: str, after: date | None, upto: date) -> DataFrame | None:
+    def _partitions(self, step: str, after: int | None, upto: int) -> DataFrame | None:
         """Committed partitions in ``(after, upto]``, read by path (no listing of the whole table)."""
-        months = [m for m in self.done_months(step) if m <= upto and (after is None or m > after)]
-        if not months:
+        loads = [u for u in self.done_loads(step) if u <= upto and (after is None or u > after)]
+        if not loads:
             return None
         base = self.path(self.TABLES[step])
-        paths = [f"{base}/batch_month={m.isoformat()}" for m in months]
+        paths = [f"{base}/{LOAD_COLUMN}={u}" for u in loads]
         return (self.spark.read.schema(TABLE_SCHEMAS[step]).option("basePath", base)
-                .parquet(*paths).drop("batch_month"))
+                .parquet(*paths).drop(LOAD_COLUMN))
 
     def mark(self, step: str) -> date | None:
         """The step's table's latest order date (read once per run, then carried forward).
@@ -197,8 +214,8 @@ class OrderWarehouse:
         """
         if step not in self._marks:
             value = None
-            for month in reversed(self.done_months(step)):
-                part = self._partitions(step, month - timedelta(days=1), month)
+            for load in reversed(self.done_loads(step)):
+                part = self._partitions(step, load - 1, load)
                 value = part.agg(F.max("OrderDate")).first()[0]
                 if value is not None:
                     break
@@ -225,21 +242,22 @@ class OrderWarehouse:
         if last is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
         version = self.spark.read.schema(TABLE_SCHEMAS["dim"]).parquet(
-            f"{self.path(self.TABLES['dim'])}/batch_month={last.isoformat()}")
+            f"{self.path(self.TABLES['dim'])}/{LOAD_COLUMN}={last}")
         return version.select(*DIM_COLUMNS)
 
     def with_batches(self, step: str) -> DataFrame:
-        """A published table with its ``batch_month`` partition column."""
-        df = self._read(self.TABLES[step])
-        if df is None:
-            raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
-        return df.where(F.col("batch_month").isin(self.done_months(step)))
+        """A published table with the landing month of each row's batch, ``batch_month``."""
+        month = landing_month(F.timestamp_micros(LOAD_COLUMN))
+        return self._finished(step).withColumn("batch_month", month).drop(LOAD_COLUMN)
 
     def _published(self, step: str) -> DataFrame:
+        return self._finished(step).drop(LOAD_COLUMN)
+
+    def _finished(self, step: str) -> DataFrame:
         df = self._read(self.TABLES[step])
         if df is None:
             raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
-        return df.where(F.col("batch_month").isin(self.done_months(step))).drop("batch_month")
+        return df.where(F.col(LOAD_COLUMN).isin(self.done_loads(step)))
 
     def _dimension_stats(self) -> tuple[int, int]:
         """(largest surrogate key, number of current rows) of the latest dimension version."""
@@ -250,21 +268,21 @@ class OrderWarehouse:
 
     # ---- steps
     def load_bronze(self, feed: DataFrame, batch: Batch) -> int:
-        if self.done("bronze", batch.month):
+        if self.done("bronze", batch):
             return 0
         mark = self.mark("bronze")
-        new = after_mark(batch_rows(feed, batch), mark).select(
+        new = after_mark(batch_rows(feed, batch, self.last_done("bronze")), mark).select(
             *ORDER_COLUMNS, utc_instant(batch.now).alias("loaded_at"))
-        got = self._write_partition(new, "bronze", batch.month,
+        got = self._write_partition(new, "bronze", batch,
                                     {"rows": F.count(F.lit(1)), "max": F.max("OrderDate")})
         self._advance_mark("bronze", got["max"])
         return int(got["rows"])
 
     def load_silver(self, batch: Batch) -> int:
-        if self.done("silver", batch.month):
+        if self.done("silver", batch):
             return 0
         mark = self.mark("silver")
-        bronze = self._partitions("bronze", self.last_done("silver"), batch.month)
+        bronze = self._partitions("bronze", self.last_done("silver"), batch.landed_until)
         if bronze is None:
             return 0
         new = after_mark(bronze, mark).select(
@@ -272,19 +290,19 @@ class OrderWarehouse:
             gross_amount("ListPrice", "Quantity").alias("Total_Sales"),
             net_amount("ListPrice", "Quantity", "DiscountPercent").alias("Final_Price"),
             utc_instant(batch.now).alias("processed_date"))
-        got = self._write_partition(new, "silver", batch.month,
+        got = self._write_partition(new, "silver", batch,
                                     {"rows": F.count(F.lit(1)), "max": F.max("OrderDate")})
         self._advance_mark("silver", got["max"])
         return int(got["rows"])
 
     def _new_for_fact(self, batch: Batch) -> DataFrame | None:
-        silver = self._partitions("silver", self.last_done("fact"), batch.month)
+        silver = self._partitions("silver", self.last_done("fact"), batch.landed_until)
         if silver is None:
             return None
         return after_mark(silver, self.mark("fact"))
 
     def load_dimension(self, batch: Batch) -> tuple[int, int]:
-        if self.done("dim", batch.month):
+        if self.done("dim", batch):
             return 0, 0
         new = self._new_for_fact(batch)
         if new is None:
@@ -297,7 +315,7 @@ class OrderWarehouse:
         nxt = scd2_apply(self.dimension(), staged, "ProductId", TRACKED, batch.now, batch.today,
                          max_key=max_key)
         got = self._write_partition(
-            nxt, "dim", batch.month,
+            nxt, "dim", batch,
             {"expired": F.count(F.when(F.col("change") == "expired", 1)),
              "inserted": F.count(F.when(F.col("change") == "inserted", 1)),
              "max_key": F.max("Product_SK"),
@@ -306,7 +324,7 @@ class OrderWarehouse:
         return int(got["expired"]), int(got["inserted"])
 
     def load_fact(self, batch: Batch) -> int:
-        if self.done("fact", batch.month):
+        if self.done("fact", batch):
             return 0
         new = self._new_for_fact(batch)
         if new is None:
@@ -320,7 +338,7 @@ class OrderWarehouse:
             F.col("PostalCode").cast("string").alias("PostalCode"),
             "ShipMode", "Segment", "Country", "City", "State", "Region", "CostPrice", "ListPrice",
             "Quantity", "DiscountPercent", "Total_Sales", "Final_Price", "Product_SK")
-        got = self._write_partition(out, "fact", batch.month,
+        got = self._write_partition(out, "fact", batch,
                                     {"rows": F.count(F.lit(1)), "max": F.max("OrderDate")})
         self._advance_mark("fact", got["max"])
         return int(got["rows"])
@@ -336,9 +354,15 @@ class OrderWarehouse:
                  report.dim_inserted, report.fact_rows)
         return report
 
+    def pending(self, feed: DataFrame) -> list[Batch]:
+        """Batches that a stopped run left unfinished, then those of what has landed since."""
+        finished = self.last_done("fact")
+        unfinished = [batch_until(u) for u in self.done_loads("bronze") if finished is None or u > finished]
+        return unfinished + feed_batches(landed_after(feed, self.last_done("bronze")))
+
     def run(self, feed: DataFrame, batches: list[Batch] | None = None,
             pipelined: bool = True) -> list[BatchReport]:
-        """Load ``batches`` (default: every landed month), oldest first.
+        """Load ``batches`` (default: all that is pending), oldest first.
 
         With ``pipelined`` the layers overlap: bronze may load later months
         while silver, the dimension and the fact work on earlier ones.  Every
@@ -347,7 +371,7 @@ class OrderWarehouse:
         reading only its own mark and its predecessor's committed partitions,
         so the tables are the same as when batches run one after another.
         """
-        batches = batches if batches is not None else feed_batches(feed)
+        batches = batches if batches is not None else self.pending(feed)
         if not pipelined:
             return [self.run_batch(feed, b) for b in batches]
         reports = [BatchReport(b.month) for b in batches]
@@ -405,9 +429,12 @@ REPORT_SCHEMA = ("batch_month DATE, bronze_rows BIGINT, silver_rows BIGINT, dim_
 
 
 def report_frame(spark: SparkSession, reports: list[BatchReport]) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.batch_month, r.bronze_rows, r.silver_rows, r.dim_expired, r.dim_inserted, r.fact_rows)
-         for r in reports], REPORT_SCHEMA)
+    """One row per landing month, adding up the batches it was loaded in."""
+    months: dict[date, list[int]] = {}
+    for r in reports:
+        added = (r.bronze_rows, r.silver_rows, r.dim_expired, r.dim_inserted, r.fact_rows)
+        months[r.batch_month] = [a + b for a, b in zip(months.get(r.batch_month, [0] * 5), added)]
+    return spark.createDataFrame([(month, *counts) for month, counts in months.items()], REPORT_SCHEMA)
 
 
 def run_incremental_load(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -416,5 +443,3 @@ def run_incremental_load(spark: SparkSession, source_dir: str, root: str | None
     wh = OrderWarehouse(spark, root or new_run_folder(spark, "orders"))
     feed = read_order_landings(spark, source_dir, fmt)
     return wh, wh.run(feed)
-
-

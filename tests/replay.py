@@ -15,14 +15,17 @@ def _desc_nulls_last(v):
     return (0, v) if v is not None else (1, 0)
 
 
-def replay(feed: pd.DataFrame) -> tuple[list[dict], list[tuple]]:
-    """Final dimension rows and (OrderId, Product_SK) of every fact row, batch by batch."""
+def replay(feed: pd.DataFrame, loads: tuple = ()) -> tuple[list[dict], list[tuple]]:
+    """Final dimension rows and (OrderId, Product_SK) of every fact row, batch by batch.
+
+    ``loads`` are the times of loads before the last one; a month they cut is several batches.
+    """
     rows = [{k: _none(v) for k, v in r.items()} for r in feed.to_dict("records")]
     for r in rows:
         ts = pd.Timestamp(r["landed_at"])
         ts = ts.tz_convert("UTC") if ts.tzinfo else ts.tz_localize("UTC")
         r["_ts"] = ts
-        r["_month"] = dt.date(ts.year, ts.month, 1)
+        r["_month"] = (dt.date(ts.year, ts.month, 1), sum(ts > load for load in loads))
         if r["OrderDate"] is not None and not isinstance(r["OrderDate"], dt.date):
             r["OrderDate"] = pd.Timestamp(r["OrderDate"]).date()
     months = sorted({r["_month"] for r in rows})

@@ -4,11 +4,13 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.plans.orders.catchup import catch_up_load
-from starforge.plans.orders.load import Batch, OrderWarehouse, run_incremental_load
+from starforge.plans.orders.load import Batch, OrderWarehouse, report_frame, run_incremental_load
 from starforge.plans.orders.reports import scd2_integrity_check
 from starforge.session import new_run_folder
+from starforge.sources import read_feed
 from tests.conftest import data_dir
 from tests.replay import replay
 
@@ -125,6 +127,32 @@ def test_stopped_run_resumes_to_same_tables(spark):
     assert all(r.bronze_rows == r.silver_rows == r.fact_rows == r.dim_inserted == 0 for r in again)
 
 
+def test_month_loaded_before_and_after_its_end(spark):
+    src = data_dir("sf0.001")
+    rows = pd.read_parquet(f"{src}/order_feed.parquet")
+    landed = pd.to_datetime(rows["landed_at"], utc=True)
+    third = sorted(landed.dt.strftime("%Y-%m").unique())[2]
+    end = pd.Timestamp(f"{third}-01", tz="UTC") + pd.DateOffset(months=2)
+    middle = landed[landed < pd.Timestamp(f"{third}-16", tz="UTC")].max()
+    dim, facts = replay(rows[landed < end], loads=(middle,))
+
+    feed = read_feed(spark, src, "order_feed").where(F.col("landed_at") < F.lit(end.to_pydatetime()))
+    root = new_run_folder(spark, "two-loads")
+    first = OrderWarehouse(spark, root).run(feed.where(F.col("landed_at") <= F.lit(middle.to_pydatetime())))
+    second = OrderWarehouse(spark, root).run(feed)
+    assert first[-1].batch_month == second[0].batch_month and second[0].bronze_rows > 0
+    wh = OrderWarehouse(spark, root)
+    assert _dim_rows(wh.dimension()) == sorted(
+        (d["Product_SK"], d["ProductId"], d["Category"], d["SubCategory"], d["is_current"],
+         d["start_date"], d["end_date"]) for d in dim)
+    order = lambda t: (t[0] or "", t[1] or 0)
+    assert sorted(((r["OrderId"], r["Product_SK"]) for r in wh.fact().collect()), key=order) == \
+        sorted(facts, key=order)
+    assert wh.bronze().count() == wh.silver().count() == len(facts)
+    assert wh.run(feed) == []
+    assert report_frame(spark, first + second).count() == 4
+
+
 def test_pipeline_keeps_order_and_stops_on_failure():
     from starforge.plans.orders.load import _run_pipeline
 
