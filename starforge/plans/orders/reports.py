@@ -25,7 +25,7 @@ from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehou
                                          landing_month, report_frame, run_incremental_load)
 from starforge.session import new_run_folder
 from starforge.sources import TableStore, read_feed
-from starforge.sources.tables import path_exists
+from starforge.sources.derived import DerivedTables
 
 log = logging.getLogger("starforge")
 
@@ -55,7 +55,7 @@ def facts_for_product_key(fact: DataFrame, key_text: str) -> DataFrame:
 
 def trace_products(dim: DataFrame, product_ids: list[str]) -> DataFrame:
     """Every version of the listed products, oldest first, to trace their history."""
-    return dim.where(F.col("ProductId").isin(product_ids)).orderBy("ProductId", "Product_SK")
+    return dim.where(F.col("ProductId").isin(product_ids)).orderBy("Product_SK")
 
 
 def product_versions_by_attribute(dim: DataFrame, category: str, subcategory: str) -> DataFrame:
@@ -275,19 +275,16 @@ def orders_skipped_by_mark(feed: DataFrame, bronze_with_batches: DataFrame) -> D
 
 # ---------------------------------------------------------------- runnable jobs
 
-_LOADED: dict[tuple[str, str], OrderWarehouse] = {}
+_LOADED: DerivedTables[OrderWarehouse] = DerivedTables(["order_feed"])
 
 
 def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
-    """The order tables after every landed batch, loaded once per session and source folder.
+    """The order tables after every landed batch, loaded once per session until the feed changes.
 
     The catch-up load writes the same tables as running the batches one by
     one (the test suite checks this) in a handful of jobs.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _LOADED or not path_exists(spark, _LOADED[key].path("fact_sales")):
-        _LOADED[key] = catch_up_load(spark, source_dir)
-    return _LOADED[key]
+    return _LOADED.get(spark, source_dir, lambda: catch_up_load(spark, source_dir))
 
 
 def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,8 +292,9 @@ def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The loaded tables become the ones the session's order reports read.
     """
+    state = _LOADED.state(spark, source_dir)
     wh, reports = run_incremental_load(spark, source_dir)
-    _LOADED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = wh
+    _LOADED.keep(spark, source_dir, state, wh)
     return report_frame(spark, reports)
 
 
@@ -342,6 +340,15 @@ def run_facts_for_product_key(spark: SparkSession, source_dir: str) -> DataFrame
     return facts_for_product_key(wh.fact(), "" if first is None else str(first))
 
 
+# Products whose history is traced by default.
+TRACED_PRODUCTS = [SPOT_CHECK_PRODUCT, "ELE-PR-10000014", "HL-LT-10000011", "OFF-PA-10004041"]
+
+
+def run_trace_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of a few products under watch."""
+    return trace_products(loaded_orders(spark, source_dir).dimension(), TRACED_PRODUCTS)
+
+
 def run_product_versions_by_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions with a given category or subcategory."""
     return product_versions_by_attribute(loaded_orders(spark, source_dir).dimension(),
@@ -368,8 +375,8 @@ def run_order_catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The loaded tables become the ones the session's order reports read.
     """
-    wh = catch_up_load(spark, source_dir)
-    _LOADED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = wh
+    state = _LOADED.state(spark, source_dir)
+    wh = _LOADED.keep(spark, source_dir, state, catch_up_load(spark, source_dir))
     counts = [("bronze", "bronze_orders", wh.bronze().count()),
               ("silver", "silver_orders", wh.silver().count()),
               ("gold", "dim_product", wh.dimension().count()),

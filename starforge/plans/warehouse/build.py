@@ -12,7 +12,9 @@ ends with the same tables.
 from __future__ import annotations
 
 import logging
+import threading
 import time
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -33,7 +35,7 @@ from starforge.operators.ordering import total_order
 from starforge.operators.versions import derive_end_dates
 from starforge.session import new_run_folder
 from starforge.sources import WAREHOUSE_FEEDS, TableStore, read_feed
-from starforge.sources.tables import path_exists
+from starforge.sources.derived import DerivedTables
 
 log = logging.getLogger("starforge")
 
@@ -232,48 +234,61 @@ def _write_all(store: TableStore, layer: str, builds: dict) -> list[LoadResult]:
 
 
 def load_bronze(spark: SparkSession, source_dir: str, store: TableStore,
-                fmt: str = "parquet", csv_null_value: str | None = None) -> list[LoadResult]:
-    """Write the six feeds, typed and otherwise untouched, to bronze tables."""
+                fmt: str = "parquet", csv_null_value: str | None = None,
+                feeds: Iterable[str] = WAREHOUSE_FEEDS) -> list[LoadResult]:
+    """Write the feeds, typed and otherwise untouched, to bronze tables."""
     store.ensure_databases(["bronze"])
     return _write_all(store, "bronze", {
         feed: (lambda feed=feed: read_feed(spark, source_dir, feed, fmt, csv_null_value))
-        for feed in WAREHOUSE_FEEDS})
+        for feed in feeds})
+
+
+SILVER_BUILDS = {
+    "silver_customers": (cleanse_customers, "crm_cust_info"),
+    "silver_products": (cleanse_products, "crm_prd_info"),
+    "silver_sales": (cleanse_sales, "crm_sales_details"),
+    "silver_demographics": (cleanse_demographics, "erp_cust_az12"),
+    "silver_locations": (cleanse_locations, "erp_loc_a101"),
+    "silver_categories": (cleanse_categories, "erp_px_cat_g1v2"),
+}
+DIMENSION_BUILDS = {
+    "dim_customers": (build_dim_customers,
+                      ("silver_customers", "silver_demographics", "silver_locations")),
+    "dim_products": (build_dim_products, ("silver_products", "silver_categories")),
+}
+# The tables that each table is built from.
+TABLE_SOURCES = ({name: (feed,) for name, (_, feed) in SILVER_BUILDS.items()}
+                 | {name: sources for name, (_, sources) in DIMENSION_BUILDS.items()}
+                 | {"gold_fact_sales": ("silver_sales", "dim_products", "dim_customers")})
+
+
+def load_silver(store: TableStore, run_time: datetime = DEFAULT_RUN_TIME,
+                tables: Iterable[str] = SILVER_TABLES) -> list[LoadResult]:
+    """Cleanse bronze tables into silver tables."""
+    store.ensure_databases(["silver"])
 
+    def build(name: str) -> DataFrame:
+        cleanse, feed = SILVER_BUILDS[name]
+        return cleanse(store.read("bronze", feed), run_time)
 
-def load_silver(store: TableStore, run_time: datetime = DEFAULT_RUN_TIME) -> list[LoadResult]:
-    """Cleanse the bronze tables into the six silver tables."""
-    store.ensure_databases(["silver"])
-    builds = {
-        "silver_customers": (cleanse_customers, "crm_cust_info"),
-        "silver_products": (cleanse_products, "crm_prd_info"),
-        "silver_sales": (cleanse_sales, "crm_sales_details"),
-        "silver_demographics": (cleanse_demographics, "erp_cust_az12"),
-        "silver_locations": (cleanse_locations, "erp_loc_a101"),
-        "silver_categories": (cleanse_categories, "erp_px_cat_g1v2"),
-    }
-    return _write_all(store, "silver", {
-        name: (lambda name=name: builds[name][0](store.read("bronze", builds[name][1]), run_time))
-        for name in SILVER_TABLES})
-
-
-def load_gold(store: TableStore) -> list[LoadResult]:
+    return _write_all(store, "silver", {name: (lambda name=name: build(name)) for name in tables})
+
+
+def load_gold(store: TableStore, tables: Iterable[str] = GOLD_TABLES) -> list[LoadResult]:
     """Build the dimensions from the written silver tables, then the fact from the dimensions."""
     store.ensure_databases(["gold"])
 
-    def silver(name: str) -> DataFrame:
-        return store.read("silver", name)
-
-    results = _write_all(store, "gold", {
-        "dim_customers": lambda: build_dim_customers(silver("silver_customers"),
-                                                     silver("silver_demographics"),
-                                                     silver("silver_locations")),
-        "dim_products": lambda: build_dim_products(silver("silver_products"),
-                                                   silver("silver_categories")),
-    })
-    fact = build_fact_sales(silver("silver_sales"), store.read("gold", "dim_products"),
-                            store.read("gold", "dim_customers"))
-    results.append(LoadResult("gold", "gold_fact_sales",
-                              store.replace(fact, "gold", "gold_fact_sales")))
+    def build(name: str) -> DataFrame:
+        join, sources = DIMENSION_BUILDS[name]
+        return join(*[store.read("silver", source) for source in sources])
+
+    results = _write_all(store, "gold", {name: (lambda name=name: build(name))
+                                         for name in tables if name in DIMENSION_BUILDS})
+    if "gold_fact_sales" in tables:
+        fact = build_fact_sales(store.read("silver", "silver_sales"), store.read("gold", "dim_products"),
+                                store.read("gold", "dim_customers"))
+        results.append(LoadResult("gold", "gold_fact_sales",
+                                  store.replace(fact, "gold", "gold_fact_sales")))
     return results
 
 
@@ -304,15 +319,42 @@ def results_frame(spark: SparkSession, results: list[LoadResult], with_layer: bo
 
 # ---------------------------------------------------------------- shared build per session
 
-_BUILT: dict[tuple[str, str], TableStore] = {}
+def needed_tables(name: str) -> set[str]:
+    """A table and all that it is built from, directly or not."""
+    return {name}.union(*map(needed_tables, TABLE_SOURCES.get(name, ())))
+
+
+class WarehouseOnDemand:
+    """A warehouse whose tables are written, with what they are built from, when first read."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.store = TableStore(spark, new_run_folder(spark, "warehouse"))
+        self.root = self.store.root
+        self.source_dir = source_dir
+        self._written: set[str] = set()
+        self._lock = threading.Lock()
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        with self._lock:
+            missing = needed_tables(name) - self._written
+            layers = [[t for t in tables if t in missing]
+                      for tables in (WAREHOUSE_FEEDS, SILVER_TABLES, GOLD_TABLES)]
+            if layers[0]:
+                load_bronze(self.store.spark, self.source_dir, self.store, feeds=layers[0])
+            if layers[1]:
+                load_silver(self.store, tables=layers[1])
+            if layers[2]:
+                load_gold(self.store, layers[2])
+            self._written |= missing
+        return self.store.read(layer, name)
+
+
+_BUILT: DerivedTables[TableStore | WarehouseOnDemand] = DerivedTables(WAREHOUSE_FEEDS)
 
 
-def built_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
-    """The warehouse refreshed from ``source_dir`` once per session, for the reports."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _BUILT or not path_exists(spark, _BUILT[key].path("gold", "gold_fact_sales")):
-        _BUILT[key], _ = refresh_warehouse(spark, source_dir)
-    return _BUILT[key]
+def built_warehouse(spark: SparkSession, source_dir: str) -> TableStore | WarehouseOnDemand:
+    """The session's warehouse of ``source_dir`` for the reports; a new one once a feed changes."""
+    return _BUILT.get(spark, source_dir, lambda: WarehouseOnDemand(spark, source_dir))
 
 
 # ---------------------------------------------------------------- runnable jobs
@@ -328,8 +370,9 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The refreshed warehouse becomes the one the session's reports read.
     """
+    state = _BUILT.state(spark, source_dir)
     store, results = refresh_warehouse(spark, source_dir)
-    _BUILT[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = store
+    _BUILT.keep(spark, source_dir, state, store)
     return results_frame(spark, results)
 
 

@@ -99,6 +99,9 @@ FACT_DIMENSIONS = {
     "order_date": lambda: F.col("order_date"),
     "shipping_date": lambda: F.col("shipping_date"),
     "due_date": lambda: F.col("due_date"),
+    "sales_amount": lambda: F.col("sales_amount"),
+    "quantity": lambda: F.col("quantity"),
+    "price": lambda: F.col("price"),
     "order_year": lambda: F.year("order_date"),
 }
 FACT_MEASURES = {

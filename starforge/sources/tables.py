@@ -79,6 +79,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of the file at ``path``, or of all files below it."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def committed_partitions(spark: SparkSession, table_path: str, column: str) -> list[str]:
     """Values of ``column`` whose partition folder under ``table_path`` finished its commit."""
     fs, p = _filesystem(spark, table_path)
