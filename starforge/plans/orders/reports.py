@@ -276,6 +276,7 @@ def orders_skipped_by_mark(feed: DataFrame, bronze_with_batches: DataFrame) -> D
 # ---------------------------------------------------------------- runnable jobs
 
 _LOADED: DerivedTables[OrderWarehouse] = DerivedTables(["order_feed"])
+_LOADED_BY_BATCH: DerivedTables[OrderWarehouse] = DerivedTables(["order_feed"])
 
 
 def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
@@ -287,6 +288,11 @@ def loaded_orders(spark: SparkSession, source_dir: str) -> OrderWarehouse:
     return _LOADED.get(spark, source_dir, lambda: catch_up_load(spark, source_dir))
 
 
+def orders_loaded_by_batch(spark: SparkSession, source_dir: str) -> OrderWarehouse:
+    """The order tables as the scheduled load leaves them, each batch appended to the earlier ones."""
+    return _LOADED_BY_BATCH.get(spark, source_dir, lambda: run_incremental_load(spark, source_dir)[0])
+
+
 def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take every landed batch through bronze, silver, dimension and fact; one row per batch.
 
@@ -294,28 +300,29 @@ def run_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     state = _LOADED.state(spark, source_dir)
     wh, reports = run_incremental_load(spark, source_dir)
-    _LOADED.keep(spark, source_dir, state, wh)
+    for shared in (_LOADED, _LOADED_BY_BATCH):
+        shared.keep(spark, source_dir, state, wh)
     return report_frame(spark, reports)
 
 
 def run_incremental_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded tables."""
-    return loaded_orders(spark, source_dir).bronze()
+    """Bronze orders, appended batch by batch after the table's own date mark."""
+    return orders_loaded_by_batch(spark, source_dir).bronze()
 
 
 def run_incremental_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded tables."""
-    return loaded_orders(spark, source_dir).silver()
+    """Silver orders, appended batch by batch with line totals."""
+    return orders_loaded_by_batch(spark, source_dir).silver()
 
 
 def run_scd2_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The type-2 product dimension."""
-    return loaded_orders(spark, source_dir).dimension()
+    """The type-2 product dimension after one published change per batch."""
+    return orders_loaded_by_batch(spark, source_dir).dimension()
 
 
 def run_incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The loaded tables."""
-    return loaded_orders(spark, source_dir).fact()
+    """The order fact, each row bound to the product version current in its batch."""
+    return orders_loaded_by_batch(spark, source_dir).fact()
 
 
 def run_current_product_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

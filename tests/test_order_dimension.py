@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans.orders.catchup import catch_up_load
-from starforge.plans.orders.load import Batch, OrderWarehouse, report_frame, run_incremental_load
+from starforge.plans.orders.load import (Batch, OrderWarehouse, feed_batches, report_frame,
+                                         run_incremental_load)
 from starforge.plans.orders.reports import scd2_integrity_check
 from starforge.session import new_run_folder
 from starforge.sources import read_feed
+from starforge.sources.tables import list_files
 from tests.conftest import data_dir
 from tests.replay import replay
 
@@ -105,6 +107,19 @@ def test_scd2_sequence(spark):
     assert scd2_integrity_check(wh.dimension()).count() == 0
 
 
+def test_a_batch_leaves_earlier_files_alone(spark):
+    feed = _feed(spark)
+    wh = OrderWarehouse(spark, new_run_folder(spark, "appends"))
+    batches = feed_batches(feed)[:2]
+    wh.run_batch(feed, batches[0])
+    before = {name: list_files(spark, wh.path(name)) for name in wh.TABLES.values()}
+    wh.run_batch(feed, batches[1])
+    for name, files in before.items():
+        after = list_files(spark, wh.path(name))
+        assert set(files) < set(after), name
+    assert wh.done_loads("dim") == [b.landed_until for b in batches]
+
+
 def test_stopped_run_resumes_to_same_tables(spark):
     feed = _feed(spark)
     batches = [Batch(dt.date(2024, i + 1, 1), dt.datetime(2024, i + 1, 10, 12, tzinfo=dt.timezone.utc))
