@@ -26,7 +26,7 @@ from where the catch-up stopped.
 
 from __future__ import annotations
 
-from datetime import timezone
+from datetime import date, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,9 +36,9 @@ from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import bounded_broadcast, matchable_salt, null_key_salt
 from starforge.operators.keys import number_rows
 from starforge.operators.scd2 import OPEN_END
-from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, LOAD_COLUMN, OrderWarehouse,
-                                         feed_batches, landing_month)
-from starforge.session import new_run_folder
+from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, LOAD_COLUMN, TRACKED,
+                                         OrderWarehouse, feed_batches, landing_month)
+from starforge.session import checkpoint_root, new_run_folder
 from starforge.sources import ORDER_COLUMNS
 from starforge.sources.feeds import read_order_landings
 from starforge.sources.tables import mark_committed
@@ -46,7 +46,7 @@ from starforge.sources.tables import mark_committed
 _VERSION = "struct<m:date,c:string,s:string>"
 
 
-def _batch_clock(batches) -> tuple[F.Column, F.Column]:
+def batch_clocks(batches) -> tuple[F.Column, F.Column]:
     """Literal maps batch month -> clock (epoch micros) and -> clock date (UTC)."""
     now_map = F.create_map(*[x for b in batches
                              for x in (F.lit(b.month), F.lit(b.landed_until))])
@@ -55,40 +55,39 @@ def _batch_clock(batches) -> tuple[F.Column, F.Column]:
     return now_map, day_map
 
 
-def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
-    """The bronze, silver, dimension and fact tables after loading every batch in order."""
-    batches = feed_batches(feed)
-    if not batches:
-        raise ValueError("the order feed has no landed rows")
-    now_map, day_map = _batch_clock(batches)
-    rows = feed.withColumn("batch_month", landing_month("landed_at"))
+def rows_to_load(feed: DataFrame, mark: date | None = None) -> DataFrame:
+    """The feed rows that loading its landing months in order keeps, with ``batch_month``.
 
-    # Mark in force per batch: the running maximum of earlier batches' order dates.  The
-    # window runs over one row per landing month, and the marks are broadcast back.
+    A month's rows are kept if dated after everything that landed earlier: in the months
+    before it and, as ``mark``, in earlier loads.
+    """
+    rows = feed.withColumn("batch_month", landing_month("landed_at"))
+    # The window runs over one row per landing month, and the marks are broadcast back.
     per_batch = rows.groupBy("batch_month").agg(F.max("OrderDate").alias("__max"))
     earlier = Window.orderBy("batch_month").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_month", F.max("__max").over(earlier).alias("__mark"))
-    loaded = (rows.join(F.broadcast(marks), "batch_month")
-              .where(F.col("OrderDate").isNotNull()
-                     & (F.col("__mark").isNull() | (F.col("OrderDate") > F.col("__mark")))))
-
-    bronze = loaded.select(*ORDER_COLUMNS,
-                           F.timestamp_micros(F.element_at(now_map, F.col("batch_month"))).alias("loaded_at"),
-                           "batch_month")
-    silver = bronze.select(
-        *ORDER_COLUMNS, "loaded_at",
-        gross_amount("ListPrice", "Quantity").alias("Total_Sales"),
-        net_amount("ListPrice", "Quantity", "DiscountPercent").alias("Final_Price"),
-        F.timestamp_micros(F.element_at(now_map, F.col("batch_month"))).alias("processed_date"),
-        "batch_month")
-
-    # Staged attributes: one row per (batch, product), from the batch's latest order.
-    staged = latest_per_key(
-        silver.select("batch_month", "ProductId", "Category", "SubCategory", "OrderDate", "OrderId"),
+    marks = per_batch.select("batch_month", F.greatest(
+        F.max("__max").over(earlier), F.lit(mark).cast("date")).alias("__mark"))
+    return (rows.join(F.broadcast(marks), "batch_month")
+            .where(F.col("OrderDate").isNotNull()
+                   & (F.col("__mark").isNull() | (F.col("OrderDate") > F.col("__mark"))))
+            .drop("__mark"))
+
+
+def staged_products(rows: DataFrame) -> DataFrame:
+    """One row per (batch, product) with the attributes of the batch's latest order."""
+    return latest_per_key(
+        rows.select("batch_month", "ProductId", *TRACKED, "OrderDate", "OrderId"),
         ["batch_month", "ProductId"],
         [F.col("OrderDate").desc_nulls_last(), F.col("OrderId").desc_nulls_last(),
          F.col("Category").asc_nulls_first(), F.col("SubCategory").asc_nulls_first()])
 
+
+def product_versions(staged: DataFrame) -> DataFrame:
+    """The versions that staged attributes give: product, attributes, ``start_m``, ``end_m``.
+
+    A version starts in the batch that first stages its attributes and ends where the next
+    one starts (NULL while current).  A NULL product id adds a version of its own per batch.
+    """
     # Fold each product's staged sequence into its versions (start batch and attributes).
     # A sequence has at most one element per batch, so no group grows with the sales volume;
     # the fold runs JVM-side through ``aggregate``.
@@ -116,10 +115,14 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
     null_versions = staged.where(F.col("ProductId").isNull()).select(
         "ProductId", "Category", "SubCategory", F.col("batch_month").alias("start_m"),
         F.lit(None).cast("date").alias("end_m"))
-    all_versions = versions.unionByName(null_versions)
-    keyed = number_rows(all_versions, [F.col("start_m").asc(), F.col("ProductId").asc_nulls_first()],
-                        "Product_SK")
-    dim = keyed.select(
+    return versions.unionByName(null_versions)
+
+
+def dimension_rows(versions: DataFrame, now_map: F.Column, day_map: F.Column,
+                   max_key: int = 0) -> DataFrame:
+    """Dimension rows of new versions, numbered after ``max_key`` by (batch, product id)."""
+    order = [F.col("start_m").asc(), F.col("ProductId").asc_nulls_first()]
+    return number_rows(versions, order, "Product_SK", offset=max_key).select(
         "Product_SK", "ProductId", "Category", "SubCategory",
         F.when(F.col("end_m").isNull(), "Y").otherwise("N").alias("is_current"),
         F.timestamp_micros(F.element_at(now_map, F.col("start_m"))).alias("processed_date"),
@@ -127,6 +130,56 @@ def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
         F.coalesce(F.element_at(day_map, F.col("end_m")), F.lit(OPEN_END)).alias("end_date"),
         "start_m", "end_m")
 
+
+def advance_dimension(dim: DataFrame, feed: DataFrame, mark: date | None = None) -> DataFrame:
+    """The type-2 dimension ``dim`` after the landing months of ``feed``, applied in order.
+
+    ``mark`` is the latest order date of earlier loads.  The current versions take part as if
+    staged before the first month, so they end where a month brings other attributes.
+    """
+    batches = feed_batches(feed)
+    if not batches:
+        return dim
+    now_map, day_map = batch_clocks(batches)
+    before = F.lit(date(1900, 1, 1))
+    is_current = F.coalesce(F.col("is_current") == "Y", F.lit(False)) & F.col("ProductId").isNotNull()
+    current = dim.where(is_current)
+    known = current.select(before.alias("batch_month"), "ProductId", *TRACKED)
+    staged = staged_products(rows_to_load(feed, mark)).select("batch_month", "ProductId", *TRACKED)
+    checkpoint_root(dim.sparkSession)
+    versions = product_versions(staged.unionByName(known)).checkpoint()
+    ended = versions.where((F.col("start_m") == before) & F.col("end_m").isNotNull()).select(
+        "ProductId", F.element_at(day_map, F.col("end_m")).alias("__ended"))
+    kept = current.join(ended, "ProductId", "left").select(
+        *[c for c in DIM_COLUMNS if c not in ("is_current", "end_date")],
+        F.when(F.col("__ended").isNull(), "Y").otherwise("N").alias("is_current"),
+        F.coalesce("__ended", "end_date").alias("end_date"))
+    max_key = dim.agg(F.max("Product_SK")).first()[0] or 0
+    new = dimension_rows(versions.where(F.col("start_m") > before), now_map, day_map, max_key)
+    return dim.where(~is_current).unionByName(kept).unionByName(new.select(*DIM_COLUMNS))
+
+
+def catch_up_tables(feed: DataFrame) -> dict[str, DataFrame]:
+    """The bronze, silver, dimension and fact tables after loading every batch in order."""
+    batches = feed_batches(feed)
+    if not batches:
+        raise ValueError("the order feed has no landed rows")
+    now_map, day_map = batch_clocks(batches)
+    loaded = rows_to_load(feed)
+
+    bronze = loaded.select(*ORDER_COLUMNS,
+                           F.timestamp_micros(F.element_at(now_map, F.col("batch_month"))).alias("loaded_at"),
+                           "batch_month")
+    silver = bronze.select(
+        *ORDER_COLUMNS, "loaded_at",
+        gross_amount("ListPrice", "Quantity").alias("Total_Sales"),
+        net_amount("ListPrice", "Quantity", "DiscountPercent").alias("Final_Price"),
+        F.timestamp_micros(F.element_at(now_map, F.col("batch_month"))).alias("processed_date"),
+        "batch_month")
+
+    all_versions = product_versions(staged_products(silver))
+    dim = dimension_rows(all_versions, now_map, day_map)
+
     spans, small = bounded_broadcast(dim.where(F.col("ProductId").isNotNull())
                                      .select(F.col("ProductId").alias("__pid"), "Product_SK",
                                              "start_m", "end_m"))

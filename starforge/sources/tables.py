@@ -141,3 +141,9 @@ def plain_partitions(spark: SparkSession, table_path: str, column: str) -> list[
     prefix = f"{column}="
     return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, p = _filesystem(spark, folder)
+    fs.delete(p, True)

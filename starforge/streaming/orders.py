@@ -9,15 +9,19 @@ Sinks are Parquet tables kept as numbered versions (``version=<epoch id>``).
 by an *earlier* epoch and the micro-batch, and overwrites its own version
 folder; a micro-batch replayed after a failure therefore produces exactly
 the same version.  Readers take the newest committed version.  The orders
-table is hashed into buckets and a micro-batch rewrites only the buckets it
-touches; the day totals and the product dimension, sized like an aggregate
-and a dimension, are rewritten whole.
+table is split into ranges of order ids, which grow with time, so new orders
+leave the files of older ones alone; the day totals and the product dimension,
+sized like an aggregate and a dimension, are rewritten whole.
+
+A running stream removes the versions that it wrote and replaced, except the
+newest ``KEPT_VERSIONS``: a replay needs the one before its own, and readers
+get time to finish.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import gross_amount, net_amount
 from starforge.operators.dedup import latest_per_key
-from starforge.operators.scd2 import scd2_apply, scd2_stage
+from starforge.plans.orders.catchup import advance_dimension
 from starforge.plans.orders.load import DIM_COLUMNS, DIM_SCHEMA, TRACKED
 from starforge.sources import FEED_SCHEMAS, ORDER_COLUMNS, feed_schema
-from starforge.sources.tables import committed_partitions, create_marker, is_file, plain_partitions
+from starforge.sources.tables import (committed_partitions, create_marker, is_file, plain_partitions,
+                                      remove_folder)
 
 
 def order_feed_stream(spark: SparkSession, landing_path: str,
@@ -61,6 +66,9 @@ def order_feed_stream(spark: SparkSession, landing_path: str,
                        F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
+KEPT_VERSIONS = 3
+
+
 class VersionedTable:
     """A sink table stored as one complete version per micro-batch."""
 
@@ -69,6 +77,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._versions: set[int] | None = None
+        self._own: set[int] = set()  # written through this object
 
     def versions(self) -> list[int]:
         """Committed versions: listed once, then kept up to date by ``write``."""
@@ -87,6 +96,22 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
         self.versions()
         self._versions.add(version)
+        self._own.add(version)
+        for old in self.versions()[:-KEPT_VERSIONS]:
+            if old in self._own:
+                remove_folder(self.spark, f"{self.path}/version={old}")
+                self._own.remove(old)
+                self._versions.remove(old)
+
+
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that is computed once, however many steps read it."""
+    batch = batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -110,85 +135,94 @@ def latest_order_versions(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["OrderId"], order)
 
 
-class BucketedVersions:
-    """A table keyed by one column, hashed into buckets, each bucket kept as numbered versions.
+# Order ids in one range.  A range holds at most one row per id, so this bounds its file.
+IDS_PER_RANGE = 1_000_000
+
 
-    A write replaces only the buckets its rows fall into (as version
-    ``version`` of each), so the cost of a micro-batch follows the rows it
-    carries rather than the size of the table.  Readers take, per bucket, the
-    newest committed version.
+class RangedVersions:
+    """A table keyed by an integer column, cut into ranges of keys, each kept as numbered versions.
+
+    A write replaces only the ranges its rows fall into (as version ``version``
+    of each), so the cost of a micro-batch follows the keys it carries rather
+    than the size of the table.  Readers take, per range, the newest committed
+    version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, width: int):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
+        self.width = width
         self._committed: dict[int, set[int]] | None = None
+        self._own: set[tuple[int, int]] = set()  # (range, version) written through this object
 
-    def _bucket_versions(self) -> dict[int, set[int]]:
-        """Committed versions per bucket: listed once, then kept up to date by ``write``."""
+    def _range_versions(self) -> dict[int, set[int]]:
+        """Committed versions per range: listed once, then kept up to date by ``write``."""
         if self._committed is None:
             self._committed = {
-                int(b): {int(v) for v in committed_partitions(self.spark, f"{self.path}/bucket={b}",
-                                                              "version")}
-                for b in plain_partitions(self.spark, self.path, "bucket")}
+                int(r): {int(v) for v in committed_partitions(self.spark, self._folder(r), "version")}
+                for r in plain_partitions(self.spark, self.path, "range")}
         return self._committed
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _folder(self, of_range: int | str, version: int | None = None) -> str:
+        folder = f"{self.path}/range={of_range}"
+        return folder if version is None else f"{folder}/version={version}"
 
-    def _latest(self, before: int | None, only: set[int] | None) -> list[str]:
-        paths = []
-        for b, committed in sorted(self._bucket_versions().items()):
-            if only is not None and b not in only:
-                continue
-            versions = [v for v in committed if before is None or v < before]
-            if versions:
-                paths.append(f"{self.path}/bucket={b}/version={max(versions)}")
-        return paths
+    def range_of(self) -> F.Column:
+        return F.expr(f"`{self.key}` div {self.width}")
 
     def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
-        paths = self._latest(before, only)
+        """The newest versions (older than ``before`` when given) of all ranges or of ``only`` some."""
+        paths = []
+        for r, committed in sorted(self._range_versions().items()):
+            versions = [v for v in committed if before is None or v < before]
+            if versions and (only is None or r in only):
+                paths.append(self._folder(r, max(versions)))
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.option("basePath", self.path).parquet(*paths)
-                .drop("bucket", "version"))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, df: DataFrame, version: int, touched: list[int]) -> None:
-        (df.withColumn("bucket", self.bucket_of()).withColumn("version", F.lit(version))
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("bucket", "version").parquet(self.path))
-        committed = self._bucket_versions()
-        for b in touched:
-            create_marker(self.spark, f"{self.path}/bucket={b}/version={version}")
-            committed.setdefault(b, set()).add(version)
-
-
-def orders_table(spark: SparkSession, path: str, buckets: int = 32) -> BucketedVersions:
-    return BucketedVersions(spark, path, ORDER_TABLE_SCHEMA, "OrderId", buckets)
-
-
-def upsert_orders(stream: DataFrame, table_path: str, quarantine_path: str,
-                  checkpoint: str, available_now: bool = True, buckets: int = 32) -> StreamingQuery:
+        """Replace the ``touched`` ranges by ``df``, one file each."""
+        (df.withColumn("range", self.range_of()).withColumn("version", F.lit(version))
+         .repartition("range").write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("range", "version").parquet(self.path))
+        committed = self._range_versions()
+        for r in touched:
+            create_marker(self.spark, self._folder(r, version))
+            committed.setdefault(r, set()).add(version)
+            self._own.add((r, version))
+            for old in sorted(committed[r])[:-KEPT_VERSIONS]:
+                if (r, old) in self._own:
+                    remove_folder(self.spark, self._folder(r, old))
+                    self._own.remove((r, old))
+                    committed[r].remove(old)
+
+
+def orders_table(spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE) -> RangedVersions:
+    return RangedVersions(spark, path, ORDER_TABLE_SCHEMA, "OrderId", ids_per_range)
+
+
+def upsert_orders(stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                  available_now: bool = True, ids_per_range: int = IDS_PER_RANGE) -> StreamingQuery:
     """Merge each micro-batch into an orders table keyed by order id; quarantine NULL ids.
 
-    Only the buckets holding the micro-batch's order ids are rewritten.
+    Only the id ranges that the micro-batch's orders fall into are rewritten.  A table keeps
+    the ``ids_per_range`` it was first written with.
     """
     spark = stream.sparkSession
-    table = orders_table(spark, table_path, buckets)
+    table = orders_table(spark, table_path, ids_per_range)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch = batch.select(*ORDER_TABLE_COLUMNS)
-        (batch.where(F.col("OrderId").isNull()).write.mode("overwrite")
-         .parquet(f"{quarantine_path.rstrip('/')}/version={epoch}"))
-        incoming = batch.where(F.col("OrderId").isNotNull())
-        touched = sorted(r[0] for r in incoming.select(table.bucket_of()).distinct().collect())
-        if not touched:
-            return
-        base = table.read(before=epoch, only=set(touched))
-        table.write(latest_order_versions(base.unionByName(incoming)), epoch, touched)
+        with held(batch.select(*ORDER_TABLE_COLUMNS)) as rows:
+            (rows.where(F.col("OrderId").isNull()).write.mode("overwrite")
+             .parquet(f"{quarantine_path.rstrip('/')}/version={epoch}"))
+            incoming = rows.where(F.col("OrderId").isNotNull())
+            touched = sorted(r[0] for r in incoming.select(table.range_of()).distinct().collect())
+            if touched:
+                base = table.read(before=epoch, only=set(touched))
+                table.write(latest_order_versions(base.unionByName(incoming)), epoch, touched)
 
     return _run(stream, merge, checkpoint, available_now=available_now)
 
@@ -217,11 +251,11 @@ def write_daily_net_sales(stream: DataFrame, table_path: str, checkpoint: str,
     table = VersionedTable(spark, table_path, DAILY_SCHEMA)
 
     def merge(updates: DataFrame, epoch: int) -> None:
-        updates = updates.select("OrderDate", "Region", "row_count", "gross_sales", "net_sales")
-        old = table.read(before=epoch)
-        keep = old.join(updates, old["OrderDate"].eqNullSafe(updates["OrderDate"])
-                        & old["Region"].eqNullSafe(updates["Region"]), "left_anti")
-        table.write(keep.unionByName(updates), epoch)
+        with held(updates.select("OrderDate", "Region", "row_count", "gross_sales", "net_sales")) as new:
+            old = table.read(before=epoch)
+            keep = old.join(new, old["OrderDate"].eqNullSafe(new["OrderDate"])
+                            & old["Region"].eqNullSafe(new["Region"]), "left_anti")
+            table.write(keep.unionByName(new), epoch)
 
     return _run(daily_net_sales_stream(stream, lateness), merge, checkpoint, "update", available_now)
 
@@ -235,37 +269,28 @@ def maintain_product_dimension(stream: DataFrame, table_path: str, checkpoint: s
                                available_now: bool = True) -> StreamingQuery:
     """Apply each micro-batch to the type-2 product dimension as one new version.
 
-    As in the batch load, only orders dated after every order seen in earlier
-    micro-batches are staged, so late rows cannot roll attributes back.  The
-    micro-batch clock is its latest landing time.
+    Inside a micro-batch the landing months are applied in order, each with its latest
+    landing time as clock, so the history does not depend on how many files a micro-batch
+    takes.  As in the batch load, only orders dated after every order that landed earlier
+    are staged, so late rows cannot roll attributes back.
     """
     spark = stream.sparkSession
     dim = VersionedTable(spark, table_path, DIM_SCHEMA)
     marks = VersionedTable(spark, f"{table_path.rstrip('/')}_marks", MARK_SCHEMA)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        stats = batch.agg(F.max(F.unix_micros("landed_at")).alias("now"),
-                          F.max("OrderDate").alias("max_date")).first()
-        if stats["now"] is None:
-            return
-        now = datetime.fromtimestamp(stats["now"] / 1e6, tz=timezone.utc)
-        mark_rows = marks.read(before=epoch).collect()
-        mark = mark_rows[0]["mark"] if mark_rows else None
-        new = batch.where(F.col("OrderDate").isNotNull())
-        if mark is not None:
-            new = new.where(F.col("OrderDate") > F.lit(mark))
-        staged = scd2_stage(new, "ProductId", TRACKED,
-                            [F.col("OrderDate").desc_nulls_last(), F.col("OrderId").desc_nulls_last(),
-                             F.col("Category").asc_nulls_first(), F.col("SubCategory").asc_nulls_first()])
-        nxt = scd2_apply(dim.read(before=epoch).select(*DIM_COLUMNS), staged, "ProductId", TRACKED,
-                         now, now.date())
-        dim.write(nxt.select(*DIM_COLUMNS), epoch)
-        seen = [d for d in (mark, stats["max_date"]) if d is not None]
-        marks.write(spark.createDataFrame([(max(seen) if seen else None,)], MARK_SCHEMA), epoch)
+        with held(batch.select("OrderId", "OrderDate", "ProductId", *TRACKED, "landed_at")) as rows:
+            if rows.isEmpty():
+                return
+            mark_rows = marks.read(before=epoch).collect()
+            mark = mark_rows[0]["mark"] if mark_rows else None
+            dim.write(advance_dimension(dim.read(before=epoch), rows, mark).select(*DIM_COLUMNS), epoch)
+            latest = rows.agg(F.greatest(F.max("OrderDate"), F.lit(mark).cast("date")).alias("mark"))
+            marks.write(latest, epoch)
 
     return _run(stream, merge, checkpoint, available_now=available_now)
 
 
-__all__ = ["BucketedVersions", "VersionedTable", "orders_table", "daily_net_sales_stream", "latest_order_versions",
-           "maintain_product_dimension", "order_feed_stream", "upsert_orders",
+__all__ = ["RangedVersions", "VersionedTable", "daily_net_sales_stream", "latest_order_versions",
+           "maintain_product_dimension", "order_feed_stream", "orders_table", "upsert_orders",
            "write_daily_net_sales"]

@@ -4,10 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.sources import ORDER_COLUMNS
-from starforge.streaming.orders import (DAILY_SCHEMA, VersionedTable, order_feed_stream,
+from starforge.streaming.orders import (DAILY_SCHEMA, KEPT_VERSIONS, VersionedTable, order_feed_stream,
                                         orders_table, upsert_orders, write_daily_net_sales)
 
 
@@ -92,6 +93,54 @@ def test_monthly_landing_files_stream_like_the_batch_load(spark):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_new_orders_leave_older_ranges_alone(spark):
+    base = tempfile.mkdtemp(prefix="stream-ranges-")
+    landing, orders = os.path.join(base, "landing"), os.path.join(base, "orders")
+    day = dt.date(2024, 1, 1)
+
+    def load():
+        upsert_orders(order_feed_stream(spark, landing + "/*"), orders, os.path.join(base, "q"),
+                      os.path.join(base, "ck"), ids_per_range=10).awaitTermination()
+        return {(r, v): set(os.listdir(os.path.join(orders, r, v)))
+                for r in os.listdir(orders) if r.startswith("range=")
+                for v in os.listdir(os.path.join(orders, r))}
+
+    _landing_file(spark, landing, "f1", [(i, day, 1, 1.0) for i in range(1, 26)], "2024-01-02 01:00:00")
+    first = load()
+    _landing_file(spark, landing, "f2", [(i, day, 2, 1.0) for i in range(25, 35)], "2024-01-03 01:00:00")
+    second = load()
+    assert {r for r, _ in first} == {"range=0", "range=1", "range=2"}
+    assert {key: second[key] for key in first} == first
+    assert {r for r, _ in set(second) - set(first)} == {"range=2", "range=3"}
+    rows = {r["OrderId"]: r["Quantity"] for r in orders_table(spark, orders, 10).read().collect()}
+    assert rows == {i: 1 if i < 25 else 2 for i in range(1, 35)}
+
+
+def test_running_stream_removes_replaced_versions(spark):
+    base = tempfile.mkdtemp(prefix="stream-versions-")
+    landing, orders = os.path.join(base, "landing"), os.path.join(base, "orders")
+    for k in range(6):
+        _landing_file(spark, landing, f"f{k}", [(1, dt.date(2024, 1, 1), k, 1.0)],
+                      f"2024-01-0{k + 2} 01:00:00")
+    upsert_orders(order_feed_stream(spark, landing + "/*", 1), orders, os.path.join(base, "q"),
+                  os.path.join(base, "ck")).awaitTermination()
+    assert len(os.listdir(os.path.join(orders, "range=0"))) == KEPT_VERSIONS
+    assert [r["Quantity"] for r in orders_table(spark, orders).read().collect()] == [5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_product_history_does_not_depend_on_the_files(spark, folder):
+    from starforge.plans.orders.catchup import catch_up_load
+    from starforge.plans.orders.load import DIM_COLUMNS
+    from starforge.streaming.jobs import run_streaming_scd2_product
+    from tests.conftest import data_dir
+
+    streamed = run_streaming_scd2_product(spark, data_dir(folder)).select(*DIM_COLUMNS)
+    batch = catch_up_load(spark, data_dir(folder)).dimension()
+    assert streamed.where("is_current = 'N'").count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_csv_landing_files_take_name_and_time_from_the_file(spark):
     base = tempfile.mkdtemp(prefix="stream-csv-")
     landing = os.path.join(base, "landing")
