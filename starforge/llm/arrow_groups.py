@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
-    """One record batch for each run of equal values in the first ``keys`` columns (integers)."""
+def runs(batches: Iterator[pa.RecordBatch], keys: int, at_least: int = 1) -> Iterator[pa.RecordBatch]:
+    """One record batch for each run of equal values in the first ``keys`` columns (integers).
+
+    Runs of fewer than ``at_least`` rows are left out.
+    """
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -22,13 +25,16 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatc
             continue
         columns = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)])
         starts = np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1
-        edges = [0, *starts.tolist(), batch.num_rows]
-        for start, stop in zip(edges, edges[1:]):
+        edges = np.array([0, *starts, batch.num_rows])
+        wanted = np.diff(edges) >= at_least
+        wanted[[0, -1]] = True  # these may go on in the batch before or after
+        for start, stop in zip(edges[:-1][wanted].tolist(), edges[1:][wanted].tolist()):
             key = tuple(columns[:, start])
             if held and key != last:
-                yield pa.concat_batches(held)
+                if sum(part.num_rows for part in held) >= at_least:
+                    yield held[0] if len(held) == 1 else pa.concat_batches(held)
                 held = []
             held.append(batch.slice(start, stop - start))
             last = key
-    if held:
+    if sum(part.num_rows for part in held) >= max(1, at_least):
         yield pa.concat_batches(held)

@@ -183,6 +183,15 @@ def test_embedding_groups_match_brute_force(spark, block_rows):
     assert vector_neighbors.near_groups(df.limit(0)).count() == 0
 
 
+def test_vectors_that_visit_a_bucket_twice_link_once(spark):
+    # One dimension has fewer buckets than visits, 600 have more than there are bucket numbers.
+    long = np.random.default_rng(3).normal(size=600)
+    vectors = [[1.0], [2.0], [3.0], [-1.0], long.tolist(), (long + 0.01).tolist(), (-long).tolist()]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_neighbors.near_groups(df).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 @pytest.mark.parametrize("block_rows", [2048, 3])
 def test_similar_documents_match_all_pairs(documents, empty, block_rows):
     def shingles(text):
