@@ -106,6 +106,20 @@ def test_dense_keys_equal_row_number(spark):
     assert got == expected
 
 
+def test_end_dates_of_many_rows_without_a_key(spark):
+    from starforge.operators.versions import derive_end_dates
+
+    first = dt.date(2020, 1, 1)
+    rows = [(None, first + dt.timedelta(days=i)) for i in range(400)] + [("P", first), ("P", dt.date(2021, 1, 1))]
+    df = spark.createDataFrame(rows, "k string, s date").withColumn("e", F.lit(None).cast("date")).repartition(5)
+    out = derive_end_dates(df, ["k"], "s", "e", [F.col("s")])
+    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+    ends = {(r["k"], r["s"]): r["e"] for r in out.collect()}
+    last = first + dt.timedelta(days=399)
+    assert ends == {**{(None, d): d if d < last else None for _, d in rows[:400]},
+                    ("P", first): dt.date(2020, 12, 31), ("P", dt.date(2021, 1, 1)): None}
+
+
 def test_trailing_window_counts_calendar_days(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 5), 2.0),
                                 (dt.date(2024, 1, 8), None), (dt.date(2024, 1, 9), 4.0)],
