@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from starforge.plans.warehouse.build import built_warehouse
 from starforge.plans.warehouse.reports import join_customers, monthly_sales_by_country
+from starforge.session import checkpoint_root
 
 
 def customer_features(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Per buying customer: total quantity, total sales and number of distinct orders."""
+    """Per buying customer: total quantity (NULL if never known), total sales and distinct orders."""
     joined = join_customers(fact.select("customer_key", "order_number", "quantity", "sales_amount"),
                              dim_customers, ["customer_id"])
     return joined.groupBy("customer_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
         F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("total_sales"),
         F.count_distinct("order_number").alias("orders"))
 
@@ -30,10 +31,12 @@ def customer_segment_clusters(fact: DataFrame, dim_customers: DataFrame, k: int
                               seed: int = 42) -> DataFrame:
     """K-means segments of customers on log-scaled, standardized quantity, sales and orders.
 
-    Each row also carries the rule-based tier, so the clusters can be read
-    against it; ``segment_rank`` orders clusters by their mean sales (1 = best).
+    Each row also carries the rule-based tier (NULL without a known quantity), so
+    the clusters can be read against it; ``segment_rank`` orders clusters by their mean sales (1 = best).
     """
-    feats = customer_features(fact, dim_customers).withColumns({
+    # Written once: scaling, the model and the ranking all read the features.
+    checkpoint_root(fact.sparkSession)
+    feats = customer_features(fact, dim_customers).checkpoint().withColumns({
         "__q": F.log1p(F.greatest(F.col("total_quantity"), F.lit(0)).cast("double")),
         "__s": F.log1p(F.greatest(F.col("total_sales"), F.lit(0.0))),
         "__o": F.log1p(F.col("orders").cast("double"))})
@@ -47,7 +50,7 @@ def customer_segment_clusters(fact: DataFrame, dim_customers: DataFrame, k: int
     ranked = means.select("cluster", F.row_number().over(
         Window.orderBy(F.col("__mean").desc(), "cluster")).alias("segment_rank"))
     q = F.col("total_quantity")
-    tier = F.when(q > 40, "Tier-1").when(q >= 20, "Tier-2").otherwise("Tier-3")
+    tier = F.when(q > 40, "Tier-1").when(q >= 20, "Tier-2").when(q < 20, "Tier-3")
     return (clustered.join(F.broadcast(ranked), "cluster")
             .select("customer_id", "total_quantity", "total_sales", "orders",
                     F.col("cluster").cast("int").alias("cluster"),

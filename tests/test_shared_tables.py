@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from starforge.plans.orders.reports import category_net_sales, run_current_product_snapshot, trace_products
-from starforge.plans.warehouse.analytics import monthly_sales_forecast
+from starforge.plans.warehouse.analytics import customer_segment_clusters, monthly_sales_forecast
 from starforge.plans.warehouse.build import built_warehouse, run_dim_products, run_silver_categories
 from starforge.sources import WAREHOUSE_FEEDS
 from tests.conftest import data_dir
@@ -66,3 +66,15 @@ def test_forecast_continues_a_straight_line(spark):
         F.lit("US").alias("country"), (100.0 + 10 * F.col("id")).alias("total_sales"))
     rows = monthly_sales_forecast(months).orderBy("horizon").collect()
     assert [round(r["forecast_sales"], 6) for r in rows] == [160.0, 170.0, 180.0]
+
+
+def test_clusters_separate_small_and_large_customers(spark):
+    # Made-up customers 1-6 buy little, 7-12 much; customer 13's quantities are unknown.
+    lines = [(c, f"O{c}-{i}", 1 if c < 7 else 10, 5.0 if c < 7 else 900.0)
+             for c in range(1, 13) for i in range(2 if c < 7 else 20)] + [(13, "O13", None, 5.0)]
+    fact = spark.createDataFrame(lines, "customer_key long, order_number string, quantity int, sales_amount double")
+    customers = spark.range(1, 14).select(F.col("id").alias("customer_key"), F.col("id").alias("customer_id"))
+    rows = {r["customer_id"]: r for r in customer_segment_clusters(fact, customers, k=2).collect()}
+    assert {c: r["segment_rank"] for c, r in rows.items()} == {c: 1 if 7 <= c <= 12 else 2 for c in range(1, 14)}
+    assert (rows[1]["cust_tier"], rows[7]["cust_tier"]) == ("Tier-3", "Tier-1")
+    assert rows[13]["total_quantity"] is None and rows[13]["cust_tier"] is None
