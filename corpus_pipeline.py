@@ -21,9 +21,14 @@ from starforge.llm.staging import Staging
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled documents are written in."""
-    found = identify_languages(docs, fit_languages(docs), "doc_id", F.col("text"), F.col("source"),
-                               F.col("lang"))
+    """Documents in one of the languages that the labelled documents are written in.
+
+    If none is labelled, no language is known to judge by, and all documents stay.
+    """
+    model = fit_languages(docs)
+    if not model[0]:
+        return docs
+    found = identify_languages(docs, model, "doc_id", F.col("text"), F.col("source"), F.col("lang"))
     rejected = Staging(spark, "rejected").write(found.where(F.col("lang") == UNKNOWN).select("doc_id"), "ids")
     return without_members(docs, "doc_id", rejected)
 

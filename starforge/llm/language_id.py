@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from starforge.llm.shingles import segment_sums, text_slices
 from starforge.llm.staging import Staging
 
-# Labelled texts that the model is fitted on, about; more change the accuracy little.
-SAMPLE_ROWS = 3000
+# Texts of each language that the model is fitted on, about; more change the accuracy little.
+LANGUAGE_TEXTS = 1000
 CELLS = 1 << 16
 # Neighbouring sequences overlap, so a text says less than their number suggests.
 TEXT_WEIGHT = 0.3
@@ -53,14 +53,27 @@ def _cells(content: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log likelihoods per cell, from about ``sample_rows`` labelled texts.
+                  language_texts: int = LANGUAGE_TEXTS) -> tuple[list[str], np.ndarray]:
+    """Languages and their log likelihoods per cell.
 
-    Likelihoods are relative to evenly spread cells, so a positive sum speaks for the language.
+    Every language that labels a text is learned, however rare, from all its texts or about
+    ``language_texts`` of them.  Without labelled texts there are no languages.  Likelihoods are
+    relative to evenly spread cells, so a positive sum speaks for the language.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    every = max(1, rows.count() // sample_rows)
-    sample = rows.where(F.pmod(F.xxhash64(text_col), F.lit(every)) == 0).select(lang_col, text_col)
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").isNotNull()).withColumn("digest", F.xxhash64("text"))
+    found = (rows.groupBy("lang").agg(F.approx_count_distinct("digest").alias("texts"),
+                                      F.min("digest").alias("least")).orderBy("lang").collect())
+    languages = [row["lang"] for row in found]
+    if not languages:
+        return [], np.empty((CELLS, 0))
+    shares = labelled.sparkSession.createDataFrame(
+        [(row["lang"], max(1, row["texts"] // language_texts), row["least"]) for row in found],
+        "lang string, every long, least long")
+    # The text with the least digest makes sure that no language goes without a text.
+    sample = (rows.join(F.broadcast(shares), "lang")
+              .where((F.pmod("digest", "every") == 0) | (F.col("digest") == F.col("least")))
+              .select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -79,7 +92,6 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     # One row for each language and cell, whatever the size of the table.
     counted = (sample.mapInArrow(count, "lang string, cell long, count long")
                .groupBy("lang", "cell").agg(F.sum("count").alias("count")).toPandas())
-    languages = sorted(counted["lang"].unique())
     table = np.full((CELLS, len(languages)), 0.05)
     for k, lang in enumerate(languages):
         own = counted[counted["lang"] == lang]
@@ -99,9 +111,13 @@ def identify_languages(df: DataFrame, model: tuple[list[str], np.ndarray], id_co
 
     ``host`` is a dotted name whose last part is the address suffix, or any name of a
     source; ``declared`` a language code, of which the part before a hyphen counts.  Both may be
-    NULL or unknown and then say nothing.  ``text_lang`` is what the text alone says.
+    NULL or unknown and then say nothing.  ``text_lang`` is what the text alone says.  A model
+    without languages leaves every text without one.
     """
     languages, table = model
+    if not languages:
+        return df.select(F.col(id_col), F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("confidence"),
+                         F.lit(UNKNOWN).alias("text_lang"))
     staging = Staging(df.sparkSession, "languages")
     shipped = df.sparkSession.sparkContext.broadcast(table.astype(np.float32))
 
@@ -132,15 +148,17 @@ def identify_languages(df: DataFrame, model: tuple[list[str], np.ndarray], id_co
         .withColumn("suffix", F.substring_index("host", ".", -1)), "scored")
 
     # Counts for each host, then its domain, its suffix and the whole table.
-    known = [F.count_if(F.col("text_lang") == lang).alias(lang) for lang in languages]
+    # Columns are named by number, as codes may differ in case only.
+    columns = [f"language_{k}" for k in range(len(languages))]
+    known = [F.count_if(F.col("text_lang") == lang).alias(name) for lang, name in zip(languages, columns)]
     hosts = staging.write(scored.groupBy("host", "domain", "suffix").agg(*known), "hosts")
-    overall = hosts.agg(*[F.sum(F.col(f"`{lang}`")) for lang in languages]).first()
+    overall = hosts.agg(*map(F.sum, columns)).first()
     total = sum(n or 0 for n in overall)
     shares = F.array(*[F.lit(((n or 0) + 1.0) / (total + len(languages))) for n in overall])
-    counts = F.array(*[F.col(f"`{lang}`") for lang in languages])
+    counts = F.array(*columns)
     prior = hosts.select("host", "domain", "suffix", counts.alias("own"))
     for level in ("suffix", "domain", "host"):
-        above = (hosts.groupBy(level).agg(*[F.sum(F.col(f"`{lang}`")).alias(lang) for lang in languages])
+        above = (hosts.groupBy(level).agg(*[F.sum(name).alias(name) for name in columns])
                  .select(level, counts.alias("counted")))
         prior = prior.join(above, level).withColumn("above", shares if level == "suffix" else F.col("above"))
         seen = F.aggregate("counted", F.lit(0).cast("long"), lambda a, b: a + b)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import (byte_bpe, jaccard_join, language_id, license_scan, packing, quality_rules,
                            secret_scan, sharding, token_counts, vector_neighbors)
 from starforge.llm.vocabulary import SPLIT_PATTERN, parse_ranks, ranks_path
@@ -138,6 +139,29 @@ def test_languages_on_held_out_texts(spark, empty):
     assert language_id.identify_languages(empty, model, "doc_id", F.col("text"), nothing, nothing).count() == 0
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    # Made-up texts: one in a thousand is Greek, and the code of one differs in case only.
+    greek = "η γλώσσα είναι το μέσο με το οποίο μιλούν οι άνθρωποι μεταξύ τους "
+    rows = [(i, f"{prose(12)} {i}", "aa") for i in range(3000)] + [
+        (5000 + i, greek * 3 + str(i), "el") for i in range(3)] + [(6000, prose(12), "AA")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(df, language_texts=10)
+    assert model[0] == ["AA", "aa", "el"]
+    nothing = F.lit(None).cast("string")
+    found = language_id.identify_languages(df.where("lang = 'el'"), model, "doc_id", F.col("text"),
+                                           nothing, F.col("lang"))
+    assert [r.lang for r in found.collect()] == ["el"] * 3
+
+
+def test_no_labelled_texts_give_no_languages(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    model = language_id.fit_languages(unlabelled)
+    found = language_id.identify_languages(unlabelled, model, "doc_id", F.col("text"), F.col("source"),
+                                           F.col("lang"))
+    assert {tuple(r)[1:] for r in found.collect()} == {("und", 0.0, "und")}
+    assert found.count() == corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(TEXTS)
+
+
 def test_licenses(spark, empty):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, None), (3, "no license here at all, sir"),
             (4, "x LICENSED under the Apache License, version 2.0! Licensed under CC BY-NC 4.0.")]
