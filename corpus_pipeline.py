@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes what the one before kept, as a written table, and returns it without the
-documents that it rejects; the last returns the pieces of the packed sequences.
+documents that it rejects; the last returns the pieces of the packed sequences.  Documents
+without an id are given one above all others.
 
     run(spark, "/data/raw")  reads /data/raw/documents.parquet
 """
@@ -16,6 +17,7 @@ from starforge.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from starforge.llm.membership import without_members
 from starforge.llm.packing import pack_documents
 from starforge.llm.quality_rules import apply_rules
+from starforge.llm.row_ids import number_missing_ids
 from starforge.llm.secret_scan import redact_secrets
 from starforge.llm.staging import Staging
 
@@ -25,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If none is labelled, no language is known to judge by, and all documents stay.
     """
+    docs, _ = number_missing_ids(docs, "doc_id", Staging(spark, "ids"))
     model = fit_languages(docs)
     if not model[0]:
         return docs
@@ -40,6 +43,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near copies."""
+    docs, _ = number_missing_ids(docs, "doc_id", Staging(spark, "ids"))
     copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
     return without_members(docs, "doc_id", Staging(spark, "copies").write(copies, "ids"))
 

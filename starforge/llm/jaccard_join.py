@@ -33,6 +33,7 @@ from starforge.llm.arrow_groups import runs
 from starforge.llm.blocks import deal_block_pairs
 from starforge.llm.components import smallest_members
 from starforge.llm.membership import likely_members
+from starforge.llm.row_ids import given, number_missing_ids
 from starforge.llm.shingles import factors, mix, segment_sums, shingle_sets, text_slices
 from starforge.llm.staging import Staging
 
@@ -140,11 +141,13 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (ASCII letters in lower case) has at least ``percent`` hundredths of the size of the
     union.  ``component_id`` is the smallest id reachable by links.  A text of fewer words is
     one shingle; a document without words, or with a NULL text, links with nothing.
-    Ids must be unique integers.
+    Ids must be unique integers or NULL.  A document without an id links like any other; its
+    ``component_id`` is NULL if no document of its group has an id.
     """
     spark = df.sparkSession
     staging = Staging(spark, "similar-documents")
-    texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts, last = number_missing_ids(
+        df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id", staging)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and at the end one with the task's shingle counts."""
@@ -225,6 +228,6 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = smallest_members(links, staging)
     named = (first.join(groups, "id", "left")
              .select("digest", F.coalesce("component_id", "id").alias("component_id")))
-    return (signed.where(F.col("id").isNotNull()).join(named, "digest", "left")
-            .select(F.col("id").alias(id_col), "n_shingles",
-                    F.coalesce("component_id", "id").alias("component_id")))
+    return (signed.where(F.col("counts").isNull()).join(named, "digest", "left")
+            .select(given(F.col("id"), last).alias(id_col), "n_shingles",
+                    given(F.coalesce("component_id", "id"), last).alias("component_id")))

@@ -97,6 +97,7 @@ def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
     A document longer than a sequence fills whole sequences first; its rest is packed.  Every
     token of every document lies in exactly one piece.  Documents with equal texts form a
     duplicate cluster.  A NULL or empty text has no tokens and gives no row.
+    A document without an id is packed like any other.
     """
     staging = Staging(df.sparkSession, "packing")
     counted = staging.write(count_tokens(df, id_col, text_col, source_col, vocabulary), "counted")
@@ -107,8 +108,9 @@ def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, 1):
-            task, ids, sources, clusters, tokens, rest = (
-                group.column(k).to_numpy() for k in range(6))
+            ids = group.column(1)
+            task, sources, clusters, tokens, rest = (
+                group.column(k).to_numpy() for k in (0, 2, 3, 4, 5))
             partial = np.flatnonzero(rest)
             places = np.array(best_fit(rest[partial].tolist(), bit_numbers(sources[partial]),
                                        bit_numbers(clusters[partial]), capacity)).reshape(-1, 2)
@@ -117,7 +119,6 @@ def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
             whole = np.repeat(np.arange(len(ids)), full)
             piece = np.arange(len(whole)) - np.repeat(np.cumsum(full) - full, full)
             columns = {
-                "id": (ids[whole], ids[partial]),
                 "piece": (piece, full[partial]),
                 "first_token": (piece * capacity, full[partial] * capacity),
                 "tokens": (np.full(len(whole), capacity), rest[partial]),
@@ -126,7 +127,8 @@ def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
             }
             columns = {name: np.concatenate(parts).astype(np.int64) for name, parts in columns.items()}
             columns["sequence"] = columns["sequence"] * tasks + task[0]
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict(
+                {"id": ids.take(pa.array(np.concatenate([whole, partial]))), **columns})
 
     packed = (dealt.select("task", "id", "source", "cluster", "tokens", "rest").repartition(tasks, "task")
               .sortWithinPartitions("task", F.desc("rest"), "id")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starforge.llm.arrow_groups import runs
 from starforge.llm.blocks import deal_block_pairs
 from starforge.llm.components import smallest_members
+from starforge.llm.row_ids import given, number_missing_ids
 from starforge.llm.staging import Staging
 
 # With 64 dimensions these find 96 % of the links right at a cosine of 0.9 and nearly all above 0.95,
@@ -129,14 +130,16 @@ def near_groups(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     ``n_links`` counts the other vectors found with a cosine of at least
     ``threshold``; ``component_id`` is the smallest id reachable by links.
     Vectors that are NULL, all zero, or hold NULL or non-finite components link with
-    nothing, as do vectors of different lengths.  Ids must be unique integers.
+    nothing, as do vectors of different lengths.  Ids must be unique integers or NULL; a vector
+    without an id has the ``component_id`` NULL if no vector of its group has an id.
     """
     spark = df.sparkSession
     staging = Staging(spark, "near-groups")
     # Single-precision vectors travel as they are; cosines are taken in double precision.
     kind = df.select(vector_col).schema[0].dataType.simpleString()
     kind = kind if kind == "array<float>" else "array<double>"
-    vectors = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
+    vectors, last = number_missing_ids(df.select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector")), "id", staging)
     usable = (F.exists("vector", lambda x: x != 0)
               & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                          & (F.abs(x) != float("inf"))))
@@ -218,6 +221,8 @@ def near_groups(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
               .select("vector", F.coalesce("component_id", "id").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     result = (vectors.join(merged, "vector", "left")
-              .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+              .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                       F.coalesce("component_id", "id").alias("component_id")))
-    return result.withColumn("kept", F.col(id_col) == F.col("component_id"))
+    return result.select(given(F.col("id"), last).alias(id_col), "n_links",
+                         given(F.col("component_id"), last).alias("component_id"),
+                         (F.col("id") == F.col("component_id")).alias("kept"))

@@ -236,6 +236,32 @@ def test_similar_documents_match_all_pairs(documents, empty, block_rows):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_rows_without_an_id_take_part_everywhere(spark):
+    copies = [(None, " ".join(BASE)), (3, " ".join(BASE)), (None, " ".join([*BASE, "more"])), (None, prose(90)),
+              (None, prose(80)), (9, prose(70))]
+    df = spark.createDataFrame([(i, text, f"s{k}", "aa", 1) for k, (i, text) in enumerate(copies)],
+                               "doc_id long, text string, source string, lang string, n_chars long")
+    groups = [(r.doc_id, r.component_id) for r in jaccard_join.similar_documents(df).collect()]
+    assert sorted(groups, key=str) == sorted(
+        [(3, 3), (None, 3), (None, 3), (None, None), (None, None), (9, 9)], key=str)
+    vectors = spark.createDataFrame([(None, [1.0, 0.0]), (4, [1.0, 0.01]), (None, [0.0, 1.0])],
+                                    "vec_id long, embedding array<double>")
+    near = [tuple(r) for r in vector_neighbors.near_groups(vectors).collect()]
+    assert sorted(near, key=str) == sorted([(None, 1, 4, False), (4, 1, 4, True), (None, 0, None, True)], key=str)
+    nothing = F.lit(None).cast("string")
+    for rows in (secret_scan.find_secrets(df), sharding.deal_into_shards(df, 2), byte_bpe.encode_texts(df),
+                 license_scan.find_licenses(df), token_counts.unigram_token_counts(df),
+                 quality_rules.measure_texts(df), packing.pack_documents(df),
+                 language_id.identify_languages(df, language_id.fit_languages(df), "doc_id", F.col("text"),
+                                                nothing, nothing)):
+        assert sum(r.doc_id is None for r in rows.collect()) == 4
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        kept[name] = stage(spark, df, "").count()
+    assert kept == {"language": 6, "quality": quality_rules.apply_rules(df).count(), "near copies": 4,
+                    "secrets": 6, "packing": 6}
+
+
 def test_quality_measurements_and_ablations(documents, empty):
     ledger = quality_rules.measure_texts(documents).cache()
     for r in ledger.select("text", "ledger.*").collect():
