@@ -10,8 +10,8 @@ the overlap), the whole text is joined again and encoded at once.  Decoding
 concatenates the raw bytes of the tokens, so characters split between tokens,
 or between pieces, come back whole.
 
-A NULL or empty text has no ids and decodes to no bytes.  Ids are expected to
-be unique for texts longer than a chunk.
+A NULL or empty text has no ids and decodes to no bytes.  Long rows are numbered before
+they are cut, so rows that share an id, or have none, stay apart.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.staging import Staging
 from starforge.llm.vocabulary import SPLIT_PATTERN, encoding, ranks_path, ship_ranks
 
 CHUNK_CHARS = 16_384
@@ -80,7 +81,7 @@ def encode_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 text, starts = batch.column(1)[row].as_py(), []
                 starts = list(range(0, len(text), chunk_chars))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[row], len(starts)), pa.array(starts, pa.int64()),
+                    [batch.column(0).take(pa.repeat(row, len(starts))), pa.array(starts, pa.int64()),
                      pa.array([text[s:s + chunk_chars + overlap_chars] for s in starts],
                               batch.column(1).type)], ["id", "start", "text"])
 
@@ -108,7 +109,11 @@ def encode_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     short = rows.where(~is_long).mapInArrow(encode, f"id {id_type}, ids array<int>")
 
-    chunks = (rows.where(is_long).mapInArrow(cut, f"id {id_type}, start long, text string")
+    # Written, so that a row keeps its number if a task runs again.
+    numbered = Staging(df.sparkSession, "long-texts").write(rows.where(is_long).select(
+        F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "numbered")
+    id_type = numbered.schema["id"].dataType.simpleString()
+    chunks = (numbered.mapInArrow(cut, f"id {id_type}, start long, text string")
               .repartition("id", "start")
               .mapInArrow(pretokenise, f"id {id_type}, start long, text string, "
                                        "head array<long>, tail array<long>"))
@@ -130,8 +135,8 @@ def encode_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   .select("id", "start", F.substring("text", F.lit(1), F.lit(chunk_chars)).alias("text"))
                   .groupBy("id").agg(F.collect_list(F.struct("start", "text")).alias("pieces"))
                   .mapInArrow(rejoin, f"id {id_type}, ids array<int>"))
-    return (short.unionByName(stitched_ids).unionByName(unstitched)
-            .select(F.col("id").alias(id_col), "ids"))
+    long = stitched_ids.unionByName(unstitched).select("id.id", "ids")
+    return short.unionByName(long).select(F.col("id").alias(id_col), "ids")
 
 
 def decode_ids(df: DataFrame, id_col: str = "doc_id", ids_col: str = "ids",

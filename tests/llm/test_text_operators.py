@@ -99,6 +99,13 @@ def test_encoding_matches_the_library_and_decodes_exactly(documents, empty):
     assert byte_bpe.encode_texts(empty).count() == 0
 
 
+def test_long_texts_that_share_an_id_stay_apart(spark):
+    texts = [(1, prose(60)), (1, prose(70)), (None, prose(80)), (None, prose(90)), (None, "x" * 400), (1, "y" * 300)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(df, chunk_chars=100, overlap_chars=40)).collect()
+    assert sorted(((r.doc_id, bytes(r.decoded).decode()) for r in rows), key=str) == sorted(texts, key=str)
+
+
 def test_packing_keeps_every_token_once(documents, empty):
     rows = packing.pack_documents(documents, capacity=128, task_rows=20).collect()
     counts = {r.id: r.tokens for r in packing.count_tokens(documents, "doc_id", "text", "source", None)
