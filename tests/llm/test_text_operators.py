@@ -214,6 +214,19 @@ def test_embedding_groups_match_brute_force(spark, block_rows):
     assert vector_neighbors.near_groups(df.limit(0)).count() == 0
 
 
+def test_links_at_the_threshold_are_found():
+    rng = np.random.default_rng(11)
+    one, other = rng.normal(size=(2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    places = [vector_neighbors.addresses(v, vector_neighbors.HASHES, vector_neighbors.TABLES,
+                                         vector_neighbors.VISITS, seed=7)
+              for v in (one, 0.9 * one + np.sqrt(1 - 0.81) * other)]
+    met = ((places[0] == places[1][:, :, :1]) | (places[1] == places[0][:, :, :1])).any(axis=(1, 2))
+    assert met.mean() > 0.995
+
+
 def test_vectors_that_visit_a_bucket_twice_link_once(spark):
     # One dimension has fewer buckets than visits, 600 have more than there are bucket numbers.
     long = np.random.default_rng(3).normal(size=600)
