@@ -36,9 +36,14 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Known, harmless random strings: digests of the usual hash functions (32 to 128 hex digits).
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
                     r"|[0-9a-f]{128})")
-# UUIDs, numbers, and names or paths in letters of one case (a capital may lead).
+# UUIDs, numbers, one letter repeated, and the alphabet.
 IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_=+/-]+"
-                        r"|[A-Za-z]?[a-z_=+/-]+|[A-Z_=+/-]+")
+                        r"|([A-Za-z])\1+|(?i:abcdefghijklmnopqrstuvwxyz)")
+# Letters of one case (a capital may lead): names, paths or random letters.
+LETTERS = re.compile(r"[A-Za-z]?[a-z_=+/-]+|[A-Z_=+/-]+")
+SEPARATORS = re.compile(r"[_=+/-]+")
+# Shorter parts of names are often abbreviations, and fewer letters in all tell too little.
+PART_LETTERS, LEAST_LETTERS = 8, 16
 # Random base-64 text measures 1.3 to 1.9 characters a token, names and words 2.5 and more.
 MAX_CHARS_PER_TOKEN = 2.1
 
@@ -49,6 +54,12 @@ def is_random(run: str, encoder: tiktoken.Encoding, max_chars_per_token: float)
     """Whether a run needs so many tokens that it can't be words, names or numbers."""
     if DIGEST.fullmatch(run) or IDENTIFIER.fullmatch(run):
         return False
+    if LETTERS.fullmatch(run):
+        # The vocabulary knows most words in lower case only.
+        parts = [part.lower() for part in SEPARATORS.split(run) if len(part) >= PART_LETTERS]
+        letters = sum(map(len, parts))
+        return letters >= LEAST_LETTERS and letters <= max_chars_per_token * sum(
+            len(encoder.encode_ordinary(part)) for part in parts)
     return len(run) <= max_chars_per_token * len(encoder.encode_ordinary(run))
 
 

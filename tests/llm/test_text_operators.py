@@ -65,6 +65,18 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_letters_of_one_case_are_secrets(spark):
+    # Made-up keys.
+    keys = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=24)) for k in range(100)]
+    keys += [key.upper() for key in keys]
+    names = ["internationalization_settings", "MAXIMUM_CONNECTION_ATTEMPTS", "usr/share/common/licenses/readme",
+             "x" * 30, "abcdefghijklmnopqrstuvwxyz", "-" * 40, "Bundesverfassungsgericht"]
+    df = spark.createDataFrame([(i, f"see {run} here") for i, run in enumerate(keys + names)],
+                               "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(df).collect() if r.spans}
+    assert len(found) >= 0.98 * len(keys) and max(found) < len(keys)
+
+
 def test_shards(documents, empty):
     rows = sharding.deal_into_shards(documents, 7).collect()
     slots = defaultdict(list)
