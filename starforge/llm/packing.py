@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.arrow_groups import runs
+from starforge.llm.jaccard_join import similar_documents
+from starforge.llm.row_ids import given, number_missing_ids
 from starforge.llm.staging import Staging
 from starforge.llm.vocabulary import encoding, ranks_path, ship_ranks
 
@@ -91,16 +93,22 @@ def count_tokens(df: DataFrame, id_col: str, text_col: str, source_col: str,
 
 def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", vocabulary: str | None = None,
-                   task_rows: int = TASK_ROWS) -> DataFrame:
+                   task_rows: int = TASK_ROWS, clusters: DataFrame | None = None) -> DataFrame:
     """One row per piece: ``id_col``, piece, first_token, tokens, sequence, offset.
 
     A document longer than a sequence fills whole sequences first; its rest is packed.  Every
     token of every document lies in exactly one piece.  Documents with equal texts form a
-    duplicate cluster.  A NULL or empty text has no tokens and gives no row.
+    duplicate cluster.  ``clusters`` names wider ones, such as groups of near copies: it has the columns
+    ``id_col`` and cluster, with one row for an id at most.  A NULL or empty text has no tokens and gives no row.
     A document without an id is packed like any other.
     """
     staging = Staging(df.sparkSession, "packing")
     counted = staging.write(count_tokens(df, id_col, text_col, source_col, vocabulary), "counted")
+    if clusters is not None:
+        wider = clusters.select(F.col(id_col).alias("id"), F.col("cluster").alias("wider"))
+        counted = staging.write(counted.join(wider, "id", "left").withColumn(
+            "cluster", F.when(F.col("wider").isNull(), F.col("cluster")).otherwise(F.xxhash64("wider")))
+            .drop("wider"), "clustered")
     tasks = max(1, math.ceil(counted.count() / task_rows))
     dealt = (counted.where("tokens > 0")
              .withColumn("task", F.pmod(F.xxhash64("id", "cluster"), F.lit(tasks)))
@@ -135,3 +143,13 @@ def pack_documents(df: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
               .mapInArrow(pack, "id long, piece long, first_token long, tokens long, "
                                 "sequence long, offset long"))
     return packed.withColumnRenamed("id", id_col)
+
+
+def pack_apart(df: DataFrame, words: int, percent: int, capacity: int = 2048) -> DataFrame:
+    """``pack_documents`` with near copies kept apart, as ``similar_documents`` groups them."""
+    docs, last = number_missing_ids(df, "doc_id", Staging(df.sparkSession, "packing-ids"))
+    # Documents without words are in no group; equal ones still form a cluster by their text.
+    groups = (similar_documents(docs, words=words, percent=percent).where("n_shingles > 0")
+              .groupBy("doc_id").agg(F.min("component_id").alias("cluster")))
+    packed = pack_documents(docs, capacity, clusters=groups)
+    return packed.withColumn("doc_id", given(F.col("doc_id"), last))

@@ -41,8 +41,8 @@ def run_document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's pieces in training sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, source_dir, "documents"))
+    """Every document's pieces in training sequences of 2048 tokens, none with two near copies."""
+    return packing.pack_apart(table(spark, source_dir, "documents"), words=4, percent=85)
 
 
 def run_page_languages(spark: SparkSession, source_dir: str) -> DataFrame:

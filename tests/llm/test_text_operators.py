@@ -143,6 +143,14 @@ def test_packing_keeps_every_token_once(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark):
+    copies = [" ".join([*BASE[:k], "changed", *BASE[k:]]) for k in range(0, 120, 10)]
+    df = spark.createDataFrame([(k, text, f"s{k}") for k, text in enumerate(copies)],
+                               "doc_id long, text string, source string")
+    assert packing.pack_documents(df).select("sequence").distinct().count() < len(copies)
+    assert packing.pack_apart(df, words=4, percent=85).select("sequence").distinct().count() == len(copies)
+
+
 def test_languages_on_held_out_texts(spark, empty):
     letters = {"aa": "aeioubcdf", "bb": "uoaxyzwkq"}
     rows = [(i, " ".join("".join(RANDOM.choices(letters[lang], k=5)) for _ in range(20)), lang)
