@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (byte_bpe, jaccard_join, language_id, license_scan, packing, quality_rules,
-                           secret_scan, sharding, token_counts, vector_neighbors)
+                           secret_scan, sharding, token_alignment, token_counts, vector_neighbors)
+from starforge.llm.staging import Staging
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -91,3 +92,20 @@ def run_quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
         (~quality_rules.passes("base", F.col("failures"))).alias("base_failed"),
         quality_rules.passes("v1", F.col("failures")).alias("kept"),
         "n_capitals", "n_lines", "n_echoes", "failures")
+
+
+def run_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, in groups that cover the same bytes.
+
+    The groups are given by their digest; links are rated by how often they occur in all documents.
+    """
+    def listed(group: Column) -> Column:
+        return F.concat_ws("|", *[F.array_join(group[side].cast("array<string>"), ",") for side in "ab"])
+
+    groups = F.array_join(F.transform("groups", listed), ";")
+    aligned = Staging(spark, "alignment").write(
+        token_alignment.align_tokens(table(spark, source_dir, "documents")), "aligned")
+    digested = aligned.withColumn("groups_sha256", F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise(""))
+    rated = token_alignment.rate_links(digested, token_alignment.link_counts(aligned))
+    return rated.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best",
+                        "count_sum", "groups_sha256")
