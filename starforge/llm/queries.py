@@ -99,13 +99,10 @@ def run_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The groups are given by their digest; links are rated by how often they occur in all documents.
     """
-    def listed(group: Column) -> Column:
-        return F.concat_ws("|", *[F.array_join(group[side].cast("array<string>"), ",") for side in "ab"])
-
-    groups = F.array_join(F.transform("groups", listed), ";")
     aligned = Staging(spark, "alignment").write(
         token_alignment.align_tokens(table(spark, source_dir, "documents")), "aligned")
-    digested = aligned.withColumn("groups_sha256", F.when(F.size("groups") > 0, F.sha2(groups, 256)).otherwise(""))
-    rated = token_alignment.rate_links(digested, token_alignment.link_counts(aligned))
-    return rated.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best",
-                        "count_sum", "groups_sha256")
+    rate = token_alignment.rate_links(token_alignment.link_counts(aligned))
+    written = aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"),
+                             rate("groups").alias("rated"), token_alignment.listed_groups("groups").alias("listed"))
+    return written.select("doc_id", "n_a", "n_b", "n_groups", "rated.*", F.when(
+        F.col("n_groups") > 0, F.sha2("listed", 256)).otherwise("").alias("groups_sha256"))

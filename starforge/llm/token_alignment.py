@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -155,22 +156,35 @@ def align_tokens(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(align, f"`{id_col}` {kind}, n_a long, n_b long, groups {GROUPS}")
 
 
-def _links(groups: Column) -> Column:
-    """The link that ends each group, as one number."""
-    return F.transform(groups, lambda g: F.shiftleft(F.element_at(g["a"], -1).cast("long"), 32)
-                       + F.element_at(g["b"], -1))
+def _flat(groups: pa.Array) -> tuple[np.ndarray, ...]:
+    """A column of groups as edges of texts, then ids and edges of groups for A and for B."""
+    lists = [groups.flatten().field(side) for side in "ab"]
+    flat = [part for each in lists for part in (each.flatten().to_numpy(), each.offsets.to_numpy() - each.offsets[0].as_py())]
+    return groups.offsets.to_numpy() - groups.offsets[0].as_py(), *flat
+
+
+def _links(groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Edges of texts, and the link that ends each group as one number."""
+    edges, a, a_edges, b, b_edges = _flat(groups)
+    return edges, a[a_edges[1:] - 1].astype(np.int64) << 32 | b[b_edges[1:] - 1]
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each A and B token are linked in all texts: a, b, count, and ``best``, b's highest count."""
-    counts = aligned.select(F.explode(_links(F.col("groups"))).alias("link")).groupBy("link").count()
-    pairs = counts.select(F.shiftright("link", 32).cast("int").alias("a"),
-                          F.col("link").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("b"), "count")
-    return pairs.join(pairs.groupBy("b").agg(F.max("count").alias("best")), "b").select("a", "b", "count", "best")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, counts = np.unique(_links(batch.column(0))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((links >> 32).astype(np.int32)), pa.array(links.astype(np.int32)), pa.array(counts)],
+                ["a", "b", "count"])
+
+    pairs = (aligned.select("groups").mapInArrow(count, "a int, b int, count long")
+             .groupBy("a", "b").agg(F.sum("count").alias("count")))
+    return pairs.withColumn("best", F.max("count").over(Window.partitionBy("b")))
 
 
-def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with n_links, n_best and count_sum.
+def rate_links(counts: DataFrame) -> Callable[[Column], Column]:
+    """A function of groups that gives n_links, n_best and count_sum as a struct.
 
     ``n_best`` is the number of links to the A token that the B token is linked with most often anywhere,
     ``count_sum`` the sum of the links' counts.  ``counts`` comes from ``link_counts``; the vocabularies
@@ -180,20 +194,32 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     links = known["a"].to_numpy(np.int64) << 32 | known["b"].to_numpy(np.int64)
     order = np.argsort(links)
     count = known["count"].to_numpy(np.int64)
-    shipped = aligned.sparkSession.sparkContext.broadcast(
-        (links[order], count[order], (count == known["best"].to_numpy())[order].astype(np.int64)))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, count, best = shipped.value
-        for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            edges = lists.offsets.to_numpy()
-            at = np.searchsorted(links, lists.flatten().to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(edges).astype(np.int64)),
-                 *(pa.array(segment_sums(values[at], edges - edges[0])) for values in (best, count))],
-                [*batch.schema.names[:-1], "n_links", "n_best", "count_sum"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema)
-    return aligned.withColumn("__links", _links(F.col("groups"))).mapInArrow(
-        rate, f"{fields}, n_links long, n_best long, count_sum long")
+    shipped = counts.sparkSession.sparkContext.broadcast(
+        (links[order], (count == known["best"].to_numpy())[order].astype(np.int64), count[order]))
+
+    @F.arrow_udf("n_links long, n_best long, count_sum long")
+    def rate(groups: pa.Array) -> pa.Array:
+        edges, found = _links(groups)
+        links, *measures = shipped.value
+        at = np.searchsorted(links, found)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.diff(edges).astype(np.int64)), *(pa.array(segment_sums(m[at], edges)) for m in measures)],
+            ["n_links", "n_best", "count_sum"])
+
+    return rate
+
+
+@F.arrow_udf(StringType())
+def listed_groups(groups: pa.Array) -> pa.Array:
+    """The groups of a text written out: ids of A, a bar, ids of B; groups are separated by semicolons."""
+    edges, a, a_edges, b, b_edges = _flat(groups)
+    # A's and B's ids take turns group by group; each brings the sign that follows it.
+    signs = np.full(len(a) + len(b), ",", object)
+    tokens = np.empty(len(signs), np.int64)
+    tokens[np.arange(len(a)) + np.repeat(b_edges[:-1], np.diff(a_edges))] = a
+    tokens[np.arange(len(b)) + np.repeat(a_edges[1:], np.diff(b_edges))] = b
+    signs[a_edges[1:] + b_edges[:-1] - 1] = "|"
+    signs[a_edges[1:] + b_edges[1:] - 1] = ";"
+    written = tokens.astype(str).astype(object) + signs
+    ends = (a_edges + b_edges)[edges].tolist()
+    return pa.array(["".join(written[start:stop].tolist())[:-1] for start, stop in zip(ends, ends[1:])], pa.string())
