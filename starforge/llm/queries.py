@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (byte_bpe, jaccard_join, language_id, license_scan, packing, quality_rules,
-                           secret_scan, sharding, token_alignment, token_counts, vector_neighbors)
+from starforge.llm import (byte_bpe, jaccard_join, language_id, license_scan, packing, page_text,
+                           quality_rules, secret_scan, sharding, token_alignment, token_counts,
+                           vector_neighbors)
 from starforge.llm.staging import Staging
 
 
@@ -106,3 +107,9 @@ def run_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
                              rate("groups").alias("rated"), token_alignment.listed_groups("groups").alias("listed"))
     return written.select("doc_id", "n_a", "n_b", "n_groups", "rated.*", F.when(
         F.col("n_groups") > 0, F.sha2("listed", 256)).otherwise("").alias("groups_sha256"))
+
+
+def run_page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = page_text.extract_texts(table(spark, source_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
