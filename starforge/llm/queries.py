@@ -101,12 +101,11 @@ def run_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     The groups are given by their digest; links are rated by how often they occur in all documents.
     """
     aligned = Staging(spark, "alignment").write(
-        token_alignment.align_tokens(table(spark, source_dir, "documents")), "aligned")
+        token_alignment.summarize_alignment(table(spark, source_dir, "documents")), "aligned")
     rate = token_alignment.rate_links(token_alignment.link_counts(aligned))
-    written = aligned.select("doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"),
-                             rate("groups").alias("rated"), token_alignment.listed_groups("groups").alias("listed"))
-    return written.select("doc_id", "n_a", "n_b", "n_groups", "rated.*", F.when(
-        F.col("n_groups") > 0, F.sha2("listed", 256)).otherwise("").alias("groups_sha256"))
+    return aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"),
+                          rate("links").alias("rated"), F.col("digest").alias("groups_sha256")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "rated.*", "groups_sha256")
 
 
 def run_page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,23 +20,25 @@ encoded in one piece, which takes some hundred bytes of memory for a token.
 from __future__ import annotations
 
 import functools
+import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from starforge.llm.shingles import segment_sums, text_slices
+from starforge.llm.vocabulary import Encoder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 200_000
 # Stands for tokens without a text of their own; no text contains this byte.
 NOTHING = b"\xff"
 GROUPS = "array<struct<a:array<int>,b:array<int>>>"
@@ -52,32 +54,34 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-class Side:
-    """One tokenizer: how to encode texts, and the bytes of its tokens."""
+class Side(NamedTuple):
+    """One tokenizer: how to encode a text, and the bytes of its tokens."""
 
-    def __init__(self, encode, pieces: list[bytes]) -> None:
-        self.encode, self.pieces = encode, pieces
-        self.lengths = np.array([len(piece) for piece in pieces])
-
-    def ids_of(self, texts: list[str], expected: list[bytes]) -> list[list[int]]:
-        """The ids of each text, none if they don't spell what is expected."""
-        return [ids if b"".join([self.pieces[i] for i in ids]) == text else []
-                for ids, text in zip(self.encode(texts), expected)]
+    encode: Callable[[str], list[int]]
+    pieces: list[bytes]
+    lengths: np.ndarray
 
 
 @functools.lru_cache(maxsize=2)
 def byte_side(content: bytes) -> Side:
-    """A byte-level BPE tokenizer, given as JSON; it reads a text with one space before it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.encode_special_tokens = True
+    """A byte-level BPE tokenizer, given as JSON; it reads a text with one space before it.
+
+    Its tokens must be numbered in the order of their merges, as those of trained
+    vocabularies are; the numbers then say in which order to merge.
+    """
+    model = json.loads(content)["model"]
     letters = byte_letters()
-    pieces = [NOTHING] * (1 + max(tokenizer.get_vocab().values()))
-    for token, number in tokenizer.get_vocab().items():
-        if all(letter in letters for letter in token):
-            pieces[number] = bytes(letters[letter] for letter in token)
-    return Side(lambda texts: [e.ids for e in tokenizer.encode_batch([" " + text for text in texts],
-                                                                     add_special_tokens=False)], pieces)
+    ranks = {bytes(map(letters.__getitem__, token)): number for token, number in model["vocab"].items()
+             if all(letter in letters for letter in token)}
+    merged = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    numbers = [model["vocab"][left + right] for left, right in merged]
+    if numbers != sorted(numbers):
+        raise ValueError("the tokens aren't numbered in the order of their merges")
+    pieces = [NOTHING] * (1 + max(ranks.values()))
+    for piece, number in ranks.items():
+        pieces[number] = piece
+    encoder = Encoder(ranks)
+    return Side(lambda text: encoder.encode_ordinary(" " + text), pieces, np.array([*map(len, pieces)]))
 
 
 @functools.lru_cache(maxsize=2)
@@ -92,7 +96,17 @@ def piece_side(content: bytes) -> Side:
             return NOTHING
         return model.id_to_piece(number).replace("▁", " ").encode()
 
-    return Side(lambda texts: model.encode(texts, num_threads=1), [piece(i) for i in range(len(model))])
+    pieces = [piece(i) for i in range(len(model))]
+    return Side(model.encode, pieces, np.array([*map(len, pieces)]))
+
+
+def encode_both(text: str, a_side: Side, b_side: Side) -> tuple[list[int], list[int]]:
+    """The ids of both kinds, none if either doesn't spell the text with a space before it."""
+    expected = b" " + text.encode()
+    found = a_side.encode(text), b_side.encode(text)
+    same = text and all(b"".join([side.pieces[i] for i in ids]) == expected
+                        for side, ids in zip((a_side, b_side), found))
+    return found if same else ([], [])
 
 
 def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,96 +144,102 @@ def _ship(df: DataFrame, path: str | None, name: str) -> Broadcast:
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def align_tokens(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 byte_tokenizer: str | None = None, piece_model: str | None = None) -> DataFrame:
-    """One row per input row: ``id_col``, n_a, n_b and ``groups``, the ids of both kinds in each group.
-
-    The tokenizers are paths, by default of the files in the folder named by TOKENIZER_DIR.
-    """
+def _map_groups(df: DataFrame, id_col: str, text_col: str, byte_tokenizer: str | None, piece_model: str | None,
+                fields: dict[str, str], results: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Row by row ``id_col``, n_a, n_b and what ``results`` makes of the groups of a few texts."""
     files = _ship(df, byte_tokenizer, BYTE_TOKENIZER), _ship(df, piece_model, PIECE_MODEL)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_side, b_side = byte_side(files[0].value), piece_side(files[1].value)
         for batch in batches:
             for start, stop, _, _ in text_slices(batch.column(1), SLICE_BYTES):
-                texts = [text or "" for text in batch.column(1).slice(start, stop - start).to_pylist()]
-                expected = [text and b" " + text.encode() for text in texts]
-                a, b = a_side.ids_of(texts, expected), b_side.ids_of(texts, expected)
-                a, b = zip(*[(x, y) if x and y else ([], []) for x, y in zip(a, b)])
+                texts = batch.column(1).slice(start, stop - start)
+                a, b = zip(*[encode_both(text.as_py() or "", a_side, b_side) for text in texts])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(map(len, a), pa.int64()),
-                     pa.array(map(len, b), pa.int64()), groups_of(a, b, a_side, b_side)],
-                    [id_col, "n_a", "n_b", "groups"])
+                     pa.array(map(len, b), pa.int64()), *results(groups_of(a, b, a_side, b_side))],
+                    [id_col, "n_a", "n_b", *fields])
 
     rows = df.select(F.col(id_col), F.col(text_col).alias("text"))
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(align, f"`{id_col}` {kind}, n_a long, n_b long, groups {GROUPS}")
+    kinds = {id_col: rows.schema[0].dataType.simpleString(), "n_a": "long", "n_b": "long"} | fields
+    return rows.mapInArrow(align, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
+
+
+def align_tokens(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 byte_tokenizer: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """One row per input row: ``id_col``, n_a, n_b and ``groups``, the ids of both kinds in each group.
+
+    The tokenizers are paths, by default of the files in the folder named by TOKENIZER_DIR.
+    """
+    return _map_groups(df, id_col, text_col, byte_tokenizer, piece_model, {"groups": GROUPS}, lambda groups: [groups])
 
 
 def _flat(groups: pa.Array) -> tuple[np.ndarray, ...]:
     """A column of groups as edges of texts, then ids and edges of groups for A and for B."""
     lists = [groups.flatten().field(side) for side in "ab"]
-    flat = [part for each in lists for part in (each.flatten().to_numpy(), each.offsets.to_numpy() - each.offsets[0].as_py())]
-    return groups.offsets.to_numpy() - groups.offsets[0].as_py(), *flat
+    return groups.offsets.to_numpy(), *(part.to_numpy() for each in lists for part in (each.flatten(), each.offsets))
 
 
-def _links(groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Edges of texts, and the link that ends each group as one number."""
+def _written(groups: pa.Array) -> Iterator[str]:
+    """The groups of each text: ids of A, a bar, ids of B; groups are separated by semicolons."""
     edges, a, a_edges, b, b_edges = _flat(groups)
-    return edges, a[a_edges[1:] - 1].astype(np.int64) << 32 | b[b_edges[1:] - 1]
+    # A's and B's ids take turns group by group; each brings the sign that follows it.
+    signs = np.full(len(a) + len(b), ",", object)
+    tokens = np.empty(len(signs), np.int64)
+    tokens[np.arange(len(a)) + np.repeat(b_edges[:-1], np.diff(a_edges))] = a
+    tokens[np.arange(len(b)) + np.repeat(a_edges[1:], np.diff(b_edges))] = b
+    signs[a_edges[1:] + b_edges[:-1] - 1] = "|"
+    signs[a_edges[1:] + b_edges[1:] - 1] = ";"
+    written = tokens.astype(str).astype(object) + signs
+    ends = (a_edges + b_edges)[edges].tolist()
+    return ("".join(written[start:stop].tolist())[:-1] for start, stop in zip(ends, ends[1:]))
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each A and B token are linked in all texts: a, b, count, and ``best``, b's highest count."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, counts = np.unique(_links(batch.column(0))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((links >> 32).astype(np.int32)), pa.array(links.astype(np.int32)), pa.array(counts)],
-                ["a", "b", "count"])
+def summarize_alignment(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        byte_tokenizer: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """As ``align_tokens``, in a tenth of the space: a ``digest`` and the ``links`` take the place of the groups.
+
+    The digest is the SHA-256 of the groups written out as ``a1,a2|b1;a3|b2,b3``, empty without groups.  A link
+    is a number, A's id times 2^32 plus B's.
+    """
+    def results(groups: pa.Array) -> list[pa.Array]:
+        edges, a, a_edges, b, b_edges = _flat(groups)
+        links = a[a_edges[1:] - 1].astype(np.int64) << 32 | b[b_edges[1:] - 1]
+        digests = [text and hashlib.sha256(text.encode()).hexdigest() for text in _written(groups)]
+        return [pa.array(digests, pa.string()), pa.ListArray.from_arrays(pa.array(edges), pa.array(links))]
+
+    return _map_groups(df, id_col, text_col, byte_tokenizer, piece_model,
+                       {"digest": "string", "links": "array<long>"}, results)
 
-    pairs = (aligned.select("groups").mapInArrow(count, "a int, b int, count long")
-             .groupBy("a", "b").agg(F.sum("count").alias("count")))
-    return pairs.withColumn("best", F.max("count").over(Window.partitionBy("b")))
+
+def link_counts(summaries: DataFrame) -> DataFrame:
+    """How often each A and B token are linked in all texts: link, count, and ``best``, the B token's highest count."""
+    counts = summaries.select(F.explode("links").alias("link")).groupBy("link").count()
+    token = F.col("link").bitwiseAND(F.lit((1 << 32) - 1))
+    return counts.withColumn("best", F.max("count").over(Window.partitionBy(token)))
 
 
 def rate_links(counts: DataFrame) -> Callable[[Column], Column]:
-    """A function of groups that gives n_links, n_best and count_sum as a struct.
+    """A function of links that gives n_links, n_best and count_sum as a struct.
 
     ``n_best`` is the number of links to the A token that the B token is linked with most often anywhere,
     ``count_sum`` the sum of the links' counts.  ``counts`` comes from ``link_counts``; the vocabularies
     bound its size.
     """
-    known = counts.toPandas()
-    links = known["a"].to_numpy(np.int64) << 32 | known["b"].to_numpy(np.int64)
-    order = np.argsort(links)
+    known = counts.toPandas().sort_values("link")
     count = known["count"].to_numpy(np.int64)
     shipped = counts.sparkSession.sparkContext.broadcast(
-        (links[order], (count == known["best"].to_numpy())[order].astype(np.int64), count[order]))
+        (known["link"].to_numpy(np.int64), (known["best"].to_numpy() == count).astype(np.int64), count))
 
     @F.arrow_udf("n_links long, n_best long, count_sum long")
-    def rate(groups: pa.Array) -> pa.Array:
-        edges, found = _links(groups)
-        links, *measures = shipped.value
-        at = np.searchsorted(links, found)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(edges).astype(np.int64)), *(pa.array(segment_sums(m[at], edges)) for m in measures)],
-            ["n_links", "n_best", "count_sum"])
+    def rate(links: pa.Array) -> pa.Array:
+        known, *measures = shipped.value
+        rated = [np.empty((3, 0), np.int64)]
+        for part in (links.slice(start, 128) for start in range(0, len(links), 128)):
+            at = np.searchsorted(known, part.flatten().to_numpy())
+            edges = part.offsets.to_numpy() - part.offsets[0].as_py()
+            rated.append(np.stack([np.diff(edges), *(segment_sums(values[at], edges) for values in measures)]))
+        return pa.StructArray.from_arrays([pa.array(row) for row in np.concatenate(rated, axis=1)],
+                                          ["n_links", "n_best", "count_sum"])
 
     return rate
-
-
-@F.arrow_udf(StringType())
-def listed_groups(groups: pa.Array) -> pa.Array:
-    """The groups of a text written out: ids of A, a bar, ids of B; groups are separated by semicolons."""
-    edges, a, a_edges, b, b_edges = _flat(groups)
-    # A's and B's ids take turns group by group; each brings the sign that follows it.
-    signs = np.full(len(a) + len(b), ",", object)
-    tokens = np.empty(len(signs), np.int64)
-    tokens[np.arange(len(a)) + np.repeat(b_edges[:-1], np.diff(a_edges))] = a
-    tokens[np.arange(len(b)) + np.repeat(a_edges[1:], np.diff(b_edges))] = b
-    signs[a_edges[1:] + b_edges[:-1] - 1] = "|"
-    signs[a_edges[1:] + b_edges[1:] - 1] = ";"
-    written = tokens.astype(str).astype(object) + signs
-    ends = (a_edges + b_edges)[edges].tolist()
-    return pa.array(["".join(written[start:stop].tolist())[:-1] for start, stop in zip(ends, ends[1:])], pa.string())

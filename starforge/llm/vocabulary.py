@@ -10,6 +10,7 @@ import base64
 import functools
 import os
 
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -36,12 +37,33 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in content.splitlines() if line)}
 
 
+# The library's own splitter runs out of stack at about a million blanks in a row.
+LONG_BLANK = regex.compile(r"\s{100000}")
+
+
+class Encoder(tiktoken.Encoding):
+    """Encodes texts with any number of blanks in a row."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        super().__init__("shipped", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.splitter = regex.compile(pattern).findall
+        self.ranks = ranks
+
+    @functools.cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        if len(text) < 100_000 or not LONG_BLANK.search(text):
+            return super().encode_ordinary(text)
+        return [number for piece in self.splitter(text) for number in self.unsplit.encode_ordinary(piece)]
+
+
 @functools.lru_cache(maxsize=4)
-def _encoding(content: bytes, pattern: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("shipped", pat_str=pattern, mergeable_ranks=parse_ranks(content),
-                             special_tokens={})
+def _encoding(content: bytes, pattern: str) -> Encoder:
+    return Encoder(parse_ranks(content), pattern)
 
 
-def encoding(ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
+def encoding(ranks: Broadcast, pattern: str = SPLIT_PATTERN) -> Encoder:
     """The encoder of a broadcast rank file, built once per worker process."""
     return _encoding(ranks.value, pattern)
