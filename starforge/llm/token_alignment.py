@@ -180,6 +180,11 @@ def _flat(groups: pa.Array) -> tuple[np.ndarray, ...]:
     return groups.offsets.to_numpy(), *(part.to_numpy() for each in lists for part in (each.flatten(), each.offsets))
 
 
+@functools.lru_cache(maxsize=1)
+def _numerals(count: int) -> np.ndarray:
+    return np.array([str(number) for number in range(count)], object)
+
+
 def _written(groups: pa.Array) -> Iterator[str]:
     """The groups of each text: ids of A, a bar, ids of B; groups are separated by semicolons."""
     edges, a, a_edges, b, b_edges = _flat(groups)
@@ -190,7 +195,7 @@ def _written(groups: pa.Array) -> Iterator[str]:
     tokens[np.arange(len(b)) + np.repeat(a_edges[1:], np.diff(b_edges))] = b
     signs[a_edges[1:] + b_edges[:-1] - 1] = "|"
     signs[a_edges[1:] + b_edges[1:] - 1] = ";"
-    written = tokens.astype(str).astype(object) + signs
+    written = _numerals(1 << int(tokens.max(initial=0)).bit_length())[tokens] + signs
     ends = (a_edges + b_edges)[edges].tolist()
     return ("".join(written[start:stop].tolist())[:-1] for start, stop in zip(ends, ends[1:]))
 
