@@ -1,7 +1,7 @@
 """Joins of facts to dimensions.
 
-A dimension is broadcast only after its row count has been checked against a
-limit, which keeps the large fact side from shuffling at all, so a hot key
+A dimension is broadcast only after its rows and their size have been checked against
+limits, which keeps the large fact side from shuffling at all, so a hot key
 (one product on a tenth of all lines) never concentrates in one task.  Above
 the limit the join falls back to a shuffled join on (key, salt): fact rows
 whose key is NULL can never match, so they get a salt from a hash of the row
@@ -16,17 +16,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# ... if their values take at most this many bytes.
+BROADCAST_BYTE_LIMIT = 200_000_000
 # Shuffle spread of fact rows with a NULL join key in a shuffled join.
 NULL_KEY_SALTS = 512
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``(broadcast(df), True)`` when ``df`` has at most ``row_limit`` rows, else ``(df, False)``."""
-    n = df.count()
-    return (F.broadcast(df), True) if n <= row_limit else (df, False)
+def value_bytes(df: DataFrame) -> Column:
+    """About how many bytes the values of a row take."""
+    fixed = sum(8 for field in df.schema if isinstance(field.dataType, T.AtomicType)
+                and not isinstance(field.dataType, (T.StringType, T.BinaryType)))
+    total = F.lit(fixed).cast("long")
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        total = total + F.coalesce(F.octet_length(value), F.lit(0))
+    return total
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                      byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` is within both limits, else ``(df, False)``."""
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(value_bytes(df))).first()
+    return (F.broadcast(df), True) if rows <= row_limit and (size or 0) <= byte_limit else (df, False)
 
 
 def null_key_salt(df: DataFrame, key: str) -> Column:

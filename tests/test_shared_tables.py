@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 
 def test_reports_follow_a_replaced_feed(spark, tmp_path):
     for feed in WAREHOUSE_FEEDS:
-        shutil.copy(f"{data_dir('sf0.001')}/{feed}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{feed}.parquet", tmp_path / f"{feed}.parquet")
     source = str(tmp_path)
     before = run_silver_categories(spark, source).count()
     root = built_warehouse(spark, source).root.removeprefix("file:")

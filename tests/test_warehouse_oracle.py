@@ -2,12 +2,19 @@
 
 import pytest
 
-from starforge.plans.warehouse import build, checks, reports
+from starforge.plans.warehouse import behaviour, behaviour_sql, build, checks, reports
 from starforge.plans.warehouse import sql as ref
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 CASES = {
+    "sales_margin_at_order_date": (behaviour.run_sales_margin_at_order_date,
+                                   behaviour_sql.SALES_MARGIN_AT_ORDER_DATE_SQL),
+    "products_bought_together": (behaviour.run_products_bought_together, behaviour_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (behaviour.run_customer_retention, behaviour_sql.CUSTOMER_RETENTION_SQL),
+    "sales_metric_view": (behaviour.run_sales_metric_view, behaviour_sql.SALES_METRIC_VIEW_SQL),
+    "quantity_by_country_natural_key": (behaviour.run_quantity_by_country_natural_key,
+                                        behaviour_sql.QUANTITY_BY_COUNTRY_NATURAL_KEY_SQL),
     "silver_customers": (build.run_silver_customers, ref.SILVER_CUSTOMERS_SQL),
     "silver_products": (build.run_silver_products, ref.SILVER_PRODUCTS_SQL),
     "silver_sales": (build.run_silver_sales, ref.SILVER_SALES_SQL),
@@ -57,3 +64,19 @@ def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     src = data_dir(folder)
     assert_same(job(spark, src), duck(src), sql)
+
+
+def test_a_large_order_is_compared_in_blocks(spark):
+    lines = [("big", f"p{k}") for k in range(9)] + [("small", "p1"), ("small", "p2"), (None, "p1"), ("small", None)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
+    rows = {(r.product_a, r.product_b): r for r in behaviour.products_bought_together(sales, block=2).collect()}
+    assert len(rows) == 36
+    assert rows["p1", "p2"].orders_together == 2 and rows["p1", "p2"].lift == 1.0
+    assert rows["p1", "p3"].confidence_ab == 0.5 and rows["p1", "p3"].confidence_ba == 1.0
+
+
+def test_metric_view_knows_its_dimensions(spark):
+    fact = spark.createDataFrame([(1.0, 2), (1.0, None)], "sales_amount double, quantity int")
+    assert behaviour.sales_metric_view(fact, []).collect()[0].line_count == 2
+    with pytest.raises(ValueError, match="order_year"):
+        behaviour.sales_metric_view(fact, ["order_year"])
