@@ -27,8 +27,8 @@ finished version.  Marks are read from the tables themselves once per run and
 then advanced by the maximum each append observed while writing; readers only
 see partitions whose commit finished.
 
-Known limits: NULL, late and same-day-as-mark order dates are never loaded
-(see ``orders_skipped_by_mark``); a crash inside a partition's file commit can
+Known limits: NULL, late and same-day-as-mark order dates are not loaded with
+their batch (see ``orders_skipped_by_mark``; ``recover`` appends those with a date); a crash inside a partition's file commit can
 leave part of that partition, which the rerun of the step replaces.
 """
 
@@ -129,6 +129,15 @@ def after_mark(df: DataFrame, mark: date | None) -> DataFrame:
     return df.where(F.col("OrderDate") > F.lit(mark))
 
 
+def priced(bronze: DataFrame, now: datetime) -> DataFrame:
+    """Silver rows: bronze orders with gross and net line totals and the processing time."""
+    return bronze.select(
+        "*",
+        gross_amount("ListPrice", "Quantity").alias("Total_Sales"),
+        net_amount("ListPrice", "Quantity", "DiscountPercent").alias("Final_Price"),
+        utc_instant(now).alias("processed_date"))
+
+
 @dataclass
 class BatchReport:
     batch_month: date
@@ -205,12 +214,16 @@ class OrderWarehouse:
         return (self.spark.read.schema(TABLE_SCHEMAS[step]).option("basePath", base)
                 .parquet(*paths).drop(LOAD_COLUMN))
 
+    def _partition(self, step: str, batch: Batch) -> DataFrame:
+        """What a step wrote for one batch."""
+        return self._partitions(step, batch.landed_until - 1, batch.landed_until)
+
     def mark(self, step: str) -> date | None:
         """The step's table's latest order date (read once per run, then carried forward).
 
-        Every append is later than everything before it, so the maximum lies
+        Every batch is later than everything before it, so the maximum lies
         in the newest partition that holds rows; partitions are read newest
-        first until one has a date.
+        first until one has a date.  Recovered orders, which are older, come last.
         """
         if step not in self._marks:
             value = None
@@ -285,12 +298,7 @@ class OrderWarehouse:
         bronze = self._partitions("bronze", self.last_done("silver"), batch.landed_until)
         if bronze is None:
             return 0
-        new = after_mark(bronze, mark).select(
-            "*",
-            gross_amount("ListPrice", "Quantity").alias("Total_Sales"),
-            net_amount("ListPrice", "Quantity", "DiscountPercent").alias("Final_Price"),
-            utc_instant(batch.now).alias("processed_date"))
-        got = self._write_partition(new, "silver", batch,
+        got = self._write_partition(priced(after_mark(bronze, mark), batch.now), "silver", batch,
                                     {"rows": F.count(F.lit(1)), "max": F.max("OrderDate")})
         self._advance_mark("silver", got["max"])
         return int(got["rows"])
@@ -323,26 +331,51 @@ class OrderWarehouse:
         self._dim_stats = (int(got["max_key"] or 0), int(got["current"]))
         return int(got["expired"]), int(got["inserted"])
 
-    def load_fact(self, batch: Batch) -> int:
-        if self.done("fact", batch):
-            return 0
-        new = self._new_for_fact(batch)
-        if new is None:
-            return 0
+    def _bound(self, silver: DataFrame) -> DataFrame:
+        """Fact rows of silver orders, each with the current version of its product."""
         current = self.dimension().where(F.col("is_current") == "Y")
         _, current_rows = self._dimension_stats()
-        bound = left_join_dimension(new, current, "ProductId", "ProductId", ["Product_SK"],
+        bound = left_join_dimension(silver, current, "ProductId", "ProductId", ["Product_SK"],
                                     known_rows=current_rows)
-        out = bound.select(
+        return bound.select(
             F.col("OrderId").cast("string").alias("OrderId"), "OrderDate",
             F.col("PostalCode").cast("string").alias("PostalCode"),
             "ShipMode", "Segment", "Country", "City", "State", "Region", "CostPrice", "ListPrice",
             "Quantity", "DiscountPercent", "Total_Sales", "Final_Price", "Product_SK")
-        got = self._write_partition(out, "fact", batch,
+
+    def load_fact(self, batch: Batch) -> int:
+        if self.done("fact", batch):
+            return 0
+        new = self._new_for_fact(batch)
+        if new is None:
+            return 0
+        got = self._write_partition(self._bound(new), "fact", batch,
                                     {"rows": F.count(F.lit(1)), "max": F.max("OrderDate")})
         self._advance_mark("fact", got["max"])
         return int(got["rows"])
 
+    def recover(self, skipped: DataFrame) -> DataFrame:
+        """Append orders that the marks skipped to bronze, silver and the fact; return their fact rows.
+
+        ``skipped`` holds one row of the feed for each order.  Orders that the fact already has are left
+        out, so a second run adds nothing.  Recoveries are numbered -1, -2, ... in place of a clock:
+        they move neither a mark nor what counts as landed.
+        """
+        last = self.last_done("fact")
+        if last is None:
+            raise ValueError("nothing has been loaded yet")
+        now = batch_until(last).now
+        recovery = Batch(EPOCH.date(), EPOCH + timedelta(microseconds=min(0, *self.done_loads("fact")) - 1))
+        missing = skipped.join(self.fact().select(F.col("OrderId").alias("__known")),
+                               F.col("OrderId").cast("string") == F.col("__known"), "left_anti")
+        rows = {"rows": F.count(F.lit(1))}
+        # A stopped recovery left no fact partition, so its number and what it wrote are replaced.
+        self._write_partition(missing.select(*ORDER_COLUMNS, utc_instant(now).alias("loaded_at")), "bronze",
+                              recovery, rows)
+        self._write_partition(priced(self._partition("bronze", recovery), now), "silver", recovery, rows)
+        self._write_partition(self._bound(self._partition("silver", recovery)), "fact", recovery, rows)
+        return self._partition("fact", recovery)
+
     def run_batch(self, feed: DataFrame, batch: Batch) -> BatchReport:
         report = BatchReport(batch.month)
         report.bronze_rows = self.load_bronze(feed, batch)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import round_half_up, utc_date
+from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import inner_join_dimension
+from starforge.operators.ordering import total_order
 from starforge.operators.quality import check_duplicates, compare_totals, key_profile
 from starforge.operators.scd2 import OPEN_END
 from starforge.operators.windows import trailing_window
@@ -257,8 +259,8 @@ def landing_file_audit(feed: DataFrame) -> DataFrame:
         F.max("OrderDate").alias("max_order_date"))
 
 
-def orders_skipped_by_mark(feed: DataFrame, bronze_with_batches: DataFrame) -> DataFrame:
-    """Feed rows the strict bronze mark never loaded, with the mark in force for their batch."""
+def skipped_rows(feed: DataFrame, bronze_with_batches: DataFrame) -> DataFrame:
+    """Whole feed rows that the strict bronze mark left out, with their batch and its mark."""
     rows = feed.withColumn("batch_month", landing_month("landed_at"))
     months = rows.select("batch_month").distinct()
     loaded_max = bronze_with_batches.groupBy("batch_month").agg(F.max("OrderDate").alias("__max"))
@@ -267,12 +269,29 @@ def orders_skipped_by_mark(feed: DataFrame, bronze_with_batches: DataFrame) -> D
     marks = (months.join(loaded_max, "batch_month", "left")
              .select("batch_month", F.max("__max").over(earlier).alias("mark")))
     joined = rows.join(F.broadcast(marks), "batch_month")
-    skipped = joined.where(F.col("OrderDate").isNull() | (F.col("OrderDate") <= F.col("mark")))
+    return joined.where(F.col("OrderDate").isNull() | (F.col("OrderDate") <= F.col("mark")))
+
+
+def orders_skipped_by_mark(feed: DataFrame, bronze_with_batches: DataFrame) -> DataFrame:
+    """Feed rows the strict bronze mark never loaded, with the mark in force for their batch."""
+    skipped = skipped_rows(feed, bronze_with_batches)
     return skipped.select("OrderId", "OrderDate", "source_file", "batch_month", "mark",
                           F.when(F.col("OrderDate").isNull(), "null_date")
                           .otherwise("not_after_mark").alias("reason"))
 
 
+def recover_late_orders(wh: OrderWarehouse, feed: DataFrame) -> DataFrame:
+    """Load the dated orders that the marks skipped; returns the fact rows added.
+
+    Of an order that was skipped several times, the row that landed last is taken.
+    """
+    skipped = skipped_rows(feed, wh.with_batches("bronze")).where(
+        F.col("OrderId").isNotNull() & F.col("OrderDate").isNotNull()).select(*feed.columns)
+    order = total_order(skipped, [F.col("landed_at").desc(), F.col("source_file").desc()],
+                        exclude=("landed_at", "source_file"))
+    return wh.recover(latest_per_key(skipped, ["OrderId"], order))
+
+
 # ---------------------------------------------------------------- runnable jobs
 
 _LOADED: DerivedTables[OrderWarehouse] = DerivedTables(["order_feed"])
@@ -488,3 +507,8 @@ def run_order_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame
     for name in names:
         log.info("quarantined %d rows: %s", obs.get[name], name)
     return store.read("quarantine", "order_feed")
+
+
+def run_late_order_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed batch into new tables, then the late orders; returns the orders recovered."""
+    return recover_late_orders(catch_up_load(spark, source_dir), read_feed(spark, source_dir, "order_feed"))
