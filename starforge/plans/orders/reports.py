@@ -26,7 +26,7 @@ from starforge.plans.orders.catchup import catch_up_load
 from starforge.plans.orders.load import (DIM_COLUMNS, FACT_COLUMNS, OrderWarehouse,
                                          landing_month, report_frame, run_incremental_load)
 from starforge.session import new_run_folder
-from starforge.sources import TableStore, read_feed
+from starforge.sources import TableStore, read_csv_inferred, read_feed, sanitize_column_names
 from starforge.sources.derived import DerivedTables
 
 log = logging.getLogger("starforge")
@@ -292,6 +292,16 @@ def recover_late_orders(wh: OrderWarehouse, feed: DataFrame) -> DataFrame:
     return wh.recover(latest_per_key(skipped, ["OrderId"], order))
 
 
+def create_order_source(spark: SparkSession, csv_path: str, store: TableStore) -> DataFrame:
+    """Create or replace the order source table from landed CSV files without a declared schema.
+
+    Spaces in column names become underscores.
+    """
+    store.ensure_databases(["source"])
+    store.replace(sanitize_column_names(read_csv_inferred(spark, csv_path)), "source", "orders")
+    return store.read("source", "orders")
+
+
 # ---------------------------------------------------------------- runnable jobs
 
 _LOADED: DerivedTables[OrderWarehouse] = DerivedTables(["order_feed"])

@@ -79,12 +79,43 @@ def read_csv_raw(spark: SparkSession, path: str, names: list[str],
     return reader.schema(schema).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a header CSV whose types are inferred (an extra pass), or taken from ``schema``."""
-    reader = spark.read.option("header", True)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+# What a text may be read as, one bit each; the first that all values of a column allow is its type.
+_VALUE_FORMS = {
+    "bigint": r"-?(0|[1-9][0-9]*)",
+    "double": r"-?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
+
+def found_types(texts: DataFrame) -> dict[str, str]:
+    """The type of every text column: BIGINT, DOUBLE or DATE if all its values are, else STRING.
+
+    One aggregate merges what each value allows, so the types don't depend on where a value
+    stands.  Numbers with leading zeros are codes, and stay text.  NULLs allow everything; a column
+    without values is text.
+    """
+    def allowed(text: Column) -> Column:
+        bits = [F.when(text.rlike(f"^(?:{form})$") & text.try_cast(kind).isNotNull(), 1 << bit).otherwise(0)
+                for bit, (kind, form) in enumerate(_VALUE_FORMS.items())]
+        code = text.rlike("^-?0[0-9]")
+        return F.when(text.isNotNull(), F.when(code, bits[2]).otherwise(bits[0] + bits[1] + bits[2]))
+
+    merged = texts.agg(*[F.bit_and(allowed(F.col(f"`{c}`"))) for c in texts.columns]).first()
+    return {name: next((kind for bit, kind in enumerate(_VALUE_FORMS) if (mask or 0) >> bit & 1), "string")
+            for name, mask in zip(texts.columns, merged)}
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read all header CSV files below ``path`` without a declared schema.
+
+    Types are found from the data (see ``found_types``).  Quoted fields may hold commas, quotes and line breaks,
+    and outer spaces stay; empty fields are NULL.
+    """
+    texts = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+             .option("recursiveFileLookup", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).csv(path))
+    texts = texts.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in texts.columns])
+    return texts.select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in found_types(texts).items()])
 
 
 def sanitize_column_names(df: DataFrame) -> DataFrame:

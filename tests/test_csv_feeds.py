@@ -6,7 +6,9 @@ import tempfile
 
 from starforge.plans.warehouse.build import load_bronze
 from starforge.session import new_run_folder
-from starforge.sources import WAREHOUSE_FEEDS, TableStore, read_feed
+from starforge.sources import (WAREHOUSE_FEEDS, TableStore, read_csv_inferred, read_feed,
+                               sanitize_column_names)
+from starforge.sources.feeds import found_types
 from tests.conftest import data_dir
 
 
@@ -71,3 +73,17 @@ def test_csv_landing_files_load_by_arrival_month(spark):
     assert all(r["loaded_at"] is not None for r in bronze)
     caught_up = catch_up_load(spark, src, fmt="csv")
     assert caught_up.fact().count() == wh.fact().count() == 2
+
+
+def test_types_are_found_from_all_values(spark, tmp_path):
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "a.csv").write_text('Order Id,Price,Day,Zip,City,None\n1,2,2024-01-31,01234," Aix, ""sud""\nFR ",\n')
+    (tmp_path / "b.csv").write_text("Order Id,Price,Day,Zip,City,None\n-2,2.5,2024-02-29,5,Köln,\n,,,,,\n")
+    df = sanitize_column_names(read_csv_inferred(spark, str(tmp_path)))
+    assert df.dtypes == [("Order_Id", "bigint"), ("Price", "double"), ("Day", "date"), ("Zip", "string"),
+                         ("City", "string"), ("None", "string")]
+    rows = {r[0]: tuple(r)[1:] for r in df.collect()}
+    assert rows[1] == (2.0, dt.date(2024, 1, 31), "01234", ' Aix, "sud"\nFR ', None)
+    assert rows[None] == (None,) * 5
+    texts = spark.createDataFrame([("99999999999999999999", "2024-02-30")], "big string, day string")
+    assert found_types(texts) == {"big": "double", "day": "string"}
