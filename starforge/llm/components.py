@@ -8,6 +8,7 @@ each only takes their minimum, which combines before the shuffle, and joins it b
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,23 @@ def smallest_members(links: DataFrame, staging: Staging, name: str = "links") ->
         if state == before:
             break
     return table.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+
+
+def smallest_labels(left: np.ndarray, right: np.ndarray, count: int, root: np.ndarray | None = None) -> np.ndarray:
+    """The smallest node of each of ``count`` nodes' components, for graphs that fit a task.
+
+    Links (left, right) are added to the components named by ``root``, by default of one node each.
+    """
+    nodes = np.arange(count)
+    root = nodes if root is None else root
+    left, right = np.concatenate([left, nodes]), np.concatenate([right, root])
+    while True:
+        low = np.minimum(root[left], root[right])
+        new = root.copy()
+        np.minimum.at(new, root[left], low)
+        np.minimum.at(new, root[right], low)
+        new = np.minimum(new, new[new])
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrow_groups import runs
 from starforge.llm.blocks import deal_block_pairs
-from starforge.llm.components import smallest_members
+from starforge.llm.components import smallest_labels, smallest_members
 from starforge.llm.row_ids import given, number_missing_ids
 from starforge.llm.staging import Staging
 
@@ -105,22 +105,6 @@ def unit_rows(lists: pa.Array) -> np.ndarray:
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
-def roots(left: np.ndarray, right: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """The smallest node of each node's component once links are added to the components ``root``."""
-    nodes = np.arange(len(root))
-    left, right = np.concatenate([left, nodes]), np.concatenate([right, root])
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, root[left], low)
-        np.minimum.at(new, root[right], low)
-        new = np.minimum(new, new[new])
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def near_groups(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                 threshold: float = 0.9, hashes: int = HASHES, tables: int = TABLES, visits: int = VISITS,
                 block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
@@ -203,7 +187,7 @@ def near_groups(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
                     a, b = a[here], b[here]
                     np.add.at(links, a, copies[b])
                     np.add.at(links, b, copies[a])
-                    root = roots(a, b, root)
+                    root = smallest_labels(a, b, len(root), root)
             linked = np.flatnonzero(links)
             if len(linked):
                 yield pa.RecordBatch.from_arrays(

@@ -120,7 +120,7 @@ def test_long_texts_that_share_an_id_stay_apart(spark):
 
 def test_packing_keeps_every_token_once(documents, empty):
     rows = packing.pack_documents(documents, capacity=128, task_rows=20).collect()
-    counts = {r.id: r.tokens for r in packing.count_tokens(documents, "doc_id", "text", "source", None)
+    counts = {r.id: r.tokens for r in packing.measure_documents(documents, "doc_id", "text", "source", None)
               .collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -145,10 +145,40 @@ def test_packing_keeps_every_token_once(documents, empty):
 
 def test_near_copies_are_packed_apart(spark):
     copies = [" ".join([*BASE[:k], "changed", *BASE[k:]]) for k in range(0, 120, 10)]
-    df = spark.createDataFrame([(k, text, f"s{k}") for k, text in enumerate(copies)],
+    others = [prose(100) for _ in range(40)]
+    df = spark.createDataFrame([(k, text, f"s{k}") for k, text in enumerate(copies + others)],
                                "doc_id long, text string, source string")
-    assert packing.pack_documents(df).select("sequence").distinct().count() < len(copies)
-    assert packing.pack_apart(df, words=4, percent=85).select("sequence").distinct().count() == len(copies)
+    held = defaultdict(list)
+    for row in packing.pack_documents(df).collect():
+        held[row.sequence].append(row.doc_id < len(copies))
+    assert max(map(sum, held.values())) == 1 and len(held) == len(copies)
+
+
+def test_best_fit_takes_the_tightest_compatible_sequence():
+    chance = random.Random(2)
+    for _ in range(200):
+        items = sorted(((chance.randint(1, 20), 1 << chance.randint(0, 4), 1 << chance.randint(0, 9))
+                        for _ in range(chance.randint(1, 40))), reverse=True)
+        opened = []
+        for (length, source, cluster), (sequence, offset) in zip(items, packing.best_fit(*zip(*items), 20)):
+            fitting = [room for room, sources, clusters in opened
+                       if room >= length and not sources & source and not clusters & cluster]
+            if sequence == len(opened):
+                assert not fitting and offset == 0
+                opened.append([20, 0, 0])
+            else:
+                assert opened[sequence][0] == min(fitting) and offset == 20 - opened[sequence][0]
+                assert not opened[sequence][1] & source and not opened[sequence][2] & cluster
+            held = opened[sequence]
+            held[:] = held[0] - length, held[1] | source, held[2] | cluster
+
+
+def test_any_number_of_blanks_is_encoded(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string").withColumn("source", F.lit("s"))
+    row = byte_bpe.decode_ids(byte_bpe.encode_texts(df)).first()
+    assert bytes(row.decoded).decode() == text
+    assert packing.pack_documents(df).agg(F.sum("tokens")).first()[0] == len(row.ids)
 
 
 def test_languages_on_held_out_texts(spark, empty):
