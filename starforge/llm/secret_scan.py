@@ -31,19 +31,20 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 FORM_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
-# Unbroken runs that the token test looks at.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Unbroken runs that the token test looks at; shorter ones tell too little.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Known, harmless random strings: digests of the usual hash functions (32 to 128 hex digits).
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
                     r"|[0-9a-f]{128})")
 # UUIDs, numbers, one letter repeated, and the alphabet.
 IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_=+/-]+"
                         r"|([A-Za-z])\1+|(?i:abcdefghijklmnopqrstuvwxyz)")
-# Letters of one case (a capital may lead): names, paths or random letters.
-LETTERS = re.compile(r"[A-Za-z]?[a-z_=+/-]+|[A-Z_=+/-]+")
-SEPARATORS = re.compile(r"[_=+/-]+")
-# Shorter parts of names are often abbreviations, and fewer letters in all tell too little.
-PART_LETTERS, LEAST_LETTERS = 8, 16
+# The words of a name or a path: its letters, parted by other signs and where capitals begin.
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A run is a name or a path if so many of its letters lie in words that take one token for three letters or more.
+WORD_SHARE = 0.4
+# Letters of one case tell less; shorter runs of them may be rare words.
+ONE_CASE, ONE_CASE_LENGTH = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+"), 20
 # Random base-64 text measures 1.3 to 1.9 characters a token, names and words 2.5 and more.
 MAX_CHARS_PER_TOKEN = 2.1
 
@@ -54,13 +55,16 @@ def is_random(run: str, encoder: tiktoken.Encoding, max_chars_per_token: float)
     """Whether a run needs so many tokens that it can't be words, names or numbers."""
     if DIGEST.fullmatch(run) or IDENTIFIER.fullmatch(run):
         return False
-    if LETTERS.fullmatch(run):
-        # The vocabulary knows most words in lower case only.
-        parts = [part.lower() for part in SEPARATORS.split(run) if len(part) >= PART_LETTERS]
-        letters = sum(map(len, parts))
-        return letters >= LEAST_LETTERS and letters <= max_chars_per_token * sum(
-            len(encoder.encode_ordinary(part)) for part in parts)
-    return len(run) <= max_chars_per_token * len(encoder.encode_ordinary(run))
+    if len(run) < ONE_CASE_LENGTH and ONE_CASE.fullmatch(run):
+        return False
+    # The vocabulary knows most words in lower case only, and many with a space before them.
+    words = [word.lower() for word in WORDS.findall(run) if len(word) > 2]
+    known = sum(len(word) for word in words if len(word) >= 3 * min(
+        len(encoder.encode_ordinary(word)), len(encoder.encode_ordinary(" " + word))))
+    if known >= WORD_SHARE * sum(map(str.isalpha, run)):
+        return False
+    plain = run.lower() if run.isupper() else run
+    return len(run) <= max_chars_per_token * len(encoder.encode_ordinary(plain))
 
 
 def spans_of(text: str, encoder: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple]:

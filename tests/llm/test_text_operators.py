@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -65,6 +66,40 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+# Names, paths and constants as they stand in real texts.
+NAMES = """
+src/main/java/com/acme/FooBarFactory org/wiki/History_of_France /usr/lib/x86_64-linux-gnu/libstdc++ MAX_RETRY_COUNT_V2_DEFAULT
+/etc/nginx/sites-enabled/default /var/log/apache2/error_log getAllCustomerNamesByRegion internationalization_settings
+https/www/example/products/2024/summer-sale application/vnd.openxmlformats-officedocument AbstractSingletonProxyFactoryBean
+com/questions/11828270/how-do-i-exit-vim node_modules/react-dom/umd/react-dom /home/ubuntu/projects/webapp/static/css
+DEFAULT_CONNECTION_TIMEOUT_MS HTTP_PROXY_AUTHENTICATION_REQUIRED user-profile-settings-panel-v3 dev/null/2020-01-01/backup-files
+Donaudampfschifffahrtsgesellschaft Rindfleischetikettierung anticonstitutionnellement electroencefalografista
+spark/sql/catalyst/expressions/Literal ResNet50-ImageNet-pretrained-v2 /2019/05/17/new-york-times-best-sellers
+MACOSX_DEPLOYMENT_TARGET CMAKE_CXX_STANDARD_REQUIRED python3-dev-build-essential libgtk-3-0_3_24_20-0ubuntu1
+onClickSubmitButtonHandler XMLHttpRequestEventTarget getElementsByClassName addEventListenerOptions
+/blog/2018/11/machine-learning-for-beginners en-US/docs/Web/JavaScript/Reference/Global_Objects
+tests/unit/test_user_authentication github/workflows/continuous-integration LICENSE-APACHE-2-0-header
+kubernetes-dashboard-token-controller INSERT_INTO_SALES_ORDER_DETAIL customer_id_2021_q3_report_final
+/dp/category/books-and-magazines/page-12 org/apache/hadoop/fs/FileSystem WindowsPowerShellExecutionPolicy
+SELECT_COUNT_FROM_ORDERS_TABLE usr/local/share/man/man1 Mozilla/5-0-compatible-MSIE-10-0-Windows-NT-6-2
+com/watch/list/recommended-videos-for-you the-quick-brown-fox-jumps-over-the-lazy-dog BasicAuthenticationFilterChain
+shared/components/NavigationBar/index images/2022/03/IMG_20220315_142530 DSC00012-copy-edited-final-version
+utf8mb4_unicode_ci_collation openssl-1-1-1k-source-distribution intel-core-i7-9700K-processor-8-cores
+""".split()
+
+
+def test_names_and_paths_are_no_secrets_but_random_keys_are(spark):
+    chance = random.Random(4)
+    alphabets = {"letters and digits": (string.ascii_letters + string.digits, 16), "base 64": (
+        string.ascii_letters + string.digits + "+/", 24), "base 32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32)}
+    # Made-up keys.
+    keys = ["".join(chance.choices(letters, k=length)) for letters, length in alphabets.values() for _ in range(300)]
+    df = spark.createDataFrame([(i, f"see {run} here") for i, run in enumerate(keys + NAMES)],
+                               "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(df).collect() if r.spans}
+    assert len(NAMES) >= 50 and max(found) < len(keys) and len(found) >= 0.98 * len(keys)
+
+
 def test_random_letters_of_one_case_are_secrets(spark):
     # Made-up keys.
     keys = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz", k=24)) for k in range(100)]
