@@ -43,8 +43,11 @@ IDENTIFIER = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A run is a name or a path if so many of its letters lie in words that take one token for three letters or more.
 WORD_SHARE = 0.4
-# Letters of one case tell less; shorter runs of them may be rare words.
+# Letters of one case (a capital may lead) tell less: shorter runs of them may be rare words.
 ONE_CASE, ONE_CASE_LENGTH = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+"), 20
+SEPARATORS = re.compile(r"[_=+/-]+")
+# Where such parts make up most of a run, only those count that are too long for abbreviations.
+PART_SHARE, PART_LETTERS, LEAST_LETTERS = 0.6, 8, 16
 # Random base-64 text measures 1.3 to 1.9 characters a token, names and words 2.5 and more.
 MAX_CHARS_PER_TOKEN = 2.1
 
@@ -63,8 +66,13 @@ def is_random(run: str, encoder: tiktoken.Encoding, max_chars_per_token: float)
         len(encoder.encode_ordinary(word)), len(encoder.encode_ordinary(" " + word))))
     if known >= WORD_SHARE * sum(map(str.isalpha, run)):
         return False
-    plain = run.lower() if run.isupper() else run
-    return len(run) <= max_chars_per_token * len(encoder.encode_ordinary(plain))
+    parts = [part for part in SEPARATORS.split(run) if ONE_CASE.fullmatch(part)]
+    if sum(map(len, parts)) >= PART_SHARE * sum(map(str.isalnum, run)):
+        parts = [part.lower() for part in parts if len(part) >= PART_LETTERS]
+        letters = sum(map(len, parts))
+        return letters >= LEAST_LETTERS and letters <= max_chars_per_token * sum(
+            len(encoder.encode_ordinary(part)) for part in parts)
+    return len(run) <= max_chars_per_token * len(encoder.encode_ordinary(run))
 
 
 def spans_of(text: str, encoder: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple]:
