@@ -76,10 +76,10 @@ def repeated_window_words(words: Column) -> Column:
     return F.when(F.size(words) < WINDOW_WORDS, 0).otherwise(repeated)
 
 
-def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``df`` with the column ``ledger``: measurements and ``failures``, a bit for each broken rule.
+def measure_texts(df: DataFrame, text_col: str = "text", name: str = "ledger") -> DataFrame:
+    """``df`` with the column ``name``: measurements and ``failures``, a bit for each broken rule.
 
-    An input column called ``ledger`` is replaced.
+    An input column of that name is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -104,7 +104,7 @@ def measure_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
                         sum(bits[1:], bits[0]).alias("failures"))
 
     measured = let(words_of(text), lambda words: let(lines, lambda ls: measurements(words, ls)))
-    return df.withColumn("ledger", let(measured, judged))
+    return df.withColumn(name, let(measured, judged))
 
 
 def passes(policy: str, failures: Column | None = None) -> Column:
@@ -115,7 +115,8 @@ def passes(policy: str, failures: Column | None = None) -> Column:
 
 def apply_rules(df: DataFrame, policy: str = "v1", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` whose text passes the policy, with the same columns."""
-    return measure_texts(df, text_col).where(passes(policy)).select(*[f"`{c}`" for c in df.columns])
+    judged = measure_texts(df, text_col, "__ledger")
+    return judged.where(passes(policy, F.col("__ledger.failures"))).select(*[f"`{c}`" for c in df.columns])
 
 
 def ablations(ledger: DataFrame, policy: str = "v1") -> DataFrame:
