@@ -132,6 +132,8 @@ class PageWriter:
         return self.element(ARTICLE, named, content, f' {LABEL}="1"')
 
     def page(self) -> str:
+        if self.chance(0.05):
+            return f'<span {LABEL}="1">{self.sentences(1, 5)}</span>'
         if self.chance(0.08):
             return self.article(0.0, "")
         named = self.random.choice((0.0, 0.6, 1.0))

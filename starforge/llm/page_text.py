@@ -83,6 +83,7 @@ class BlockReader:
         self.blocks: list[tuple[str, list[str], bool]] = []
         self.texts: list[str] = []
         self.linked = 0
+        self.label: str | None = None
         self.titled = False
         self.parts = 0
         # For each block its part of the page, and the parts that hold a title or a long text.
@@ -160,14 +161,15 @@ class BlockReader:
         place = self.open[-1]
         if text and not place.unseen:
             self.texts.append(unescape(text))
+            self.label = place.label or self.label  # the element may end before the block does
             self.linked += len(text) * place.linked
 
     def end_block(self) -> None:
         if self.texts:
             text = " ".join("".join(self.texts).split())
             if text:
-                self.blocks.append((text, self.hints(text), self.open[-1].label == "1"))
-            self.texts, self.linked = [], 0
+                self.blocks.append((text, self.hints(text), self.label == "1"))
+            self.texts, self.linked, self.label = [], 0, None
 
     def hints(self, text: str) -> list[str]:
         """What may tell whether a block is main text."""
