@@ -132,20 +132,17 @@ def emissions_grid_cells(parsed: DataFrame) -> DataFrame:
 def emissions_population_regression(parsed: DataFrame) -> DataFrame:
     """Least squares fit of ln(emissions) on ln(population): the emissions elasticity.
 
-    The fit needs only six sums, which combine map-side in one aggregation.
+    All sums are taken around the mean and combine map-side in one aggregation.  Fewer than two rows, or
+    equal populations, have no line.
     """
     kept = parsed.where((F.col("population_value") > 0) & (F.col("emissions_value") > 0))
     x, y = F.ln("population_value"), F.ln("emissions_value")
-    s = kept.agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                 F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).alias("syy"))
-    n = F.col("n").cast("double")
-    sxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    syy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    ok = (F.col("n") >= 2) & (sxx > 0)
-    slope = F.when(ok, sxy / sxx)
-    intercept = F.when(ok, (F.col("sy") - slope * F.col("sx")) / n)
-    r2 = F.when(ok, F.when(syy > 0, sxy * sxy / (sxx * syy)).otherwise(F.lit(1.0)))
+    s = kept.agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"), F.var_pop(x).alias("sxx"),
+                 F.covar_pop(x, y).alias("sxy"), F.var_pop(y).alias("syy"), (F.min(x) < F.max(x)).alias("spread"),
+                 (F.min(y) < F.max(y)).alias("rises"))
+    slope = F.when(F.col("spread"), F.col("sxy") / F.col("sxx"))
+    intercept = F.col("my") - slope * F.col("mx")
+    r2 = F.when(F.col("spread"), F.when(F.col("rises"), slope * F.col("sxy") / F.col("syy")).otherwise(F.lit(1.0)))
     return s.select("n", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 
