@@ -37,6 +37,8 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -74,6 +76,8 @@ TABLE_SCHEMAS = {
              "Country STRING, City STRING, State STRING, Region STRING, CostPrice DOUBLE, "
              "ListPrice DOUBLE, Quantity INT, DiscountPercent DOUBLE, Total_Sales DOUBLE, "
              "Final_Price DOUBLE, Product_SK BIGINT"),
+    "rollup": ("Region STRING, order_year INT, fact_rows BIGINT, total_quantity BIGINT, net_sales DOUBLE, "
+               "orders BINARY, versions BINARY"),
 }
 
 
@@ -148,8 +152,16 @@ class BatchReport:
     fact_rows: int = 0
 
 
+@dataclass
+class RollbackReport:
+    table_name: str
+    rows_removed: int
+    rows_reopened: int
+    rows_left: int
+
+
 class OrderWarehouse:
-    """The four incremental tables under one root.
+    """The four incremental tables under one root, and the roll-ups of the fact's loads.
 
     A step for a batch is finished when it has a committed partition with the
     batch's clock or a later one; marks, the largest surrogate key and the dimension size are
@@ -158,7 +170,7 @@ class OrderWarehouse:
     """
 
     TABLES = {"bronze": "bronze_orders", "silver": "silver_orders", "dim": "dim_product",
-              "fact": "fact_sales"}
+              "fact": "fact_sales", "rollup": "fact_rollups"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -206,7 +218,11 @@ class OrderWarehouse:
 
     def _partitions(self, step: str, after: int | None, upto: int) -> DataFrame | None:
         """Committed partitions in ``(after, upto]``, read by path (no listing of the whole table)."""
-        loads = [u for u in self.done_loads(step) if u <= upto and (after is None or u > after)]
+        return self._loads(step, [u for u in self.done_loads(step)
+                                  if u <= upto and (after is None or u > after)])
+
+    def _loads(self, step: str, loads: list[int]) -> DataFrame | None:
+        """What a step wrote in the given loads; None without any."""
         if not loads:
             return None
         base = self.path(self.TABLES[step])
@@ -251,7 +267,10 @@ class OrderWarehouse:
         return self._published("fact")
 
     def dimension(self) -> DataFrame:
-        last = self.last_done("dim")
+        return self._dimension_version(self.last_done("dim"))
+
+    def _dimension_version(self, last: int | None) -> DataFrame:
+        """The dimension as a load left it; empty before the first."""
         if last is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
         version = self.spark.read.schema(TABLE_SCHEMAS["dim"]).parquet(
@@ -376,6 +395,70 @@ class OrderWarehouse:
         self._write_partition(self._bound(self._partition("silver", recovery)), "fact", recovery, rows)
         return self._partition("fact", recovery)
 
+    def load_rollups(self, roll_up: Callable[[DataFrame], DataFrame]) -> int:
+        """Store ``roll_up`` of the fact rows of every load that has none yet; returns how many."""
+        missing = [u for u in self.done_loads("fact") if u not in self.done_loads("rollup")]
+
+        def write(load: int) -> None:
+            self._write_partition(roll_up(self._loads("fact", [load])), "rollup", batch_until(load),
+                                  {"rows": F.count(F.lit(1))})
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(write, missing))
+        return len(missing)
+
+    def rollups(self) -> DataFrame:
+        """The stored roll-ups of all loads."""
+        return self._published("rollup")
+
+    def roll_back(self, month: date) -> list[RollbackReport]:
+        """Take the batches that landed in ``month`` or later back out of every table.
+
+        The tables then hold what they held after the last earlier batch, and the next run loads
+        the batches again.  Late orders recovered since then go too.  An undone load's partition is
+        replaced by an empty one without a commit marker, newest first, and the fact before the tables
+        that it is built from: a stopped rollback leaves what a stopped run would, and can be repeated.
+        """
+        start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
+        first = (start - EPOCH) // timedelta(microseconds=1)
+        undone = {u for step in self.TABLES for u in self.done_loads(step) if u >= first}
+        if any(u < 0 for u in self.done_loads("bronze")):
+            undone |= {r[0] for r in self._finished("bronze").where(
+                (F.col(LOAD_COLUMN) < 0) & (F.col("loaded_at") >= utc_instant(start)))
+                .select(LOAD_COLUMN).distinct().collect()}
+        kept = {step: [u for u in self.done_loads(step) if u not in undone] for step in self.TABLES}
+        last = max(kept["fact"], default=None)
+        if last is not None and last not in kept["dim"]:
+            raise ValueError(f"no product dimension is stored for the time before {month}: "
+                             "the batches around it were loaded in one pass")
+
+        def rows(step: str, loads: list[int]) -> int:
+            return self._loads(step, loads).count() if loads else 0
+
+        reports = {step: RollbackReport(step, rows(step, [u for u in self.done_loads(step) if u in undone]), 0,
+                                        rows(step, kept[step])) for step in ("bronze", "silver", "fact")}
+        before, after = self.dimension(), self._dimension_version(max(kept["dim"], default=None))
+        was_current = before.where(F.col("is_current") == "Y").select("Product_SK")
+        left = after.count()
+        reports["dim"] = RollbackReport(
+            "dimension", before.count() - left,
+            after.where(F.col("is_current") == "Y").join(was_current, "Product_SK", "left_anti").count(), left)
+
+        for step in reversed(self.TABLES):
+            for load in sorted(undone.intersection(self.done_loads(step)), reverse=True):
+                self._withdraw(step, load)
+        self._marks.clear()
+        self._dim_stats = None
+        return [reports[step] for step in ("bronze", "silver", "dim", "fact")]
+
+    def _withdraw(self, step: str, load: int) -> None:
+        """Replace a load's partition by an empty one that doesn't count as committed."""
+        (self.spark.createDataFrame([], TABLE_SCHEMAS[step]).write.mode("overwrite")
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .parquet(f"{self.path(self.TABLES[step])}/{LOAD_COLUMN}={load}"))
+        with self._lock:
+            self._done[step].discard(load)
+
     def run_batch(self, feed: DataFrame, batch: Batch) -> BatchReport:
         report = BatchReport(batch.month)
         report.bronze_rows = self.load_bronze(feed, batch)
