@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -263,23 +264,41 @@ def test_licenses(spark, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
-def test_unigram_counts_match_the_plain_recursion(documents, empty):
+def test_pretokens_match_the_split_pattern():
+    parts = ["a", "é", "漢字", "7", "½", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'", "'s", "'re", "'ll", "'Ve",
+             "'d", "v", "r", "-", "…", "😀", "\x1c", "\r\n"]
+    texts = ["", *["".join(RANDOM.choices(parts, k=RANDOM.randint(0, 12))) for _ in range(5000)], "'", "'l", "", ""]
+    data = [text.encode() for text in texts]
+    edges = np.cumsum([0, *map(len, data)])
+    found = token_counts.pretoken_starts(np.frombuffer(b"".join(data), np.uint8), edges)
+    wanted = [edge + len(text[:m.start()].encode()) for text, edge in zip(texts, edges.tolist())
+              for m in regex.finditer(SPLIT_PATTERN, text)]
+    assert found.tolist() == wanted
+
+
+def test_unigram_counts_match_the_plain_recursion(spark, documents, empty):
     with open(ranks_path(), "rb") as file:
         scores = token_counts.rank_scores(parse_ranks(file.read()))
+    longest = max(map(len, scores))
 
     def pieces(word: bytes) -> int:
         best = [(0, 0)]
         for end in range(1, len(word) + 1):
             best.append(max((best[start][0] + scores[word[start:end]], best[start][1] - 1)
-                            for start in range(max(0, end - 64), end) if word[start:end] in scores))
+                            for start in range(max(0, end - longest), end) if word[start:end] in scores))
         return -best[-1][1]
 
-    rows = {r.doc_id: r.n_tokens for r in token_counts.unigram_token_counts(documents).collect()}
+    rows = {r.doc_id: r for r in token_counts.unigram_token_counts(documents).collect()}
     for i, text in enumerate(TEXTS):
-        assert rows[i * 7] == sum(pieces((" " if k else "").encode() + w.encode())
-                                  for k, w in enumerate(words(text)))
+        assert rows[i * 7].n_words == len(words(text))
+        assert rows[i * 7].n_tokens == sum(pieces(t.encode()) for t in regex.findall(SPLIT_PATTERN, text or ""))
     assert token_counts.unigram_token_counts(empty).count() == 0
 
+    runs = [" " * 5000 + "x", "\n\n    if x:\n\treturn", "".join(RANDOM.choices("acgt", k=3000))]
+    df = spark.createDataFrame([(i, run) for i, run in enumerate(runs)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in token_counts.unigram_token_counts(df).collect()} == {
+        i: sum(pieces(t.encode()) for t in regex.findall(SPLIT_PATTERN, run)) for i, run in enumerate(runs)}
+
 
 @pytest.mark.parametrize("block_rows", [4096, 20])
 def test_embedding_groups_match_brute_force(spark, block_rows):
