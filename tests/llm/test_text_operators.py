@@ -264,6 +264,81 @@ def test_licenses(spark, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+# License texts as they stand in software, with made-up holders.
+MIT_TEXT = """Copyright (c) 2021 Ada Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_THIRD = """
+3. Neither the name of Example Corp nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission."""
+GNU_TEXT = """# This program is free software%s you can redistribute it and/or modify it under the terms
+# of the GNU %sGeneral Public License as published by the Free Software Foundation, either version %s
+# of the License, or (at your option) any later version."""
+
+
+def test_license_texts(spark):
+    texts = {MIT_TEXT: ["MIT"], BSD_TEXT: ["BSD-2-Clause"], BSD_TEXT + BSD_THIRD: ["BSD-3-Clause"],
+             BSD_TEXT.split(":")[0]: ["BSD"], MIT_TEXT + BSD_TEXT: ["BSD-2-Clause", "MIT"],
+             MIT_TEXT.replace("Software", "Program").replace("substantial ", ""): [],
+             MIT_TEXT.replace("free of charge", "gratis").replace("merge", "join"): ["MIT"],
+             GNU_TEXT % (":", "", "3"): ["GPL-3.0"], GNU_TEXT % (";", "", "2"): ["GPL-2.0"],
+             GNU_TEXT % (":", "Lesser ", "3"): ["LGPL-3.0"], GNU_TEXT % (":", "Lesser ", "2.1"): ["LGPL-2.1"],
+             GNU_TEXT % (":", "Affero ", "3"): ["AGPL-3.0"],
+             "licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+             "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["LGPL-3.0"],
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+                 ["CC-BY-SA-4.0"],
+             "Permission to deal in the software was granted, free of charge, by the ministry.": []}
+    rows = [(i, f"{lead} {text} {prose(40)}") for i, (text, lead) in enumerate(
+        (text, lead) for text in texts for lead in ("", *(prose(k) for k in range(1, 17))))]
+    found = {r.doc_id: [x.license for x in r.licenses] for r in license_scan.find_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wanted = {i: names for i, names in enumerate(names for names in texts.values() for _ in range(17))}
+    assert found == wanted
+
+
+def test_licenses_match_the_plain_comparison(spark):
+    """Edited copies of passages of every length: found exactly if enough shingles are left."""
+    passages = {f"L{k:02}": prose(length) for k, length in enumerate([5, 6, 8, 11, 14, 20, 33, 40, 80, 150])}
+    known = {name: [[text]] for name, text in passages.items()}
+
+    def cut(text):
+        found = [w for w in re.split(r"[^\w]+", text.lower()) if w]
+        return {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+
+    texts = []
+    for text in passages.values():
+        for edits in range(9):
+            copy = text.split()
+            for _ in range(edits):
+                copy[RANDOM.randrange(len(copy))] = "edited"
+            texts += [" ".join([prose(RANDOM.randint(1, 30)), *copy, prose(9)])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(x.license, x.percent) for x in r.licenses]
+             for r in license_scan.find_licenses(df, licenses=known).collect()}
+    for i, text in enumerate(texts):
+        shares = {name: 100 * len(cut(text) & cut(p)) // len(cut(p)) for name, p in passages.items()}
+        assert found[i] == [(name, share) for name, share in shares.items() if share >= 80]
+
+
 def test_pretokens_match_the_split_pattern():
     parts = ["a", "é", "漢字", "7", "½", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'", "'s", "'re", "'ll", "'Ve",
              "'d", "v", "r", "-", "…", "😀", "\x1c", "\r\n"]
