@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import assign_dense_keys
 
+BLOCK_ROWS = 100_000
+
 
 def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                     order: Sequence[Column]) -> DataFrame:
+                     order: Sequence[Column], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Set ``end`` to the next version's ``start`` minus one day, NULL for the last version.
 
     ``order`` ranks the versions of one key (start date first, then tie breakers).  Rows
     without a key count as versions of one key, of which there may be many; so all rows are
-    numbered in order across tasks, and each takes the start of the next number.
+    numbered in order across tasks and looked through in blocks of consecutive numbers, each
+    with the first row of the next block behind its own.
     """
     by_key = [F.col(f"`{k}`").asc_nulls_first() for k in keys]
-    numbered = assign_dense_keys(df, [*by_key, *order], "__at")
-    following = numbered.select((F.col("__at") - 1).alias("__at"), F.col(start).alias("__next"),
-                                F.struct(*[F.col(f"`{k}`") for k in keys]).alias("__key"))
+    at, block = F.col("__at"), F.floor(F.col("__at") / block_rows)
+    placed = assign_dense_keys(df, [*by_key, *order], "__at").withColumn("__block", F.explode(
+        F.when(at % block_rows == 0, F.array(block, block - 1)).otherwise(F.array(block))))
     own = F.struct(*[F.col(f"`{k}`") for k in keys])
-    return (numbered.join(following, "__at", "left")
-            .withColumn(end, F.when(own.eqNullSafe(F.col("__key")), F.date_sub("__next", 1)))
+    following = F.lead(F.struct(own.alias("key"), F.col(start).alias("start"))).over(
+        Window.partitionBy("__block").orderBy("__at"))
+    return (placed.withColumn("__next", following).where(block == F.col("__block"))
+            .withColumn(end, F.when(own.eqNullSafe(F.col("__next.key")), F.date_sub("__next.start", 1)))
             .select(*[f"`{c}`" for c in df.columns]))

@@ -1,0 +1,20 @@
+"""End dates of versions, whatever blocks the rows are looked through in."""
+
+from datetime import date, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from starforge.operators.versions import derive_end_dates
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 7, 100_000])
+def test_end_dates_do_not_depend_on_the_blocks(spark, block_rows):
+    first = date(2024, 1, 1)
+    rows = [(key, first + timedelta(days=3 * k + shift), None) for shift, (key, count) in enumerate(
+        [("A", 1), ("B", 5), (None, 9), ("C", 4)]) for k in range(count)] + [("D", None, first)]
+    df = spark.createDataFrame(rows, "key string, start date, end date").repartition(3)
+    found = derive_end_dates(df, ["key"], "start", "end", [F.col("start").asc_nulls_first()], block_rows)
+    last = {key: max((s for k, s, _ in rows if k == key and s), default=None) for key, _, _ in rows}
+    wanted = [(key, start, None if start == last[key] else start + timedelta(days=2)) for key, start, _ in rows]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, wanted))
