@@ -170,14 +170,16 @@ class OrderWarehouse:
     """
 
     TABLES = {"bronze": "bronze_orders", "silver": "silver_orders", "dim": "dim_product",
-              "fact": "fact_sales", "rollup": "fact_rollups"}
+              "fact": "fact_sales"}
+    # With what is derived from the fact's loads on demand.
+    STORED = TABLES | {"rollup": "fact_rollups"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._done = {step: {int(v) for v in
                              committed_partitions(spark, self.path(table), LOAD_COLUMN)}
-                      for step, table in self.TABLES.items()}
+                      for step, table in self.STORED.items()}
         self._marks: dict[str, date | None] = {}
         self._dim_stats: tuple[int, int] | None = None
         self._lock = threading.Lock()
@@ -205,12 +207,12 @@ class OrderWarehouse:
         return self.spark.read.schema(TABLE_SCHEMAS[step]).parquet(self.path(table))
 
     def _step_of(self, table: str) -> str:
-        return next(step for step, t in self.TABLES.items() if t == table)
+        return next(step for step, t in self.STORED.items() if t == table)
 
     def _write_partition(self, df: DataFrame, step: str, batch: Batch, counters: dict) -> dict:
         obs = Observation(f"{step}-{batch.month}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, *[c.alias(n) for n, c in counters.items()])
-        target = f"{self.path(self.TABLES[step])}/{LOAD_COLUMN}={batch.landed_until}"
+        target = f"{self.path(self.STORED[step])}/{LOAD_COLUMN}={batch.landed_until}"
         observed.write.mode("overwrite").parquet(target)
         with self._lock:
             self._done[step].add(batch.landed_until)
@@ -225,7 +227,7 @@ class OrderWarehouse:
         """What a step wrote in the given loads; None without any."""
         if not loads:
             return None
-        base = self.path(self.TABLES[step])
+        base = self.path(self.STORED[step])
         paths = [f"{base}/{LOAD_COLUMN}={u}" for u in loads]
         return (self.spark.read.schema(TABLE_SCHEMAS[step]).option("basePath", base)
                 .parquet(*paths).drop(LOAD_COLUMN))
@@ -274,7 +276,7 @@ class OrderWarehouse:
         if last is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
         version = self.spark.read.schema(TABLE_SCHEMAS["dim"]).parquet(
-            f"{self.path(self.TABLES['dim'])}/{LOAD_COLUMN}={last}")
+            f"{self.path(self.STORED['dim'])}/{LOAD_COLUMN}={last}")
         return version.select(*DIM_COLUMNS)
 
     def with_batches(self, step: str) -> DataFrame:
@@ -286,9 +288,9 @@ class OrderWarehouse:
         return self._finished(step).drop(LOAD_COLUMN)
 
     def _finished(self, step: str) -> DataFrame:
-        df = self._read(self.TABLES[step])
+        df = self._read(self.STORED[step])
         if df is None:
-            raise ValueError(f"{self.TABLES[step]} has not been loaded yet")
+            raise ValueError(f"{self.STORED[step]} has not been loaded yet")
         return df.where(F.col(LOAD_COLUMN).isin(self.done_loads(step)))
 
     def _dimension_stats(self) -> tuple[int, int]:
@@ -421,12 +423,12 @@ class OrderWarehouse:
         """
         start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
         first = (start - EPOCH) // timedelta(microseconds=1)
-        undone = {u for step in self.TABLES for u in self.done_loads(step) if u >= first}
+        undone = {u for step in self.STORED for u in self.done_loads(step) if u >= first}
         if any(u < 0 for u in self.done_loads("bronze")):
             undone |= {r[0] for r in self._finished("bronze").where(
                 (F.col(LOAD_COLUMN) < 0) & (F.col("loaded_at") >= utc_instant(start)))
                 .select(LOAD_COLUMN).distinct().collect()}
-        kept = {step: [u for u in self.done_loads(step) if u not in undone] for step in self.TABLES}
+        kept = {step: [u for u in self.done_loads(step) if u not in undone] for step in self.STORED}
         last = max(kept["fact"], default=None)
         if last is not None and last not in kept["dim"]:
             raise ValueError(f"no product dimension is stored for the time before {month}: "
@@ -444,7 +446,7 @@ class OrderWarehouse:
             "dimension", before.count() - left,
             after.where(F.col("is_current") == "Y").join(was_current, "Product_SK", "left_anti").count(), left)
 
-        for step in reversed(self.TABLES):
+        for step in reversed(self.STORED):
             for load in sorted(undone.intersection(self.done_loads(step)), reverse=True):
                 self._withdraw(step, load)
         self._marks.clear()
@@ -455,7 +457,7 @@ class OrderWarehouse:
         """Replace a load's partition by an empty one that doesn't count as committed."""
         (self.spark.createDataFrame([], TABLE_SCHEMAS[step]).write.mode("overwrite")
          .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-         .parquet(f"{self.path(self.TABLES[step])}/{LOAD_COLUMN}={load}"))
+         .parquet(f"{self.path(self.STORED[step])}/{LOAD_COLUMN}={load}"))
         with self._lock:
             self._done[step].discard(load)
 
