@@ -154,6 +154,22 @@ def test_shuffled_dimension_join_equals_broadcast(spark):
     assert large.count() == 6 and large.where("k IS NULL AND name IS NULL").count() == 2
 
 
+def test_large_dimensions_do_not_pass_through_the_driver(spark):
+    from starforge.operators.joins import inner_join_dimension, left_join_dimension
+
+    # Spark itself would broadcast this dimension, which it takes for small.
+    dim = spark.range(600_000).select("id", (F.col("id") * 2).alias("customer_key"))
+    fact = spark.createDataFrame([(1,), (599_999,), (600_000,), (None,)], "id long")
+    left = left_join_dimension(fact, dim, "id", "id", ["customer_key"])
+    known = left_join_dimension(fact, dim, "id", "id", ["customer_key"], known_rows=600_000)
+    inner = inner_join_dimension(fact, dim, "id")
+    for joined, rows in ((left, 4), (known, 4), (inner, 2)):
+        found = joined.collect()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert len(found) == rows
+        assert {r["id"]: r["customer_key"] for r in found if r["customer_key"]} == {1: 2, 599_999: 1_199_998}
+
+
 def test_emissions_ingest_counts_unreadable_rows(spark, tmp_path):
     from starforge.plans.emissions.reports import ingest_emissions
     from starforge.sources import TableStore
