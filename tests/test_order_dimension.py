@@ -142,6 +142,19 @@ def test_stopped_run_resumes_to_same_tables(spark):
     assert all(r.bronze_rows == r.silver_rows == r.fact_rows == r.dim_inserted == 0 for r in again)
 
 
+def test_each_batch_reads_its_own_month_only(spark):
+    feed, read = _feed(spark), {}
+
+    class Recording(OrderWarehouse):
+        def load_bronze(self, landed, batch):
+            read[batch.month] = landed.count()
+            return super().load_bronze(landed, batch)
+
+    Recording(spark, new_run_folder(spark, "months")).run(feed)
+    landed = {r["m"]: r["count"] for r in feed.groupBy(F.trunc("landed_at", "month").alias("m")).count().collect()}
+    assert len(read) > 2 and read == landed
+
+
 def test_month_loaded_before_and_after_its_end(spark):
     src = data_dir("sf0.001")
     rows = pd.read_parquet(f"{src}/order_feed.parquet")
