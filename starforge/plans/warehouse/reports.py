@@ -344,8 +344,7 @@ def run_customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataF
 
 def run_shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, average and longest lead days, late and early shipments per year."""
-    _, store = _gold(spark, source_dir)
-    return shipping_lead_times(store.read("silver", "silver_sales"))
+    return shipping_lead_times(built_warehouse(spark, source_dir).read("silver", "silver_sales"))
 
 
 def run_category_sales_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,8 +362,8 @@ def run_product_margin_by_category(spark: SparkSession, source_dir: str) -> Data
 def run_customer_demographic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per age band and resolved gender."""
     from starforge.plans.warehouse.build import DEFAULT_RUN_TIME
-    _, store = _gold(spark, source_dir)
-    return customer_demographic_mix(store.read("gold", "dim_customers"), DEFAULT_RUN_TIME.date())
+    dim_customers = built_warehouse(spark, source_dir).read("gold", "dim_customers")
+    return customer_demographic_mix(dim_customers, DEFAULT_RUN_TIME.date())
 
 
 def run_sales_yoy_growth_by_country(spark: SparkSession, source_dir: str) -> DataFrame:

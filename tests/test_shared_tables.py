@@ -2,14 +2,16 @@
 
 import os
 import shutil
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from starforge.plans.orders.reports import category_net_sales, run_current_product_snapshot, trace_products
+from starforge.plans.warehouse import reports
 from starforge.plans.warehouse.analytics import customer_segment_clusters, monthly_sales_forecast
 from starforge.plans.warehouse.build import built_warehouse, run_dim_products, run_silver_categories
-from starforge.sources import WAREHOUSE_FEEDS
+from starforge.sources import FEED_SCHEMAS, WAREHOUSE_FEEDS
 from tests.conftest import data_dir
 
 
@@ -78,3 +80,13 @@ def test_clusters_separate_small_and_large_customers(spark):
     assert {c: r["segment_rank"] for c, r in rows.items()} == {c: 1 if 7 <= c <= 12 else 2 for c in range(1, 14)}
     assert (rows[1]["cust_tier"], rows[7]["cust_tier"]) == ("Tier-3", "Tier-1")
     assert rows[13]["total_quantity"] is None and rows[13]["cust_tier"] is None
+
+
+def test_shipping_report_needs_the_sales_feed_only(spark, tmp_path):
+    lines = [("S1", "P", 1, 20240101, 20240105, 20240104, 5.0, 1, 5.0),
+             ("S2", "P", 2, 20240102, 20240104, 20240110, 5.0, 1, 5.0),
+             ("S3", "P", 3, None, 20240104, 20240110, 5.0, 1, 5.0)]
+    spark.createDataFrame(lines, FEED_SCHEMAS["crm_sales_details"]).write.parquet(
+        str(tmp_path / "crm_sales_details.parquet"))
+    report = reports.run_shipping_lead_times(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in report] == [(2024, 2, 3.0, 4, 1, 0)]
