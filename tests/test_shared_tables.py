@@ -90,3 +90,16 @@ def test_shipping_report_needs_the_sales_feed_only(spark, tmp_path):
         str(tmp_path / "crm_sales_details.parquet"))
     report = reports.run_shipping_lead_times(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in report] == [(2024, 2, 3.0, 4, 1, 0)]
+
+
+def test_customer_summary_of_many_customers_does_not_pass_through_the_driver(spark):
+    dim = spark.range(1, 600_001).select(F.col("id").alias("customer_key"), (F.col("id") + 7).alias("customer_id"))
+    fact = spark.createDataFrame(
+        [(1, "2024-01-02", "A", 2, 5.0), (1, "2024-01-01", "A", 1, 4.0), (600_000, None, "B", 1, 1.0),
+         (None, "2024-01-01", "C", 1, 9.0)],
+        "customer_key long, day string, order_number string, quantity int, sales_amount double"
+    ).withColumn("order_date", F.to_date("day"))
+    summary = reports.customer_lifetime_summary(fact, dim)
+    rows = sorted(map(tuple, summary.collect()))
+    assert "Broadcast" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert rows == [(8, date(2024, 1, 1), date(2024, 1, 2), 1, 2, 3, 9.0), (600_007, None, None, 1, 1, 1, 1.0)]
